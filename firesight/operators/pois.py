@@ -85,7 +85,7 @@ def write_pois(pois: DataFrame, path: str) -> DataFrame:
 POI_SCHEMA = "id string, lat double, lon double, type string, name string"
 
 
-def read_pois(spark, path: str) -> DataFrame:
+def read_pois(spark, path) -> DataFrame:
     """POI CSV with a fixed schema; rows without both coordinates dropped."""
     df = (spark.read.schema(POI_SCHEMA).option("header", True).option("quote", '"')
           .option("escape", '"').option("multiLine", True).option("encoding", "UTF-8").csv(path))

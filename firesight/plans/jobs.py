@@ -18,7 +18,16 @@ from ..operators import risk as R
 from ..sources import footprints as FP
 from ..sources.messages import parse_messages
 from ..sources.tables import read_table
-from .workspace import job_path
+from ..operators import alerts as AL
+from ..operators import feeds as FD
+from ..sources.alert_store import AlertStore
+from ..functions import geometry as G
+from ..functions.text import read_iso_utc
+from .workspace import job_path, table_ready
+
+# Publish time used by the jobs' default runs (a fixed UTC instant keeps
+# repeated runs identical); every job also takes ``now`` explicitly.
+DEFAULT_NOW = "2026-10-01 00:00:00"
 
 ALERT_KEY = ["msg_id", "line_id", "element_type", "element_id"]
 
@@ -58,17 +67,19 @@ def ingest_footprints(spark: SparkSession, root: str) -> DataFrame:
     return FP.shape_stats(footprints(spark, root))
 
 
-def stored_footprints(spark: SparkSession, root: str) -> DataFrame:
+def stored_footprints(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
     """The footprint shape table, written once per input folder (native
     encoding with the box columns) and read back; later jobs start from the
     stored table instead of re-parsing GeoJSON."""
     path = job_path(spark, "footprints", root)
+    if not rebuild and table_ready(spark, path):
+        return spark.read.parquet(path)
     return FP.write_shapes(footprints(spark, root), path, encoding="native")
 
 
 def convert_footprints(spark: SparkSession, root: str) -> DataFrame:
     """Shape table with bounding boxes, stored and read back."""
-    return stored_footprints(spark, root).select("line_id", "shape", "xmin", "ymin", "xmax", "ymax")
+    return stored_footprints(spark, root, rebuild=True).select("line_id", "shape", "xmin", "ymin", "xmax", "ymax")
 
 
 # ---------------------------------------------------------------- POIs and assets
@@ -96,17 +107,20 @@ def assign_cells(spark: SparkSession, root: str) -> DataFrame:
     return A.with_centroid_cell(fp).select("line_id", "centroid_x", "centroid_y", "h3_res7")
 
 
-def asset_table(spark: SparkSession, root: str) -> DataFrame:
+def asset_table(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
     """The stored asset table (all columns, including the WKT and the
-    geometry-type flag), built and written if needed."""
+    geometry-type flag), built and written when missing or asked to."""
     path = job_path(spark, "assets", root)
+    if not rebuild and table_ready(spark, path):
+        return spark.read.parquet(path)
     assets = A.build_assets(stored_footprints(spark, root), normalize_pois(spark, root))
     return A.write_assets(assets, path)
 
 
 def prepare_assets(spark: SparkSession, root: str) -> DataFrame:
-    """Build and store the cell-partitioned asset table; returns its rows."""
-    return asset_table(spark, root).select(*A.ASSET_COLUMNS)
+    """Build and store the cell-partitioned asset table, replacing the
+    earlier one; returns its rows."""
+    return asset_table(spark, root, rebuild=True).select(*A.ASSET_COLUMNS)
 
 
 # ---------------------------------------------------------------- risk
@@ -122,3 +136,314 @@ def encode_alerts(spark: SparkSession, root: str) -> DataFrame:
     events = parse_fire_messages(spark, root)
     alerts = R.assets_at_risk(events, asset_table(spark, root), asset_extra=("wkt",))
     return R.encode_alerts(alerts)
+
+
+# ---------------------------------------------------------------- shapes
+
+def write_shapes(spark: SparkSession, root: str, encoding: str = "wkt") -> DataFrame:
+    """Store the footprints as WKT (or WKB) and return what was written."""
+    path = job_path(spark, f"shapes_{encoding}", root)
+    out = FP.write_shapes(stored_footprints(spark, root), path, encoding=encoding)
+    return out.select("line_id", "wkt") if encoding == "wkt" else out
+
+
+def clip_to_bbox(spark: SparkSession, root: str, lat: float = 34.05, lon: float = -118.25,
+                 margin: float = 0.04) -> DataFrame:
+    """Footprints touching a square around a point, stored whole as WKT."""
+    from ..operators.shapes import clip_to_box
+    fp = stored_footprints(spark, root)
+    clipped = FP.with_wkt(clip_to_box(fp, lat, lon, margin)).select("line_id", "wkt")
+    path = job_path(spark, "clip", root, f"{lat}_{lon}_{margin}")
+    clipped.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def footprint_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Overall bounding box of the footprints and its midpoint."""
+    return A.footprint_extent(stored_footprints(spark, root))
+
+
+def sample_footprints(spark: SparkSession, root: str, n: int = 10000, seed: int = 7) -> DataFrame:
+    """Repeatable uniform sample of footprints for map previews."""
+    return A.sample_shapes(stored_footprints(spark, root).select("line_id", "shape"), n, seed)
+
+
+# ---------------------------------------------------------------- POI export
+
+def export_essential_pois(spark: SparkSession, root: str) -> DataFrame:
+    """Write the essential-services POI CSV; returns the rows written."""
+    path = job_path(spark, "pois_csv", root)
+    P.write_pois(normalize_pois(spark, root), path)
+    return P.read_pois(spark, path)
+
+
+# ---------------------------------------------------------------- asset reports
+
+def categorize_assets(spark: SparkSession, root: str) -> DataFrame:
+    cat = A.categorize(asset_table(spark, root))
+    return cat.select("line_id", "element_type", "element_id", "building_name", "category", "color")
+
+
+def category_counts(spark: SparkSession, root: str) -> DataFrame:
+    return A.category_counts(A.categorize(asset_table(spark, root)))
+
+
+def density_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return A.density_rollup(asset_table(spark, root))
+
+
+def asset_totals(spark: SparkSession, root: str) -> DataFrame:
+    return A.asset_totals(asset_table(spark, root))
+
+
+def load_neighborhood(spark: SparkSession, root: str, center_lat: float | None = 34.05,
+                      center_lon: float | None = -118.25, margin: float = 0.3) -> DataFrame:
+    return A.load_neighborhood(asset_table(spark, root), center_lat, center_lon, margin).select(
+        "line_id", "element_type", "element_id", "h3_res7")
+
+
+def filter_viewport(spark: SparkSession, root: str, lat: float = 34.05, lon: float = -118.25,
+                    margin: float = 0.05) -> DataFrame:
+    return A.filter_viewport(asset_table(spark, root), lat, lon, margin).select(
+        "line_id", "element_type", "element_id")
+
+
+def flag_at_risk(spark: SparkSession, root: str, source: str = "all") -> DataFrame:
+    names = AL.latest_alerts(live_alerts(spark, root), 500, source)
+    flagged = A.flag_at_risk(A.categorize(asset_table(spark, root)), names)
+    return flagged.select("line_id", "element_type", "element_id", "at_risk", "color")
+
+
+def map_view(spark: SparkSession, root: str, center_lat: float | None = 34.05,
+             center_lon: float | None = -118.25, margin: float = 0.3, source: str = "all") -> DataFrame:
+    """Assets near a centre with category, risk flag and colour."""
+    from .dashboard import dashboard_view
+    return dashboard_view(spark, asset_table(spark, root), live_alerts(spark, root),
+                          center_lat, center_lon, margin, source).assets
+
+
+# ---------------------------------------------------------------- alerts
+
+def alert_log(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "alert_log")
+
+
+def live_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The live table resolved from the sink's whole log."""
+    return AL.upsert(alert_log(spark, root))
+
+
+def alert_store(spark: SparkSession, root: str) -> AlertStore:
+    return AlertStore(spark, job_path(spark, "alert_store", root))
+
+
+def upsert_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the sink's log to the live table; null-key rows go to rejects."""
+    store = alert_store(spark, root)
+    log = alert_log(spark, root)
+    store.add_rejects(log.filter(~AL.key_present()))
+    return store.replace(AL.upsert(log))
+
+
+def alert_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return AL.rejects(alert_log(spark, root))
+
+
+def filter_alert_source(spark: SparkSession, root: str, source: str = "all") -> DataFrame:
+    live = AL.filter_source(live_alerts(spark, root), source)
+    return live.select("event_id", "building_name", AL.source_class(F.col("event_id")).alias("source_class"))
+
+
+def count_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return AL.count_alerts(live_alerts(spark, root))
+
+
+def purge_simulated(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the live table with its live-source rows only."""
+    store = alert_store(spark, root)
+    current = store.replace(live_alerts(spark, root))
+    return store.replace(AL.filter_source(current, "live"))
+
+
+def reset_alert_store(spark: SparkSession, root: str) -> DataFrame:
+    return alert_store(spark, root).reset()
+
+
+def archive_alerts(spark: SparkSession, root: str, now: str = DEFAULT_NOW, days: int = 7) -> DataFrame:
+    """Move rows older than the retention period to the dated archive."""
+    from .retention import archive
+    store = alert_store(spark, root)
+    store.replace(live_alerts(spark, root))
+    return archive(store, now, days)
+
+
+def latest_alerts(spark: SparkSession, root: str, limit: int = 500, source: str = "all") -> DataFrame:
+    return AL.latest_alerts(live_alerts(spark, root), limit, source)
+
+
+def alert_digest(spark: SparkSession, root: str, source: str = "all") -> DataFrame:
+    return AL.alert_digest(live_alerts(spark, root), source)
+
+
+def alert_latency(spark: SparkSession, root: str, limit: int = 500) -> DataFrame:
+    return AL.alert_latency(live_alerts(spark, root), limit)
+
+
+def latency_summary(spark: SparkSession, root: str, target_s: float = 30.0) -> DataFrame:
+    return AL.latency_summary(alert_latency(spark, root), target_s)
+
+
+def latency_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
+    return AL.latency_histogram(alert_latency(spark, root), bins)
+
+
+def alert_geometry(spark: SparkSession, root: str) -> DataFrame:
+    return AL.alert_geometry(live_alerts(spark, root))
+
+
+def rebuild_alerts(alerts: DataFrame, now) -> DataFrame:
+    """Alert rows (with msg_id and asset keys) to live rows, last per key in
+    (msg_id, line_id, element_type, element_id) order."""
+    rows = alerts.select(
+        *ALERT_KEY, "event_id", read_iso_utc(F.col("event_time")).alias("event_time"), "fire_lat", "fire_lon",
+        "temperature", "wind_speed_mph", "wind_direction_deg", "humidity_percent", "building_name",
+        "building_type", F.col("wkt").alias("building_geom"),
+        F.lit(now).cast("timestamp").alias("ingestion_ts"))
+    return AL.latest_per_key(rows, ALERT_KEY)
+
+
+def rebuild_alert_store(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Backfill the live table from the whole fire event history."""
+    store = alert_store(spark, root)
+    alerts = R.assets_at_risk(parse_fire_messages(spark, root), asset_table(spark, root), asset_extra=("wkt",))
+    alerts = alerts.checkpoint()
+    store.add_rejects(alerts.filter(~AL.key_present()).drop("wkt"))
+    return store.replace(rebuild_alerts(alerts, now))
+
+
+# ---------------------------------------------------------------- satellite feed
+
+def hotspot_rows(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "hotspot_rows")
+
+
+def hotspot_ids(spark: SparkSession, root: str) -> DataFrame:
+    return FD.hotspot_ids(hotspot_rows(spark, root)).select("line_id", "event_id")
+
+
+def filter_hotspots(spark: SparkSession, root: str, reject: tuple[str, ...] = ("low",)) -> DataFrame:
+    return FD.filter_hotspots(hotspot_rows(spark, root), reject)
+
+
+def new_hotspots(spark: SparkSession, root: str, seen: DataFrame | None = None) -> DataFrame:
+    return FD.first_sightings(FD.hotspot_ids(hotspot_rows(spark, root)), seen)
+
+
+def hotspots_to_events(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    return FD.hotspot_events(hotspot_rows(spark, root), now)
+
+
+def normalize_weather(spark: SparkSession, root: str) -> DataFrame:
+    return FD.normalize_weather(read_table(spark, root, "weather_payloads"))
+
+
+def enrich_weather(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    events = FD.hotspot_events(hotspot_rows(spark, root), now)
+    out = FD.enrich(events, normalize_weather(spark, root))
+    return out.select("event_id", "temperature", "humidity_percent", "wind_speed_mph",
+                      "wind_direction_deg", "request_id")
+
+
+def satellite_events(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    events = FD.hotspot_events(hotspot_rows(spark, root), now)
+    out = FD.enrich(events, normalize_weather(spark, root))
+    return out.select(*FD.EVENT_FIELDS, "acq_ts")
+
+
+def ingest_hotspot_feed(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Landed polls to weather-enriched first-sighting events, published as
+    JSON messages to the fire event feed (a folder per input)."""
+    events = satellite_events(spark, root, now)
+    path = job_path(spark, "fire_feed_satellite", root)
+    from ..sources.feed import publish_events
+    return publish_events(events, path)
+
+
+def scenario_events(spark: SparkSession, root: str) -> DataFrame:
+    ev = FD.scenario_events(read_table(spark, root, "ignitions"))
+    return ev.select("ignition_id", *FD.EVENT_FIELDS)
+
+
+def merge_feeds(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    return FD.merge_feeds(parse_fire_messages(spark, root), satellite_events(spark, root, now),
+                          FD.scenario_events(read_table(spark, root, "ignitions")))
+
+
+def what_if_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """What-if ignitions through weather, cones and the asset join."""
+    ev = FD.scenario_events(read_table(spark, root, "ignitions"))
+    ev = FD.enrich(ev, normalize_weather(spark, root), time_col="submitted_at", keep_event_values=True)
+    hits = R.assets_at_risk(ev, asset_table(spark, root), key="ignition_id")
+    return hits.select("ignition_id", "line_id", "element_type", "element_id", "event_id", "temperature",
+                       "wind_speed_mph", "wind_direction_deg", "humidity_percent", "building_type",
+                       "building_name")
+
+
+def buffer_zones(spark: SparkSession, root: str, r: float = 0.05) -> DataFrame:
+    ig = read_table(spark, root, "ignitions").filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return ig.select("ignition_id", G.circle_ring(F.col("longitude"), F.col("latitude"), r).alias("ring"))
+
+
+def zone_overlaps(spark: SparkSession, root: str, r: float = 0.05, strategy: str = "auto") -> DataFrame:
+    from ..operators.shapes import zone_pairs
+    zones = buffer_zones(spark, root, r)
+    pairs = zone_pairs(zones, stored_footprints(spark, root), strategy=strategy)
+    return pairs.select("ignition_id", "line_id", "pair_count")
+
+
+# ---------------------------------------------------------------- streams
+
+def detect_risk_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the risk stream over the landed fire messages (resuming from its
+    checkpoint); returns the alert messages in the sink."""
+    from ..sources.tables import table_path
+    from ..streaming.risk import run_alert_stream, sink_paths
+    sink, ck = sink_paths(job_path(spark, "risk_stream", root))
+    out = run_alert_stream(spark, table_path(root, "fire_messages"), asset_table(spark, root), sink, ck)
+    return out.select("value")
+
+
+def persist_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Consume the sink's log as a stream into the live table."""
+    from ..sources.tables import table_path
+    from ..streaming.alert_sink import persist_alert_stream as run
+    base = job_path(spark, "alert_stream", root)
+    live = run(spark, table_path(root, "alert_log"), base, base + "/_checkpoint")
+    return live.select(*AL.LIVE_COLUMNS)
+
+
+def dedup_hotspot_stream(spark: SparkSession, root: str, horizon: str = "2 days") -> DataFrame:
+    from ..sources.tables import table_path
+    from ..streaming.hotspots import run_dedup_stream, stream_paths
+    sink, ck = stream_paths(job_path(spark, "hotspot_dedup_stream", root))
+    return run_dedup_stream(spark, table_path(root, "hotspot_rows"), sink, ck, horizon)
+
+
+def hotspot_feed_stream(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    from ..sources.tables import table_path
+    from ..streaming.hotspots import run_feed_stream, stream_paths
+    sink, ck = stream_paths(job_path(spark, "hotspot_feed_stream", root))
+    return run_feed_stream(spark, table_path(root, "hotspot_rows"), normalize_weather(spark, root),
+                           sink, ck, now)
+
+
+def end_to_end_alerts(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Satellite, sensor and what-if feeds through risk detection into the
+    live alert store; returns the live table."""
+    feeds = merge_feeds(spark, root, now).withColumn("msg_id", F.xxhash64("feed", "event_id", "event_time", "sensor_id",
+                                                                            "latitude", "longitude"))
+    alerts = R.assets_at_risk(feeds, asset_table(spark, root), asset_extra=("wkt",))
+    store = alert_store(spark, root)
+    alerts = alerts.checkpoint()
+    store.add_rejects(alerts.filter(~AL.key_present()).drop("wkt"))
+    return store.replace(rebuild_alerts(alerts, now))

@@ -56,3 +56,26 @@ def job_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     """A stable location for one job's output over one input folder."""
     key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return os.path.join(workspace(spark), job, key, *parts)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def table_ready(spark: SparkSession, path: str) -> bool:
+    """A table folder that a finished write left behind."""
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
+def list_subdirs(spark: SparkSession, path: str) -> list[str]:
+    if not path_exists(spark, path):
+        return []
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
