@@ -78,6 +78,7 @@ def write_pois(pois: DataFrame, path: str) -> DataFrame:
     doubled inside quoted fields); returns the rows written."""
     out = pois.select("id", "lat", "lon", "type", "name")
     (out.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
     return out
 
@@ -88,5 +89,6 @@ POI_SCHEMA = "id string, lat double, lon double, type string, name string"
 def read_pois(spark, path) -> DataFrame:
     """POI CSV with a fixed schema; rows without both coordinates dropped."""
     df = (spark.read.schema(POI_SCHEMA).option("header", True).option("quote", '"')
-          .option("escape", '"').option("multiLine", True).option("encoding", "UTF-8").csv(path))
+          .option("escape", '"').option("multiLine", True).option("encoding", "UTF-8")
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return df.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())

@@ -37,7 +37,10 @@ def feature_text(value: Column) -> Column:
     is not valid JSON on its own."""
     t = F.regexp_replace(_strip_ws(value), r",$", "")
     closed = F.regexp_replace(F.regexp_replace(t, r"\]\}$", ""), r"\s+$", "")
-    return F.when(F.try_parse_json(t).isNull() & t.endswith("]}"), closed).otherwise(t)
+    # A valid object ending in "]}" never stays valid without those two
+    # characters, and a valid object followed by "]}" always does, so the
+    # closer goes exactly when the shortened text parses.
+    return F.when(t.endswith("]}") & F.try_parse_json(closed).isNotNull(), closed).otherwise(t)
 
 
 def extract_features(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_name")) -> DataFrame:

@@ -12,6 +12,7 @@ import struct
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.geometry import SHAPE
 
@@ -73,19 +74,17 @@ def decode(buf) -> list | None:
     return None
 
 
-@F.pandas_udf("binary")
-def _to_wkb(shapes: pd.Series, multi: pd.Series) -> pd.Series:
+def _encode_series(shapes: pd.Series, multi: pd.Series) -> pd.Series:
     return pd.Series([encode(s, bool(m)) for s, m in zip(shapes, multi)])
 
 
-@F.pandas_udf(SHAPE)
-def _from_wkb(buf: pd.Series) -> pd.Series:
+def _decode_series(buf: pd.Series) -> pd.Series:
     return pd.Series([decode(b) for b in buf])
 
 
 def shape_to_wkb(shape: Column, multi: Column) -> Column:
-    return _to_wkb(shape, multi)
+    return F.pandas_udf(_encode_series, T.BinaryType())(shape, multi)
 
 
 def wkb_to_shape(buf: Column) -> Column:
-    return _from_wkb(buf)
+    return F.pandas_udf(_decode_series, SHAPE)(buf)
