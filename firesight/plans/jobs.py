@@ -23,7 +23,7 @@ from ..operators import feeds as FD
 from ..sources.alert_store import AlertStore
 from ..functions import geometry as G
 from ..functions.text import read_iso_utc
-from .workspace import job_path, table_ready
+from .workspace import job_path, stream_source_path, table_ready
 
 # Publish time used by the jobs' default runs (a fixed UTC instant keeps
 # repeated runs identical); every job also takes ``now`` explicitly.
@@ -409,7 +409,7 @@ def detect_risk_stream(spark: SparkSession, root: str) -> DataFrame:
     from ..sources.tables import table_path
     from ..streaming.risk import run_alert_stream, sink_paths
     sink, ck = sink_paths(job_path(spark, "risk_stream", root))
-    out = run_alert_stream(spark, table_path(root, "fire_messages"), asset_table(spark, root), sink, ck)
+    out = run_alert_stream(spark, stream_source_path(spark, table_path(root, "fire_messages")), asset_table(spark, root), sink, ck)
     return out.select("value")
 
 
@@ -418,7 +418,7 @@ def persist_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     from ..sources.tables import table_path
     from ..streaming.alert_sink import persist_alert_stream as run
     base = job_path(spark, "alert_stream", root)
-    live = run(spark, table_path(root, "alert_log"), base, base + "/_checkpoint")
+    live = run(spark, stream_source_path(spark, table_path(root, "alert_log")), base, base + "/_checkpoint")
     return live.select(*AL.LIVE_COLUMNS)
 
 
@@ -426,14 +426,14 @@ def dedup_hotspot_stream(spark: SparkSession, root: str, horizon: str = "2 days"
     from ..sources.tables import table_path
     from ..streaming.hotspots import run_dedup_stream, stream_paths
     sink, ck = stream_paths(job_path(spark, "hotspot_dedup_stream", root))
-    return run_dedup_stream(spark, table_path(root, "hotspot_rows"), sink, ck, horizon)
+    return run_dedup_stream(spark, stream_source_path(spark, table_path(root, "hotspot_rows")), sink, ck, horizon)
 
 
 def hotspot_feed_stream(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
     from ..sources.tables import table_path
     from ..streaming.hotspots import run_feed_stream, stream_paths
     sink, ck = stream_paths(job_path(spark, "hotspot_feed_stream", root))
-    return run_feed_stream(spark, table_path(root, "hotspot_rows"), normalize_weather(spark, root),
+    return run_feed_stream(spark, stream_source_path(spark, table_path(root, "hotspot_rows")), normalize_weather(spark, root),
                            sink, ck, now)
 
 

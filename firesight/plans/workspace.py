@@ -79,3 +79,13 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
         return []
     fs, p = _fs(spark, path)
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the streaming file source accepts for a table: a folder as it
+    is, a single file as a glob matching just that file in its folder."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path
+    folder, name = os.path.split(path.rstrip("/"))
+    return os.path.join(folder, f"{name[:-1]}[{name[-1]}]")

@@ -83,8 +83,19 @@ def _decode_series(buf: pd.Series) -> pd.Series:
 
 
 def shape_to_wkb(shape: Column, multi: Column) -> Column:
+    _ship()
     return F.pandas_udf(_encode_series, T.BinaryType())(shape, multi)
 
 
 def wkb_to_shape(buf: Column) -> Column:
+    _ship()
     return F.pandas_udf(_decode_series, SHAPE)(buf)
+
+
+def _ship() -> None:
+    from pyspark.sql import SparkSession
+
+    from ..plans.shipping import ship_package
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
