@@ -447,3 +447,22 @@ def end_to_end_alerts(spark: SparkSession, root: str, now: str = DEFAULT_NOW) ->
     alerts = alerts.checkpoint()
     store.add_rejects(alerts.filter(~AL.key_present()).drop("wkt"))
     return store.replace(rebuild_alerts(alerts, now))
+
+
+# ---------------------------------------------------------------- exposure reports
+
+def asset_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset, how often fires touched it over the whole message history:
+    alert rows, distinct fire events and the latest event time."""
+    alerts = R.assets_at_risk(parse_fire_messages(spark, root), asset_table(spark, root))
+    return (alerts.groupBy("line_id", "element_type", "element_id", "building_name", "building_type")
+            .agg(F.count(F.lit(1)).alias("alert_rows"), F.count_distinct("event_id").alias("events"),
+                 F.max(read_iso_utc(F.col("event_time"))).alias("last_event_time")))
+
+
+def alert_density(spark: SparkSession, root: str, res: int = A.OVERVIEW_RES) -> DataFrame:
+    """Live alerts per coarse hexagonal cell of the fire position, for the
+    statewide alert heat layer."""
+    live = live_alerts(spark, root).select("fire_lat", "fire_lon")
+    cells = C.with_cell(live, "fire_lat", "fire_lon", res, "cell")
+    return cells.groupBy(F.col("cell").alias("h3_cell")).agg(F.count(F.lit(1)).alias("alert_count"))
