@@ -45,6 +45,7 @@ def label_buildings(footprints: DataFrame, pois: DataFrame, **join_opts) -> Data
                      F.col("type").alias("building_type"), F.col("name").alias("building_name"),
                      F.col("lon").alias("xmin"), F.col("lat").alias("ymin"),
                      F.col("lon").alias("xmax"), F.col("lat").alias("ymax"))
+    join_opts.setdefault("levels", [0])
     pairs = grid_pairs(pt, fp, probe_key=["element_type", "element_id"], **join_opts)
     hit = G.shape_contains_point(F.col("poly_edges"), F.col("poi_x"), F.col("poi_y"))
     return pairs.filter(hit).select("line_id", "element_type", "element_id", "building_type", "building_name")

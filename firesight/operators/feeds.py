@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import cells as C
+from ..functions.columns import materialize
 from ..functions.text import fixed4, iso_utc, uuid5_dns
 from ..sources.messages import EVENT_FIELDS
 
@@ -30,8 +31,8 @@ def read_number(text: Column) -> Column:
 
 
 def with_numbers(hotspots: DataFrame) -> DataFrame:
-    return hotspots.withColumns({"lat_num": read_number(F.col("latitude")),
-                                 "lon_num": read_number(F.col("longitude"))})
+    return materialize(hotspots, {"lat_num": read_number(F.col("latitude")),
+                                  "lon_num": read_number(F.col("longitude"))})
 
 
 def hotspot_id(lat: Column, lon: Column, acq_date: Column, acq_time: Column) -> Column:
@@ -44,8 +45,8 @@ def hotspot_id(lat: Column, lon: Column, acq_date: Column, acq_time: Column) ->
 
 def hotspot_ids(hotspots: DataFrame) -> DataFrame:
     h = with_numbers(hotspots)
-    return h.withColumn("event_id", hotspot_id(F.col("lat_num"), F.col("lon_num"),
-                                               F.col("acq_date"), F.col("acq_time")))
+    return materialize(h, {"event_id": hotspot_id(F.col("lat_num"), F.col("lon_num"),
+                                                  F.col("acq_date"), F.col("acq_time"))})
 
 
 def hotspot_filter(reject: tuple[str, ...] = ("low",), region=HOTSPOT_REGION) -> Column:
@@ -115,9 +116,9 @@ _CURRENT = T.StructType([T.StructField("current", T.StructType([
 
 def normalize_weather(payloads: DataFrame) -> DataFrame:
     """Complete weather responses as typed observations (values as sent)."""
-    staged = payloads.select("request_id", "latitude", "longitude", "fetched_at",
-                             F.from_json(F.col("body"), _CURRENT)["current"].alias("c"),
-                             F.try_parse_json(F.col("body")).alias("v"))
+    staged = materialize(payloads, {"c": F.from_json(F.col("body"), _CURRENT)["current"],
+                                    "v": F.try_parse_json(F.col("body"))},
+                         keep=["request_id", "latitude", "longitude", "fetched_at"])
     time_is_text = F.schema_of_variant(F.try_variant_get(F.col("v"), "$.current.time", "variant")) == "STRING"
     ok = (F.schema_of_variant(F.col("v")).startswith("OBJECT") & time_is_text
           & F.col("c.temperature_2m").isNotNull() & F.col("c.relative_humidity_2m").isNotNull()

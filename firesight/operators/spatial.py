@@ -22,9 +22,11 @@ Physical strategy:
   single task receives a whole hot cell.  Adaptive execution's skew-join
   splitting stays on as a second line of defence.
 
-Streaming probes use every level up to ``max_level`` because the levels in
-use cannot be learnt ahead of time; results are the same, only the build
-side is copied more.
+Unless the caller names the levels its probes can use (points: level 0
+only), the build side is exploded at every level up to ``max_level``;
+learning the levels from the data would cost an extra pass over the probe
+side, which is the big one.  Probes wider than the coarsest cell stay on
+the coarsest level with more cells each, so results never depend on it.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from pyspark.sql import functions as F
 
 BOX = ("xmin", "ymin", "xmax", "ymax")
 DEFAULT_CELL = 0.01
-DEFAULT_MAX_LEVEL = 8
+DEFAULT_MAX_LEVEL = 5
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 DEFAULT_HOT_ROWS = 200_000
 MAX_SALTS = 512
@@ -87,12 +89,17 @@ def grid_pairs(probe: DataFrame, build: DataFrame, *, probe_key: list[str],
     bd = prefix_box(build, "b_")
     pr = pr.withColumn("p_level", _level_of(*(F.col("p_" + b) for b in BOX), cell, max_level))
     if levels is None:
-        if probe.isStreaming:
-            levels = list(range(max_level + 1))
-        else:
-            levels = sorted(r[0] for r in pr.select("p_level").distinct().collect())
-    if not levels:
-        levels = [0]
+        # every level up to max_level: copying the small build side beats
+        # an extra pass over the probe side to learn which levels occur
+        levels = list(range(max_level + 1))
+    else:
+        # each probe goes to the finest listed level at least as coarse as
+        # its own, or else to the coarsest listed one (with more cells)
+        levels = sorted(set(int(v) for v in levels))
+        lvl = F.lit(levels[-1])
+        for v in reversed(levels):
+            lvl = F.when(F.col("p_level") <= v, F.lit(v)).otherwise(lvl)
+        pr = pr.withColumn("p_level", lvl.cast("int"))
     bd = bd.withColumn("b_level", F.explode(F.array(*[F.lit(int(v)) for v in levels])))
     pr = _explode_cells(pr, "p_", cell)
     bd = _explode_cells(bd, "b_", cell)

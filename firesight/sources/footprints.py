@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import geometry as G
+from ..functions.columns import materialize
 
 _FEATURE = T.StructType([
     T.StructField("type", T.StringType()),
@@ -45,11 +46,11 @@ def feature_text(value: Column) -> Column:
 
 def extract_features(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_name")) -> DataFrame:
     """One row per line holding a complete GeoJSON Feature (any geometry)."""
-    staged = lines.select(*keep, feature_text(F.col("value")).alias("feature"))
-    parsed = F.from_json(F.col("feature"), _FEATURE)
-    is_feature = (F.schema_of_variant(F.try_parse_json(F.col("feature"))).startswith("OBJECT")
-                  & (parsed["type"] == "Feature"))
-    return staged.filter(F.coalesce(is_feature, F.lit(False)))
+    staged = materialize(lines, {"feature": feature_text(F.col("value"))}, keep=list(keep))
+    staged = materialize(staged, {"__kind": F.schema_of_variant(F.try_parse_json(F.col("feature"))),
+                                  "__type": F.from_json(F.col("feature"), _FEATURE)["type"]})
+    is_feature = F.col("__kind").startswith("OBJECT") & (F.col("__type") == "Feature")
+    return staged.filter(F.coalesce(is_feature, F.lit(False))).drop("__kind", "__type")
 
 
 def _positions_ok(rings_of_positions: Column) -> Column:
@@ -72,11 +73,14 @@ def parse_shapes(features: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> D
     their decimal text.
     """
     geom = F.from_json(F.col("feature"), _FEATURE)["geometry"]
-    staged = features.select(*keep, geom["type"].alias("geom_type"),
-                             geom["coordinates"].alias("__coords"))
+    staged = materialize(features, {"geom_type": geom["type"], "__coords": geom["coordinates"]}, keep=list(keep))
     staged = staged.filter(F.col("geom_type").isin("Polygon", "MultiPolygon"))
-    poly = F.from_json(F.col("__coords"), _POLY)
-    multi = F.from_json(F.col("__coords"), _MULTI)
+    # each row's coordinates are parsed once, with the schema of its type
+    staged = materialize(staged, {
+        "__poly": F.when(F.col("geom_type") == "Polygon", F.from_json(F.col("__coords"), _POLY)),
+        "__multi": F.when(F.col("geom_type") == "MultiPolygon", F.from_json(F.col("__coords"), _MULTI))},
+        keep=[*keep, "geom_type"])
+    poly, multi = F.col("__poly"), F.col("__multi")
     shaped = staged.select(
         *keep, "geom_type",
         F.when(F.col("geom_type") == "Polygon",
@@ -85,6 +89,7 @@ def parse_shapes(features: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> D
         .alias("shape"))
     shaped = shaped.filter(F.col("shape").isNotNull()
                            & (F.size(F.flatten(F.flatten(F.col("shape")))) > 0))
+    shaped = materialize(shaped, {"shape": F.col("shape")})
     box = G.shape_box(F.col("shape"))
     return shaped.select(*keep, "geom_type", (F.col("geom_type") == "MultiPolygon").alias("multi"),
                          "shape", *[box[k].alias(k) for k in ("xmin", "ymin", "xmax", "ymax")])

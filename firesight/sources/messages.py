@@ -51,17 +51,20 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",), val
     nulls.  Each message is parsed twice at most: once typed, once as a
     variant to learn the JSON kinds.
     """
-    staged = messages.select(*keep, F.col(value).alias("__value"),
-                             F.try_parse_json(F.col(value)).alias("__v"))
-    parsed = F.from_json(F.col("__value"), EVENT_SCHEMA, _OPTS)
-    is_object = F.coalesce(F.schema_of_variant(F.col("__v")).startswith("OBJECT"), F.lit(False))
+    from ..functions.columns import materialize
+    staged = materialize(messages, {"__parsed": F.from_json(F.col(value), EVENT_SCHEMA, _OPTS),
+                                    "__v": F.try_parse_json(F.col(value))}, keep=list(keep))
+    v = F.col("__v")
+    staged = materialize(staged, {"__is_object": F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)),
+                                  **{f"__ok_{n}": _is_text_or_number(v, n) for n in TEXT_FIELDS}},
+                         keep=[*keep, "__parsed"])
     out = []
     for f in EVENT_SCHEMA.fields:
-        col = parsed[f.name]
+        col = F.col("__parsed")[f.name]
         if f.name in TEXT_FIELDS:
-            col = F.when(_is_text_or_number(F.col("__v"), f.name), col)
-        out.append(F.when(is_object, col).alias(f.name))
-    return staged.select(*keep, *out)
+            col = F.when(F.col(f"__ok_{f.name}"), col)
+        out.append(F.when(F.col("__is_object"), col).alias(f.name))
+    return materialize(staged, {f.name: c for f, c in zip(EVENT_SCHEMA.fields, out)}, keep=list(keep))
 
 
 def read_messages(spark: SparkSession, path: str, stream: bool = False,

@@ -15,6 +15,19 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than the
+    cluster has task slots (a small file is one split) so per-row parsing
+    and geometry work use every core.  Inputs that already come in many
+    splits, as large tables do, are left alone: no shuffle is added."""
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw table; Parquet keeps column pruning and filter pushdown."""
-    return spark.read.parquet(table_path(root, name))
+    return spread(spark.read.parquet(table_path(root, name)))
