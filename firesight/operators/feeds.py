@@ -91,11 +91,16 @@ def hotspot_events(hotspots: DataFrame, now, seen: DataFrame | None = None,
     """First sightings that pass the filter, as fire events.
 
     Ids are derived and first sightings chosen before filtering, so a
-    rejected first sighting still uses up its id.
+    rejected first sighting still uses up its id.  The first row of each id
+    is carried whole through one ``min_by`` aggregation (partial, map-side)
+    instead of being joined back.
     """
-    ided = hotspot_ids(hotspots)
-    first = first_sightings(ided, seen)
-    rows = ided.join(first.select("line_id"), "line_id", "left_semi").filter(hotspot_filter(reject))
+    ided = hotspot_ids(hotspots).filter(F.col("event_id").isNotNull())
+    row = F.struct("line_id", "lat_num", "lon_num", "confidence", "acq_date", "acq_time")
+    first = ided.groupBy("event_id").agg(F.min_by(row, F.struct("polled_at", "line_id")).alias("r"))
+    if seen is not None:
+        first = first.join(seen.select("event_id"), "event_id", "left_anti")
+    rows = first.select("event_id", "r.*").filter(hotspot_filter(reject))
     return rows.select(
         "line_id", "event_id",
         iso_utc(F.lit(now).cast("timestamp")).alias("event_time"),

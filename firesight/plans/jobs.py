@@ -147,10 +147,22 @@ def write_shapes(spark: SparkSession, root: str, encoding: str = "wkt") -> DataF
     return out.select("line_id", "wkt") if encoding == "wkt" else out
 
 
-def clip_to_bbox(spark: SparkSession, root: str, lat: float = 34.05, lon: float = -118.25,
+def sample_point(spark: SparkSession, root: str) -> tuple[float, float]:
+    """A deterministic point inside the data: the box midpoint of the
+    footprint with the smallest line id (a top-1, not a scan to the driver)."""
+    r = (stored_footprints(spark, root).orderBy("line_id").select(
+        ((F.col("ymin") + F.col("ymax")) / 2).alias("lat"), ((F.col("xmin") + F.col("xmax")) / 2).alias("lon"))
+        .first())
+    return (float(r.lat), float(r.lon)) if r else (0.0, 0.0)
+
+
+def clip_to_bbox(spark: SparkSession, root: str, lat: float | None = None, lon: float | None = None,
                  margin: float = 0.04) -> DataFrame:
-    """Footprints touching a square around a point, stored whole as WKT."""
+    """Footprints touching a square around a point (by default a point of
+    the data), stored whole as WKT."""
     from ..operators.shapes import clip_to_box
+    if lat is None or lon is None:
+        lat, lon = sample_point(spark, root)
     fp = stored_footprints(spark, root)
     clipped = FP.with_wkt(clip_to_box(fp, lat, lon, margin)).select("line_id", "wkt")
     path = job_path(spark, "clip", root, f"{lat}_{lon}_{margin}")
@@ -196,14 +208,19 @@ def asset_totals(spark: SparkSession, root: str) -> DataFrame:
     return A.asset_totals(asset_table(spark, root))
 
 
-def load_neighborhood(spark: SparkSession, root: str, center_lat: float | None = 34.05,
-                      center_lon: float | None = -118.25, margin: float = 0.3) -> DataFrame:
+def load_neighborhood(spark: SparkSession, root: str, center_lat: float | None = None,
+                      center_lon: float | None = None, margin: float = 0.3) -> DataFrame:
+    """Assets in the cells around a centre (all assets without one)."""
     return A.load_neighborhood(asset_table(spark, root), center_lat, center_lon, margin).select(
         "line_id", "element_type", "element_id", "h3_res7")
 
 
-def filter_viewport(spark: SparkSession, root: str, lat: float = 34.05, lon: float = -118.25,
+def filter_viewport(spark: SparkSession, root: str, lat: float | None = None, lon: float | None = None,
                     margin: float = 0.05) -> DataFrame:
+    """Assets whose centroid is strictly inside a square viewport (by
+    default around a point of the data)."""
+    if lat is None or lon is None:
+        lat, lon = sample_point(spark, root)
     return A.filter_viewport(asset_table(spark, root), lat, lon, margin).select(
         "line_id", "element_type", "element_id")
 
@@ -214,8 +231,8 @@ def flag_at_risk(spark: SparkSession, root: str, source: str = "all") -> DataFra
     return flagged.select("line_id", "element_type", "element_id", "at_risk", "color")
 
 
-def map_view(spark: SparkSession, root: str, center_lat: float | None = 34.05,
-             center_lon: float | None = -118.25, margin: float = 0.3, source: str = "all") -> DataFrame:
+def map_view(spark: SparkSession, root: str, center_lat: float | None = None,
+             center_lon: float | None = None, margin: float = 0.3, source: str = "all") -> DataFrame:
     """Assets near a centre with category, risk flag and colour."""
     from .dashboard import dashboard_view
     return dashboard_view(spark, asset_table(spark, root), live_alerts(spark, root),
