@@ -67,9 +67,24 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",), val
     return materialize(staged, {f.name: c for f, c in zip(EVENT_SCHEMA.fields, out)}, keep=list(keep))
 
 
-def read_messages(spark: SparkSession, path: str, stream: bool = False,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed fire messages with an explicit schema, as a batch or stream."""
+def read_messages(spark: SparkSession, path: str | None = None, stream: bool = False,
+                  max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                  options: dict | None = None) -> DataFrame:
+    """Fire messages with an explicit schema, as a batch or a stream.
+
+    ``fmt="parquet"`` reads landed message files at ``path``.  ``fmt="kafka"``
+    subscribes to the topic named in ``options`` (Spark's Kafka source
+    options, e.g. ``kafka.bootstrap.servers`` and ``subscribe``) and maps the
+    records to the same layout; it needs the Kafka connector on the cluster
+    and is not exercised by the tests.
+    """
+    if fmt == "kafka":
+        reader = spark.readStream if stream else spark.read
+        raw = reader.format("kafka").options(**(options or {})).load()
+        return raw.select(
+            (F.shiftleft(F.col("partition").cast("long"), 40) + F.col("offset")).alias("msg_id"),
+            F.col("partition").alias("msg_partition"), F.col("key").cast("string").alias("msg_key"),
+            F.col("value").cast("string").alias("value"), F.col("timestamp").alias("arrival_ts"))
     if stream:
         r = spark.readStream.schema(MESSAGE_SCHEMA)
         if max_files_per_trigger:
