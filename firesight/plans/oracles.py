@@ -4,6 +4,8 @@ raw tables (registered as views under their table names)."""
 from __future__ import annotations
 
 from ..operators import alert_sql as S
+from ..operators import feed_sql, poi_sql
+from ..sources import message_sql
 
 
 def oracle_sql() -> dict[str, str]:
@@ -18,4 +20,10 @@ def oracle_sql() -> dict[str, str]:
         "alert_latency": S.RECENT_ALERT_LATENCY_SQL,
         "latency_summary": S.RECENT_LATENCY_SUMMARY_SQL,
         "archive_alerts": S.ARCHIVE_REPORT_SQL,
+        "parse_fire_messages": message_sql.PARSED_FIRE_MESSAGES_SQL,
+        "filter_fires": message_sql.FIRE_EVENTS_SQL,
+        "scenario_events": feed_sql.SCENARIO_FIRE_EVENTS_SQL,
+        "normalize_weather": feed_sql.COMPLETE_WEATHER_OBSERVATIONS_SQL,
+        "filter_hotspots": feed_sql.USABLE_REGION_HOTSPOTS_SQL,
+        "select_essential_elements": poi_sql.ESSENTIAL_ELEMENTS_SQL,
     }

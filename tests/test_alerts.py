@@ -25,13 +25,19 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
+TABLES = ("alert_log", "fire_messages", "weather_payloads", "ignitions", "map_elements", "hotspot_rows")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(oracle_sql()))
-def test_alert_jobs_match_reference_sql(spark, sf001, name):
+def test_jobs_match_reference_sql(spark, data_dir, folder, name):
+    root = os.path.join(data_dir, folder)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    con.execute(f"CREATE VIEW alert_log AS SELECT * FROM read_parquet('{os.path.join(sf001, 'alert_log.parquet')}')")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
     expected = _rows(con.execute(oracle_sql()[name]).fetchall())
-    got = _rows(getattr(J, name)(spark, sf001).collect())
+    got = _rows(getattr(J, name)(spark, root).collect())
     assert got == expected
 
 
