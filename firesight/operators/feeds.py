@@ -139,10 +139,22 @@ def normalize_weather(payloads: DataFrame) -> DataFrame:
 def observation_intervals(obs: DataFrame) -> DataFrame:
     """Each observation's validity in its cell: from its fetch time to the
     next observation's (ties on fetch time resolved to the greater request
-    id, whose interval then starts where the other's ends)."""
+    id, whose interval then starts where the other's ends).
+
+    Computed per (cell, day) so that a busy cell is spread over its days:
+    the next fetch within the day comes from a window on (cell, day), the
+    first fetch of the next observed day from a window over the small
+    per-(cell, day) summary.  ``valid_to`` is null for a cell's last one.
+    """
     o = C.with_cell(obs, "latitude", "longitude", WEATHER_RES, "w_cell")
-    w = Window.partitionBy("w_cell").orderBy("fetched_at", "request_id")
-    return o.filter(F.col("w_cell").isNotNull()).withColumn("valid_to", F.lead("fetched_at").over(w))
+    o = o.filter(F.col("w_cell").isNotNull()).withColumn("w_day", F.to_date("fetched_at"))
+    in_day = Window.partitionBy("w_cell", "w_day").orderBy("fetched_at", "request_id")
+    o = o.withColumn("next_in_day", F.lead("fetched_at").over(in_day))
+    days = o.groupBy("w_cell", "w_day").agg(F.min("fetched_at").alias("day_first"))
+    by_cell = Window.partitionBy("w_cell").orderBy("w_day")
+    days = days.select("w_cell", "w_day", F.lead("day_first").over(by_cell).alias("next_day_first"))
+    o = o.join(days, ["w_cell", "w_day"])
+    return o.withColumn("valid_to", F.coalesce("next_in_day", "next_day_first")).drop("next_in_day", "next_day_first")
 
 
 def enrich(events: DataFrame, obs: DataFrame, time_col: str = "acq_ts",
@@ -150,20 +162,32 @@ def enrich(events: DataFrame, obs: DataFrame, time_col: str = "acq_ts",
     """Left as-of join: the latest observation in the event's cell fetched
     no later than the event time, else the fallback as a whole.
 
-    A stateless equi-join on the cell plus a range test against
-    precomputed validity intervals, so it also works with a streaming
-    ``events`` side.  With ``keep_event_values`` the event's own weather
-    columns are kept when no observation applies (what-if runs).
+    Stateless, so it also works with a streaming ``events`` side.  Closed
+    validity intervals are copied to every day they span and joined on
+    (cell, day) plus a range test, so an event only meets the intervals of
+    its own day; each cell's open-ended last interval is one row per cell
+    and joined on the cell.  An event matches at most one interval.  With
+    ``keep_event_values`` the event's own weather columns stay when no
+    observation applies (what-if runs).
     """
     iv = observation_intervals(obs).select(
         "w_cell", "fetched_at", "valid_to", "request_id",
-        F.col("temperature_f").alias("w_temperature"), F.col("humidity_percent").alias("w_humidity"),
-        F.col("wind_speed_mph").alias("w_speed"), F.col("wind_direction_deg").alias("w_direction"))
+        F.struct(F.col("request_id").alias("request_id"), F.col("temperature_f").alias("t"),
+                 F.col("humidity_percent").alias("h"), F.col("wind_speed_mph").alias("s"),
+                 F.col("wind_direction_deg").alias("d")).alias("w"))
+    closed = iv.filter(F.col("valid_to").isNotNull()).withColumn(
+        "w_day", F.explode(F.sequence(F.to_date("fetched_at"), F.to_date("valid_to"))))
+    opened = iv.filter(F.col("valid_to").isNull())
     ev = C.with_cell(events, "latitude", "longitude", WEATHER_RES, "e_cell")
-    cond = ((F.col("e_cell") == F.col("w_cell")) & (F.col("fetched_at") <= F.col(time_col))
-            & (F.col("valid_to").isNull() | (F.col(time_col) < F.col("valid_to"))))
-    j = ev.join(iv, cond, "left")
-    hit = F.col("w_cell").isNotNull()
+    ev = ev.withColumn("e_day", F.to_date(F.col(time_col)))
+    c = closed.select(F.col("w_cell").alias("c_cell"), F.col("w_day").alias("c_day"),
+                      F.col("fetched_at").alias("c_from"), F.col("valid_to").alias("c_to"), F.col("w").alias("c_w"))
+    j = ev.join(c, (F.col("e_cell") == F.col("c_cell")) & (F.col("e_day") == F.col("c_day"))
+                & (F.col("c_from") <= F.col(time_col)) & (F.col(time_col) < F.col("c_to")), "left")
+    op = opened.select(F.col("w_cell").alias("o_cell"), F.col("fetched_at").alias("o_from"), F.col("w").alias("o_w"))
+    j = j.join(op, (F.col("e_cell") == F.col("o_cell")) & (F.col("o_from") <= F.col(time_col)), "left")
+    w = F.coalesce(F.col("c_w"), F.col("o_w"))
+    hit = w.isNotNull()
     if keep_event_values:
         vals = {"temperature": F.col("temperature"), "humidity_percent": F.col("humidity_percent"),
                 "wind_speed_mph": F.col("wind_speed_mph"), "wind_direction_deg": F.col("wind_direction_deg")}
@@ -171,14 +195,13 @@ def enrich(events: DataFrame, obs: DataFrame, time_col: str = "acq_ts",
         vals = {k: F.lit(v) for k, v in zip(("temperature", "humidity_percent", "wind_speed_mph",
                                               "wind_direction_deg"), fallback)}
     out = j.withColumns({
-        "temperature": F.when(hit, F.col("w_temperature")).otherwise(vals["temperature"]).cast("double"),
-        "humidity_percent": F.when(hit, F.col("w_humidity")).otherwise(vals["humidity_percent"]).cast("double"),
-        "wind_speed_mph": F.when(hit, F.col("w_speed")).otherwise(vals["wind_speed_mph"]).cast("double"),
-        "wind_direction_deg": F.when(hit, F.col("w_direction")).otherwise(vals["wind_direction_deg"]).cast("double"),
-        "request_id": F.when(hit, F.col("request_id")),
+        "temperature": F.when(hit, w["t"]).otherwise(vals["temperature"]).cast("double"),
+        "humidity_percent": F.when(hit, w["h"]).otherwise(vals["humidity_percent"]).cast("double"),
+        "wind_speed_mph": F.when(hit, w["s"]).otherwise(vals["wind_speed_mph"]).cast("double"),
+        "wind_direction_deg": F.when(hit, w["d"]).otherwise(vals["wind_direction_deg"]).cast("double"),
+        "request_id": F.when(hit, w["request_id"]),
     })
-    return out.drop("e_cell", "w_cell", "fetched_at", "valid_to", "w_temperature", "w_humidity",
-                    "w_speed", "w_direction")
+    return out.drop("e_cell", "e_day", "c_cell", "c_day", "c_from", "c_to", "c_w", "o_cell", "o_from", "o_w")
 
 
 def scenario_events(ignitions: DataFrame, fallback_temp: float = 85.0) -> DataFrame:

@@ -101,3 +101,18 @@ def test_hotspot_ids_filter_and_times(spark):
     assert kept == {0: "nominal", 1: "n/a"}
     t = df.select("line_id", FD.acquisition_ts(F.col("acq_date"), F.col("acq_time")).alias("t")).collect()
     assert {r.line_id: r.t.strftime("%H:%M") for r in t if r.t}[1] == "09:12"
+
+
+def test_weather_as_of_equals_brute_force(spark, sf001):
+    from firesight.functions import cells as C
+    from firesight.plans import jobs as J
+    events = J.hotspots_to_events(spark, sf001)
+    obs = J.normalize_weather(spark, sf001)
+    got = {r.event_id: r.request_id for r in FD.enrich(events, obs).collect()}
+    ev = C.with_cell(events, "latitude", "longitude", 7, "c").select("event_id", "acq_ts", "c").collect()
+    ob = C.with_cell(obs, "latitude", "longitude", 7, "c").select("request_id", "fetched_at", "c").collect()
+    for e in ev:
+        cands = [(o.fetched_at, o.request_id) for o in ob
+                 if e.acq_ts is not None and o.c is not None and o.c == e.c and o.fetched_at <= e.acq_ts]
+        assert got[e.event_id] == (max(cands)[1] if cands else None)
+    assert sum(v is not None for v in got.values()) > 0
