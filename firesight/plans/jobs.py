@@ -456,7 +456,21 @@ def hotspot_feed_stream(spark: SparkSession, root: str, now: str = DEFAULT_NOW)
 
 def end_to_end_alerts(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
     """Satellite, sensor and what-if feeds through risk detection into the
-    live alert store; returns the live table."""
+    live alert store as one stream (resuming from its checkpoint); returns
+    the live table."""
+    from ..sources.tables import table_path
+    from ..streaming.end_to_end import run_end_to_end
+
+    def src(name):
+        return stream_source_path(spark, table_path(root, name))
+    base = job_path(spark, "end_to_end", root)
+    live = run_end_to_end(spark, src("fire_messages"), src("hotspot_rows"), src("ignitions"),
+                          asset_table(spark, root), normalize_weather(spark, root), base, now)
+    return live.select(*AL.LIVE_COLUMNS)
+
+
+def end_to_end_alerts_batch(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """The same workload as one batch over the merged feeds."""
     feeds = merge_feeds(spark, root, now).withColumn("msg_id", F.xxhash64("feed", "event_id", "event_time", "sensor_id",
                                                                             "latitude", "longitude"))
     alerts = R.assets_at_risk(feeds, asset_table(spark, root), asset_extra=("wkt",))

@@ -44,10 +44,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession) -> str:
+    """The workspace folder: stable across restarts of the application as
+    long as the configured folder is, since stream checkpoints live here."""
     ws = _conf(spark, WORKSPACE_CONF)
     if not ws:
-        base = checkpoint_dir(spark)
-        ws = os.path.join(base.replace("file:", "", 1) if base.startswith("file:") else base, "firesight")
+        configured = _conf(spark, "spark.checkpoint.dir")
+        checkpoint_dir(spark)
+        base = configured or spark.sparkContext.getCheckpointDir()
+        if base.startswith("file:"):
+            base = base[len("file:"):]
+        ws = os.path.join(base, "firesight")
         spark.conf.set(WORKSPACE_CONF, ws)
     return ws
 

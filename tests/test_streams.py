@@ -79,3 +79,12 @@ def test_dedup_stream_matches_first_sightings(spark, sf0001, tmp_path):
     assert set(got) <= set(exp)
     assert all(exp[k] == v for k, v in got.items())
     assert len(got) >= 0.9 * len(exp)
+
+
+def test_end_to_end_stream_equals_batch_and_resumes(spark, sf0001):
+    stream = J.end_to_end_alerts(spark, sf0001)
+    batch = J.end_to_end_alerts_batch(spark, sf0001)
+    key = lambda r: (r.event_id, r.building_name)
+    assert sorted(map(key, stream.collect())) == sorted(map(key, batch.collect()))
+    again = J.end_to_end_alerts(spark, sf0001)
+    assert again.count() == stream.count()
