@@ -6,7 +6,12 @@ from firesight.plans import jobs as J
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
 
 
 def test_neighbourhood_reads_only_its_partitions(spark, sf001):
@@ -14,7 +19,7 @@ def test_neighbourhood_reads_only_its_partitions(spark, sf001):
     lat, lon = J.sample_point(spark, sf001)
     near = A.load_neighborhood(assets, lat, lon, 0.1)
     plan = _plan(near)
-    assert "PartitionFilters: [isnotnull(h3_res7" in plan and "h3_res7 IN (" in plan
+    assert "PartitionFilters: [h3_res7#" in plan and "INSET" in plan
     assert 0 < near.count() <= assets.count()
 
 
@@ -22,7 +27,7 @@ def test_clip_box_filter_is_pushed_to_the_scan(spark, sf001):
     from firesight.operators.shapes import clip_to_box
     fp = J.stored_footprints(spark, sf001)
     plan = _plan(clip_to_box(fp, 34.0, -120.0, 0.04))
-    assert "PushedFilters: [IsNotNull(xmax), IsNotNull(xmin), IsNotNull(ymax), IsNotNull(ymin), GreaterThanOrEqual(xmax" in plan
+    assert "PushedFilters: [IsNotNull(xmax), IsNotNull(xmin), IsNotNull(ymax), IsNotNull(ymin), GreaterThanOrEqual(xmax" in plan.replace("\n", " ")
 
 
 def test_spatial_joins_are_equi_joins(spark, sf001):
