@@ -50,7 +50,7 @@ def _normalize(i: Column, j: Column, k: Column) -> tuple[Column, Column, Column]
     return i - m, j - m, k - m
 
 
-def with_cell(df: DataFrame, lat: str, lng: str, res: int, out: str, _stop: str | None = None) -> DataFrame:
+def with_cell(df: DataFrame, lat: str, lng: str, res: int, out: str) -> DataFrame:
     """Add column ``out``: the cell (bigint) holding (lat, lng) in degrees at
     resolution ``res``; null for null, non-finite or pentagon-cell input."""
     packed, pent, rot = _tables()
@@ -195,8 +195,6 @@ def with_cell(df: DataFrame, lat: str, lng: str, res: int, out: str, _stop: str
     # being rewritten into the whole chain of projections above.
     keep = [c for c in d.columns if c != out]
     d = d.select(*keep, F.explode(F.array(cell)).alias(out))
-    if _stop:
-        return d
     return d.drop(*[c for c in d.columns if c.startswith(_P)])
 
 
