@@ -77,13 +77,14 @@ ASSET_COLUMNS = ["line_id", "element_type", "element_id", "building_type", "buil
 
 
 def write_assets(assets: DataFrame, path: str) -> DataFrame:
-    """Replace the asset table, one folder per cell.
+    """Replace the asset table (a new version), one folder per cell.
 
     Rows are first clustered by cell so each task writes few cell folders
     (one file per cell and task instead of a file per cell in every task).
     """
-    (assets.repartition("h3_res7").write.mode("overwrite").partitionBy("h3_res7").parquet(path))
-    return assets.sparkSession.read.parquet(path)
+    from ..sources.versions import write_version
+    target = write_version(assets.repartition("h3_res7").write.partitionBy("h3_res7"), path)
+    return assets.sparkSession.read.parquet(target)
 
 
 def categorize(assets: DataFrame) -> DataFrame:

@@ -74,12 +74,14 @@ def essential_pois(elements: DataFrame) -> DataFrame:
 
 
 def write_pois(pois: DataFrame, path: str) -> DataFrame:
-    """Replace the POI CSV at ``path`` (header id,lat,lon,type,name; quotes
-    doubled inside quoted fields); returns the rows written."""
+    """Replace the POI CSV at ``path`` with a new version (header
+    id,lat,lon,type,name; quotes doubled inside quoted fields); returns the
+    rows written."""
+    from ..sources.versions import write_version
     out = pois.select("id", "lat", "lon", "type", "name")
-    (out.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("encoding", "UTF-8").csv(path))
+    write_version(out.write.option("header", True).option("quote", '"').option("escape", '"')
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                  .option("encoding", "UTF-8"), path, fmt="csv")
     return out
 
 
@@ -87,7 +89,13 @@ POI_SCHEMA = "id string, lat double, lon double, type string, name string"
 
 
 def read_pois(spark, path) -> DataFrame:
-    """POI CSV with a fixed schema; rows without both coordinates dropped."""
+    """POI CSV with a fixed schema; rows without both coordinates dropped.
+    ``path`` may be a folder (its newest version when versioned) or a list."""
+    from ..sources.versions import current_version
+    if isinstance(path, str):
+        path = current_version(spark, path) or path
+    else:
+        path = [current_version(spark, p) or p for p in path]
     df = (spark.read.schema(POI_SCHEMA).option("header", True).option("quote", '"')
           .option("escape", '"').option("multiLine", True).option("encoding", "UTF-8")
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -23,7 +23,7 @@ from ..operators import feeds as FD
 from ..sources.alert_store import AlertStore
 from ..functions import geometry as G
 from ..functions.text import read_iso_utc
-from .workspace import job_path, stream_source_path, table_ready
+from .workspace import job_path, stream_source_path
 
 # Publish time used by the jobs' default runs (a fixed UTC instant keeps
 # repeated runs identical); every job also takes ``now`` explicitly.
@@ -71,9 +71,11 @@ def stored_footprints(spark: SparkSession, root: str, rebuild: bool = False) ->
     """The footprint shape table, written once per input folder (native
     encoding with the box columns) and read back; later jobs start from the
     stored table instead of re-parsing GeoJSON."""
+    from ..sources.versions import current_version
     path = job_path(spark, "footprints", root)
-    if not rebuild and table_ready(spark, path):
-        return spark.read.parquet(path)
+    current = current_version(spark, path)
+    if not rebuild and current:
+        return spark.read.parquet(current)
     return FP.write_shapes(footprints(spark, root), path, encoding="native")
 
 
@@ -110,9 +112,11 @@ def assign_cells(spark: SparkSession, root: str) -> DataFrame:
 def asset_table(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
     """The stored asset table (all columns, including the WKT and the
     geometry-type flag), built and written when missing or asked to."""
+    from ..sources.versions import current_version
     path = job_path(spark, "assets", root)
-    if not rebuild and table_ready(spark, path):
-        return spark.read.parquet(path)
+    current = current_version(spark, path)
+    if not rebuild and current:
+        return spark.read.parquet(current)
     assets = A.build_assets(stored_footprints(spark, root), normalize_pois(spark, root))
     return A.write_assets(assets, path)
 
@@ -166,8 +170,8 @@ def clip_to_bbox(spark: SparkSession, root: str, lat: float | None = None, lon:
     fp = stored_footprints(spark, root)
     clipped = FP.with_wkt(clip_to_box(fp, lat, lon, margin)).select("line_id", "wkt")
     path = job_path(spark, "clip", root, f"{lat}_{lon}_{margin}")
-    clipped.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    from ..sources.versions import write_version
+    return spark.read.parquet(write_version(clipped.write, path))
 
 
 def footprint_extent(spark: SparkSession, root: str) -> DataFrame:

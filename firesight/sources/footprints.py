@@ -121,7 +121,8 @@ def with_wkt(shapes: DataFrame, out: str = "wkt") -> DataFrame:
 
 def write_shapes(shapes: DataFrame, path: str, encoding: str = "wkt",
                  keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Replace the shape table at ``path``; returns the table as written.
+    """Replace the shape table at ``path`` (a new version, see
+    ``versions.py``); returns the table as written.
 
     ``wkt`` stores a ``wkt`` text column, ``wkb`` a ``geometry`` binary
     column (little-endian ISO WKB), ``native`` the shape column itself.
@@ -137,8 +138,8 @@ def write_shapes(shapes: DataFrame, path: str, encoding: str = "wkt",
         out = shapes.select(*keep, "multi", "shape", *box)
     else:
         raise ValueError(f"unknown shape encoding {encoding!r}")
-    out.write.mode("overwrite").parquet(path)
-    return out.sparkSession.read.parquet(path)
+    from .versions import write_version
+    return out.sparkSession.read.parquet(write_version(out.write, path))
 
 
 _WKT_NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
@@ -169,8 +170,10 @@ def shapes_from_wkt(wkt: Column) -> Column:
 def read_shapes(spark: SparkSession, path: str) -> DataFrame:
     """Load a stored geometry table from its WKB ``geometry`` column, or else
     its WKT ``wkt`` column, into shapes with bounding boxes.  Rows whose
-    geometry is null or unreadable give no row."""
-    df = spark.read.parquet(path)
+    geometry is null or unreadable give no row.  ``path`` is a table folder,
+    or a versioned table whose newest version is read."""
+    from .versions import current_version
+    df = spark.read.parquet(current_version(spark, path) or path)
     return shapes_from_stored(df)
 
 

@@ -56,6 +56,7 @@ def _alert(rec, batch, eid, t, lat, lon, temp, mph, deg, hum, name, typ, ingest)
 
 
 def test_store_scenario(spark, tmp_path):
+    # made-up alerts: two inserts of one key and one of another
     t1 = dt.datetime(2026, 3, 17, 0, 0)
     t2 = dt.datetime(2026, 3, 17, 0, 1)
     e1 = _alert(0, 0, "e1", t1, 33.95, -117.39, 95.0, 15.0, 270.0, 20.0, "UCR Medical", "Hospital", t1)
