@@ -33,3 +33,25 @@ SELECT line_id, lat AS latitude, lon AS longitude, coalesce(confidence, 'n/a') A
 WHERE lat IS NOT NULL AND lon IS NOT NULL AND isfinite(lat) AND isfinite(lon)
   AND lon BETWEEN -124 AND -114 AND lat BETWEEN 32 AND 42 AND coalesce(confidence, 'n/a') <> 'low'
 """
+
+HOTSPOT_EVENT_IDS_SQL = """
+WITH n AS (
+  SELECT line_id, acq_date, acq_time,
+    CASE WHEN regexp_full_match(trim(latitude), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST(trim(latitude) AS DOUBLE) END AS lat,
+    CASE WHEN regexp_full_match(trim(longitude), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST(trim(longitude) AS DOUBLE) END AS lon
+  FROM hotspot_rows),
+h AS (
+  SELECT line_id,
+    CASE WHEN lat IS NOT NULL AND lon IS NOT NULL AND isfinite(lat) AND isfinite(lon) THEN
+      sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode(printf('%.4f', lat) || '_' || printf('%.4f', lon) || '_'
+           || coalesce(acq_date, '') || '_' || coalesce(acq_time, '')))
+    END AS s
+  FROM n)
+SELECT line_id,
+  CASE WHEN s IS NOT NULL THEN
+    substr(s, 1, 8) || '-' || substr(s, 9, 4) || '-5' || substr(s, 14, 3) || '-'
+    || substr('0123456789abcdef', (((instr('0123456789abcdef', substr(s, 17, 1)) - 1) & 3) | 8) + 1, 1)
+    || substr(s, 18, 3) || '-' || substr(s, 21, 12)
+  END AS event_id
+FROM h
+"""

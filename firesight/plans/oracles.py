@@ -25,5 +25,6 @@ def oracle_sql() -> dict[str, str]:
         "scenario_events": feed_sql.SCENARIO_FIRE_EVENTS_SQL,
         "normalize_weather": feed_sql.COMPLETE_WEATHER_OBSERVATIONS_SQL,
         "filter_hotspots": feed_sql.USABLE_REGION_HOTSPOTS_SQL,
+        "hotspot_ids": feed_sql.HOTSPOT_EVENT_IDS_SQL,
         "select_essential_elements": poi_sql.ESSENTIAL_ELEMENTS_SQL,
     }
