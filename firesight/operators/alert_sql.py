@@ -71,3 +71,26 @@ SELECT count(*) AS rows_before,
        DATE '2026-10-01' AS archive_date
 FROM ({LIVE_ALERT_ROWS_SQL})
 """
+
+RECENT_LATENCY_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT CAST(latency_ms AS DOUBLE) AS x FROM ({RECENT_ALERT_LATENCY_SQL}) WHERE latency_ms IS NOT NULL),
+     s AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n FROM v)
+SELECT CAST(b AS INTEGER) AS bin, lo + b * ((hi - lo) / 20) AS lower_ms, lo + (b + 1) * ((hi - lo) / 20) AS upper_ms,
+       (SELECT count(*) FROM v WHERE least(floor((x - lo) / ((hi - lo) / 20)), 19) = b) AS n
+FROM s, range(0, 20) t(b)
+WHERE n > 0 AND lo < hi
+UNION ALL
+SELECT 0, lo, lo, n FROM s WHERE n > 0 AND lo = hi
+"""
+
+NEWEST_100_DIGEST_SQL = f"""
+WITH t AS (SELECT * FROM ({NEWEST_500_ALERTS_SQL}) WHERE rank <= 100)
+SELECT count(*) AS alert_count,
+       max(temperature) FILTER (WHERE rank = 1) AS temperature,
+       max(humidity_percent) FILTER (WHERE rank = 1) AS humidity_percent,
+       max(wind_speed_mph) FILTER (WHERE rank = 1) AS wind_speed_mph,
+       max(wind_direction_deg) FILTER (WHERE rank = 1) AS wind_direction_deg,
+       coalesce(list(building_name ORDER BY rank) FILTER (WHERE rank <= 5), []) AS top_names,
+       coalesce(list(building_type ORDER BY rank) FILTER (WHERE rank <= 5), []) AS top_types
+FROM t
+"""

@@ -20,6 +20,8 @@ def oracle_sql() -> dict[str, str]:
         "alert_latency": S.RECENT_ALERT_LATENCY_SQL,
         "latency_summary": S.RECENT_LATENCY_SUMMARY_SQL,
         "archive_alerts": S.ARCHIVE_REPORT_SQL,
+        "latency_histogram": S.RECENT_LATENCY_HISTOGRAM_SQL,
+        "alert_digest": S.NEWEST_100_DIGEST_SQL,
         "parse_fire_messages": message_sql.PARSED_FIRE_MESSAGES_SQL,
         "filter_fires": message_sql.FIRE_EVENTS_SQL,
         "scenario_events": feed_sql.SCENARIO_FIRE_EVENTS_SQL,

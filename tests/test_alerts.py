@@ -14,6 +14,8 @@ from firesight.sources.alert_store import AlertStore
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, dt.datetime):
