@@ -55,3 +55,24 @@ SELECT line_id,
   END AS event_id
 FROM h
 """
+
+FIRST_HOTSPOT_SIGHTINGS_SQL = f"""
+SELECT event_id, line_id FROM (
+  SELECT i.event_id, i.line_id,
+         row_number() OVER (PARTITION BY i.event_id ORDER BY r.polled_at, r.line_id) AS k
+  FROM ({HOTSPOT_EVENT_IDS_SQL}) i JOIN hotspot_rows r USING (line_id)
+  WHERE i.event_id IS NOT NULL
+) WHERE k = 1
+"""
+
+PUBLISHED_HOTSPOT_EVENTS_SQL = f"""
+SELECT f.line_id, f.event_id, '2026-10-01T00:00:00Z' AS event_time,
+       'nasa_viirs_' || coalesce(r.confidence, 'n/a') AS sensor_id,
+       h.latitude, h.longitude, true AS is_fire,
+       CASE WHEN regexp_full_match(r.acq_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                 AND regexp_full_match(trim(r.acq_time), '\\d{{3,4}}')
+            THEN try_strptime(r.acq_date || ' ' || lpad(trim(r.acq_time), 4, '0'), '%Y-%m-%d %H%M') END AS acq_ts
+FROM ({FIRST_HOTSPOT_SIGHTINGS_SQL}) f
+JOIN ({USABLE_REGION_HOTSPOTS_SQL}) h USING (line_id)
+JOIN hotspot_rows r USING (line_id)
+"""

@@ -28,5 +28,7 @@ def oracle_sql() -> dict[str, str]:
         "normalize_weather": feed_sql.COMPLETE_WEATHER_OBSERVATIONS_SQL,
         "filter_hotspots": feed_sql.USABLE_REGION_HOTSPOTS_SQL,
         "hotspot_ids": feed_sql.HOTSPOT_EVENT_IDS_SQL,
+        "new_hotspots": feed_sql.FIRST_HOTSPOT_SIGHTINGS_SQL,
+        "hotspots_to_events": feed_sql.PUBLISHED_HOTSPOT_EVENTS_SQL,
         "select_essential_elements": poi_sql.ESSENTIAL_ELEMENTS_SQL,
     }
