@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..plans.shipping import ship_package
@@ -76,3 +77,21 @@ def add_columns(df: DataFrame, added: StructType, start: Callable) -> DataFrame:
         return run
 
     return map_batches(df, StructType([*df.schema.fields, *added.fields]), whole)
+
+
+def deal_groups(rows: DataFrame, key: list[str], row_id: str, most: int, least: int = 1) -> DataFrame:
+    """``rows`` split for comparing all members of each ``key`` in bounded groups.
+
+    The members are dealt to parts of about ``most`` rows by a hash of
+    ``row_id``.  Each pair of parts (``low``, ``high``) is a group; a row, of part
+    ``part``, is in all groups of its part.  Two members meet in exactly one
+    group if, where ``low`` and ``high`` differ, only the two sides are compared.
+    Keys with fewer than ``least`` rows are left out.
+    """
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows")).filter(F.col("_rows") >= least)
+    parts = F.col("_parts")
+    return (rows.join(sizes, key).withColumn("_parts", F.ceil(F.col("_rows") / most).cast("int"))
+            .withColumn("part", F.pmod(F.xxhash64(row_id), parts).cast("int"))
+            .withColumn("_with", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .withColumn("low", F.least("part", "_with")).withColumn("high", F.greatest("part", "_with"))
+            .drop("_rows", "_parts", "_with"))

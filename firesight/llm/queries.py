@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language_id, line_dedup, pieces, pii, simhash, warc
+from . import decontamination, embedding_groups, language_id, line_dedup, pieces, pii, simhash, text_scoring, warc
 from .common import read_corpus_table, scratch_folder
 
 
@@ -46,6 +46,14 @@ def decontaminate(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
 
 
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log10 probability by word counts and by a recurrent model;
+    one of seven folds of ids is ``held_out`` from what they learn."""
+    docs = read_corpus_table(spark, root, "documents").select("doc_id", "text")
+    held_out = _fold(7) == 2
+    return text_scoring.score_texts(docs, docs.filter(~held_out)).withColumn("held_out", held_out)
+
+
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's subword pieces under merge-dropout, and whether they
     decode to its text."""
@@ -78,3 +86,10 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
                         F.sha2(pii.span_list("base"), 256).alias("base_sha256"), pii.span_list("finds").alias("spans"))
+
+
+def group_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's number of links, group of near-duplicates, and whether it
+    is the one that stands for the group."""
+    vectors = read_corpus_table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return embedding_groups.near_duplicates(vectors).withColumn("kept", F.col("vec_id") == F.col("component_id"))

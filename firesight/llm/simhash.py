@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import map_batches, stored, utf8_values
+from .common import deal_groups, map_batches, stored, utf8_values
 from .components import component_ids
 
 SEED = 42
@@ -88,19 +88,12 @@ def near_links(distinct: DataFrame, max_distance: int, group_rows: int = GROUP_R
     """Links (``u``, ``v``) between distinct ``bits`` at most ``max_distance``
     apart, enough of them to connect whatever the full set would.
 
-    The members of a key with over ``group_rows`` rows are dealt to parts, and
-    each pair of parts is compared in a group of its own.
+    Keys with over ``group_rows`` rows are compared part by part.
     """
     masks = F.array(*map(F.lit, block_masks(max_distance)))
     keyed = distinct.select("bits", F.posexplode(masks).alias("mask", "m"))
     keyed = keyed.select("bits", "mask", F.col("bits").bitwiseAND(F.col("m")).alias("key"))
-    sizes = keyed.groupBy("mask", "key").count().filter("count > 1")
-    parts = F.ceil(F.col("count") / group_rows).cast("int")
-    keyed = (keyed.join(sizes, ["mask", "key"]).withColumn("parts", parts)
-             .withColumn("part", F.pmod(F.xxhash64("bits"), F.col("parts")).cast("int"))
-             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("mask", "key", F.least("part", "with").alias("low"),
-                     F.greatest("part", "with").alias("high"), "part", "bits"))
+    keyed = deal_groups(keyed, ["mask", "key"], "bits", group_rows, least=2)
     group = ["mask", "key", "low", "high"]
 
     def run(batches):
@@ -129,6 +122,7 @@ def near_links(distinct: DataFrame, max_distance: int, group_rows: int = GROUP_R
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_pydict({"u": pa.array(pairs[:, 0].copy()), "v": pa.array(pairs[:, 1].copy())})
 
+    keyed = keyed.select(*group, "part", "bits")
     return keyed.repartition(*group).sortWithinPartitions(*group).mapInArrow(run, "u long, v long")
 
 
