@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, embedding_groups, language_id, line_dedup, pieces, pii, simhash, text_scoring, warc
+from . import decontamination, embedding_groups, language_id, line_dedup, passage_dedup, pieces, pii, simhash, text_scoring, warc
 from .common import read_corpus_table, scratch_folder
 
 
@@ -93,3 +93,10 @@ def group_embeddings(spark: SparkSession, root: str) -> DataFrame:
     is the one that stands for the group."""
     vectors = read_corpus_table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return embedding_groups.near_duplicates(vectors).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes each document has and loses to passages that documents with
+    smaller ids hold, in how many runs, and a digest of what stays."""
+    found = passage_dedup.drop_repeated_passages(read_corpus_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
