@@ -25,7 +25,9 @@ from .common import SLICE_ROWS, add_columns
 
 SPACE = "▁"
 UNIT = re.compile(r"\n| +[^ \n]*|[^ \n]+")
-CACHED_UNITS = 400_000
+CACHED_UNITS = 800_000
+SHORT_UNIT = 40
+ROWS = 4096
 
 
 class PieceVocabulary:
@@ -48,6 +50,8 @@ class PieceVocabulary:
             self.bytes[i] = text.encode()
         for byte, i in byte_ids.items():
             self.bytes[i] = bytes([byte])
+        self.texts = {i: text for text, i in self.ids.items()}
+        self.pairs = self._pairs()
 
     @classmethod
     def load(cls, path: str) -> PieceVocabulary:
@@ -60,46 +64,112 @@ class PieceVocabulary:
         return cls([(model.id_to_piece(i), None if i in special else model.get_score(i)) for i in size],
                    {int(model.id_to_piece(i)[1:-1], 16): i for i in size if model.is_byte(i)})
 
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pairs of pieces that can merge, as sorted numbers, with the merged
+        piece's id and its rank among all pieces (the best is 0)."""
+        order = {i: n for n, i in enumerate(sorted(self.ids.values(), key=lambda i: self.ranks[self.texts[i]]))}
+        found = sorted((self.ids[text[:k]] * len(self.bytes) + self.ids[text[k:]], i, order[i])
+                       for text, i in self.ids.items() for k in range(1, len(text))
+                       if text[:k] in self.ids and text[k:] in self.ids)
+        pairs, merged, ranks = zip(*[(-1, 0, 0), *found])
+        return np.array(pairs, np.int64), np.array(merged, np.int32), np.array(ranks, np.int32)
+
     def encode_unit(self, unit: str, dropout: float = 0.0, key: int = 0) -> list[int]:
         """The ids of one unit of text."""
-        ranks, ids = self.ranks, self.ids
-        if not dropout and unit in ids and len(unit) == 1:
-            return [ids[unit]]
+        limit = int(dropout * 65536)
+        ids, out = self.ids, []
+        for part in self._merge(unit, limit, key ^ xxhash.xxh32_intdigest(unit)):
+            out += [ids[part]] if part in ids else [self.byte_ids[b] for b in part.encode()]
+        return out
+
+    def encode_units(self, units: list[str], dropout: float = 0.0, key: int = 0) -> list[list[int]]:
+        """:meth:`encode_unit` for many units, the short ones side by side."""
+        out: list = [None] * len(units)
+        order = sorted(range(len(units)), key=lambda i: len(units[i]))
+        short = [i for i in order if len(units[i]) <= SHORT_UNIT]
+        for i in order[len(short):]:
+            out[i] = self.encode_unit(units[i], dropout, key)
+        for a in range(0, len(short), ROWS):
+            part = short[a:a + ROWS]
+            for i, ids in zip(part, self._merge_rows([units[i] for i in part], int(dropout * 65536), key)):
+                out[i] = ids
+        return out
+
+    def _merge_rows(self, units: list[str], limit: int, key: int) -> list[list[int]]:
+        """The agendas of many units as rows of a matrix: each round takes the best
+        candidate of every row, and merges or skips it."""
+        pairs, merged, ranks = self.pairs
+        size = np.array([len(u) for u in units])
+        chars, which = np.unique(np.frombuffer("".join(units).encode("utf-32-le"), np.uint32), return_inverse=True)
+        known = [self.ids.get(chr(c), len(self.bytes) + n) for n, c in enumerate(chars.tolist())]
+        parts = np.full((len(units), size[-1] + 1), -1, np.int32)
+        parts[np.arange(parts.shape[1]) < size[:, None]] = np.array(known)[which]
+        places = np.tile(np.arange(parts.shape[1], dtype=np.int32), (len(units), 1))
+        keys = np.array([key ^ xxhash.xxh32_intdigest(u) for u in units]) if limit else size
+
+        def candidates(left, right):
+            """The rank and the id of what each pair merges to."""
+            wanted = np.where((np.maximum(left, right) < len(self.bytes)) & (right >= 0),
+                              left * np.int64(len(self.bytes)) + right, -2)
+            at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
+            return np.where(pairs[at] == wanted, ranks[at], np.int32(len(self.bytes))), merged[at]
+
+        agenda, ids = candidates(parts[:, :-1], parts[:, 1:])
+        columns, left = np.arange(parts.shape[1]), np.arange(len(units))
+        while len(left):
+            best = agenda[left].argmin(axis=1)
+            going = agenda[left, best] < len(self.bytes)
+            left, best = left[going], best[going]
+            piece = ids[left, best]
+            rows = left
+            if limit:
+                mixed = (keys[left] ^ (piece * np.int64(0x9E3779B1) + places[left, best] * np.int64(0x85EBCA77))).astype(np.uint64)
+                skip = (mixed * np.uint64(0xC2B2AE3D) >> np.uint64(15)) & np.uint64(65535) < limit
+                agenda[left[skip], best[skip]] = len(self.bytes)
+                rows, best, piece = left[~skip], best[~skip], piece[~skip]
+            # Close the gap after each merged pair.
+            source = np.minimum(columns + (columns > best[:, None]), columns[-1])
+            parts[rows], places[rows] = parts[rows[:, None], source], places[rows[:, None], source]
+            parts[rows, best] = piece
+            source = np.minimum(columns[:-1] + (columns[:-1] > best[:, None]), columns[-2])
+            agenda[rows], ids[rows] = agenda[rows[:, None], source], ids[rows[:, None], source]
+            agenda[rows, best], ids[rows, best] = candidates(piece, parts[rows, best + 1])
+            inner = best > 0
+            rows, best = rows[inner], best[inner]
+            agenda[rows, best - 1], ids[rows, best - 1] = candidates(parts[rows, best - 1], parts[rows, best])
+        spelled = [[self.byte_ids[b] for b in chr(c).encode()] for c in chars.tolist()]
+        out = []
+        for row, n in zip(parts.tolist(), (parts >= 0).sum(axis=1).tolist()):
+            row = row[:n]
+            if max(row) >= len(self.bytes):
+                row = [i for p in row for i in (spelled[p - len(self.bytes)] if p >= len(self.bytes) else (p,))]
+            out.append(row)
+        return out
+
+    def _merge(self, unit: str, limit: int, key: int) -> list[str]:
+        """The parts of a unit of any length, with a heap as agenda."""
+        ranks, last = self.ranks, len(unit)
         parts: list[str | None] = list(unit)
-        last = len(parts)
         before, after = list(range(-1, last - 1)), list(range(1, last + 1))
         agenda = [(ranks[p], i, p) for i, p in enumerate(map("".join, zip(unit, unit[1:]))) if p in ranks]
         heapify(agenda)
-        limit = int(dropout * 65536)
-        key ^= xxhash.xxh32_intdigest(unit) if limit else 0
         while agenda:
             _, i, piece = heappop(agenda)
-            left = parts[i]
-            j = after[i]
+            left, j = parts[i], after[i]
             if left is None or j >= last or len(left) + len(parts[j]) != len(piece) or left + parts[j] != piece:
                 continue
-            if limit and ((key ^ (ids[piece] * 0x9E3779B1 + i * 0x85EBCA77)) * 0xC2B2AE3D >> 15) & 65535 < limit:
+            mixed = (key ^ (self.ids[piece] * 0x9E3779B1 + i * 0x85EBCA77)) * 0xC2B2AE3D
+            if (mixed >> 15) & 65535 < limit:
                 continue
             parts[i], parts[j] = piece, None
             j = after[i] = after[j]
             if j < last:
                 before[j] = i
-                joined = piece + parts[j]
-                if joined in ranks:
-                    heappush(agenda, (ranks[joined], i, joined))
-            k = before[i]
-            if k >= 0:
-                joined = parts[k] + piece
+            for k, joined in ((i, piece + parts[j] if j < last else ""),
+                              (before[i], parts[before[i]] + piece if before[i] >= 0 else "")):
                 if joined in ranks:
                     heappush(agenda, (ranks[joined], k, joined))
-        out = []
-        for part in parts:
-            if part is not None:
-                if part in ids:
-                    out.append(ids[part])
-                else:
-                    out += [self.byte_ids[b] for b in part.encode()]
-        return out
+        return [p for p in parts if p is not None]
 
     def encode(self, text: str, dropout: float = 0.0, key: int = 0) -> list[int]:
         """A text's ids; like the model, put a space before it first."""
@@ -133,17 +203,17 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float =
             offsets, parts, total = [0], [], 0
             texts, ids = batch.column("text"), batch.column("doc_id").to_pylist()
             for first in range(0, len(texts), SLICE_ROWS):
-                for doc_id, text in zip(ids[first:], texts.slice(first, SLICE_ROWS).to_pylist()):
-                    if text:
-                        s = xxhash.xxh32_intdigest(str(doc_id), seed) % streams
-                        cuts, key = known[s], keys[s]
-                        units = UNIT.findall(" " + text)
-                        for unit in set(units).difference(cuts):
-                            cuts[unit] = vocabulary.encode_unit(unit, dropout, key)
-                        parts.append(np.fromiter(chain.from_iterable(map(cuts.__getitem__, units)), np.int32))
-                        total += len(parts[-1])
-                        if len(cuts) > CACHED_UNITS // streams:
-                            cuts.clear()
+                slice_texts = texts.slice(first, SLICE_ROWS).to_pylist()
+                dealt = [xxhash.xxh32_intdigest(str(i), seed) % streams for i in ids[first:first + SLICE_ROWS]]
+                units = [UNIT.findall(" " + t) if t else [] for t in slice_texts]
+                for s, (cuts, key) in enumerate(zip(known, keys)):
+                    if len(cuts) > CACHED_UNITS // streams:
+                        cuts.clear()
+                    new = list({u for own, d in zip(units, dealt) if d == s for u in own}.difference(cuts))
+                    cuts.update(zip(new, vocabulary.encode_units(new, dropout, key)))
+                for own, s in zip(units, dealt):
+                    parts.append(np.fromiter(chain.from_iterable(map(known[s].__getitem__, own)), np.int32))
+                    total += len(parts[-1])
                     offsets.append(total)
             empty = [np.zeros(0, np.int32)]
             return {"pieces": pa.ListArray.from_arrays(
