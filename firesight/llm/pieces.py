@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from .common import SLICE_ROWS, add_columns
 
 SPACE = "▁"
 UNIT = re.compile(r"\n| +[^ \n]*|[^ \n]+")
-CACHED_UNITS = 800_000
+CACHED_UNITS = 600_000
 SHORT_UNIT = 40
 ROWS = 4096
 
@@ -82,20 +81,21 @@ class PieceVocabulary:
             out += [ids[part]] if part in ids else [self.byte_ids[b] for b in part.encode()]
         return out
 
-    def encode_units(self, units: list[str], dropout: float = 0.0, key: int = 0) -> list[list[int]]:
-        """:meth:`encode_unit` for many units, the short ones side by side."""
+    def encode_units(self, units: list[str], dropout: float = 0.0, key: int = 0) -> list[bytes]:
+        """:meth:`encode_unit` for many units, the short ones side by side; the ids
+        of each come as 4-byte numbers, which take little room."""
         out: list = [None] * len(units)
         order = sorted(range(len(units)), key=lambda i: len(units[i]))
         short = [i for i in order if len(units[i]) <= SHORT_UNIT]
         for i in order[len(short):]:
-            out[i] = self.encode_unit(units[i], dropout, key)
+            out[i] = np.array(self.encode_unit(units[i], dropout, key), np.int32).tobytes()
         for a in range(0, len(short), ROWS):
             part = short[a:a + ROWS]
             for i, ids in zip(part, self._merge_rows([units[i] for i in part], int(dropout * 65536), key)):
                 out[i] = ids
         return out
 
-    def _merge_rows(self, units: list[str], limit: int, key: int) -> list[list[int]]:
+    def _merge_rows(self, units: list[str], limit: int, key: int) -> list[bytes]:
         """The agendas of many units as rows of a matrix: each round takes the best
         candidate of every row, and merges or skips it."""
         pairs, merged, ranks = self.pairs
@@ -138,12 +138,13 @@ class PieceVocabulary:
             rows, best = rows[inner], best[inner]
             agenda[rows, best - 1], ids[rows, best - 1] = candidates(parts[rows, best - 1], parts[rows, best])
         spelled = [[self.byte_ids[b] for b in chr(c).encode()] for c in chars.tolist()]
-        out = []
-        for row, n in zip(parts.tolist(), (parts >= 0).sum(axis=1).tolist()):
-            row = row[:n]
-            if max(row) >= len(self.bytes):
-                row = [i for p in row for i in (spelled[p - len(self.bytes)] if p >= len(self.bytes) else (p,))]
-            out.append(row)
+        whole = parts >= 0
+        flat, edges = parts[whole].tobytes(), np.append(0, 4 * np.cumsum(whole.sum(axis=1))).tolist()
+        out = [flat[a:b] for a, b in zip(edges, edges[1:])]
+        for i in np.flatnonzero((parts >= len(self.bytes)).any(axis=1)).tolist():
+            row = [x for p in parts[i][whole[i]].tolist()
+                   for x in (spelled[p - len(self.bytes)] if p >= len(self.bytes) else (p,))]
+            out[i] = np.array(row, np.int32).tobytes()
         return out
 
     def _merge(self, unit: str, limit: int, key: int) -> list[str]:
@@ -197,7 +198,7 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float =
     def start():
         vocabulary = shared.value
         keys = [xxhash.xxh32_intdigest(f"{seed}/{s}") for s in range(streams)]
-        known: list[dict[str, list[int]]] = [{} for _ in keys]
+        known: list[dict[str, bytes]] = [{} for _ in keys]
 
         def run(batch):
             offsets, parts, total = [0], [], 0
@@ -212,7 +213,7 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float =
                     new = list({u for own, d in zip(units, dealt) if d == s for u in own}.difference(cuts))
                     cuts.update(zip(new, vocabulary.encode_units(new, dropout, key)))
                 for own, s in zip(units, dealt):
-                    parts.append(np.fromiter(chain.from_iterable(map(known[s].__getitem__, own)), np.int32))
+                    parts.append(np.frombuffer(b"".join(map(known[s].__getitem__, own)), np.int32))
                     total += len(parts[-1])
                     offsets.append(total)
             empty = [np.zeros(0, np.int32)]

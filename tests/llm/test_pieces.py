@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from firesight.llm import pieces
@@ -34,7 +35,8 @@ def test_units_side_by_side_are_cut_as_alone(vocabulary):
     rng = random.Random(3)
     units = [" " + "".join(rng.choice("theandionrsé漢") for _ in range(rng.randrange(0, 60))) for _ in range(800)]
     for dropout in (0.0, 0.1, 0.5):
-        assert vocabulary.encode_units(units, dropout, 5) == [vocabulary.encode_unit(u, dropout, 5) for u in units]
+        cuts = [np.frombuffer(b, np.int32).tolist() for b in vocabulary.encode_units(units, dropout, 5)]
+        assert cuts == [vocabulary.encode_unit(u, dropout, 5) for u in units]
 
 
 def test_dropout_varies_by_seed_and_repeats(spark, vocabulary):
