@@ -12,11 +12,11 @@ def component_ids(links: DataFrame) -> DataFrame:
     """One row (``node``, ``component``) per linked node: the smallest node it
     can reach.
 
-    ``links`` has two long columns ``u`` and ``v``.  Every node moves to its
-    smallest neighbour, if that is smaller than itself, and the links move
-    along; links that have become loops or copies go.  This repeats until none
-    is left, so the links shrink from round to round, and each round is
-    checkpointed.  Links to null and loops are ignored; no links, no rows.
+    ``links`` has two long columns ``u`` and ``v``.  Every node moves to whichever
+    of itself and its neighbours has the smallest hash, and the links move along;
+    links that have become loops or copies go.  As hashes have no order along a
+    chain, each round takes away a share of the nodes, however they are linked.
+    Rounds are checkpointed.  Links to null and loops are ignored; no links, no rows.
     """
     checkpoint_dir(links.sparkSession)
     links = (links.select(F.col("u").cast("long"), F.col("v").cast("long"))
@@ -24,8 +24,9 @@ def component_ids(links: DataFrame) -> DataFrame:
     moves: DataFrame | None = None
     while True:
         both = links.union(links.select("v", "u"))
-        step = (both.groupBy("u").agg(F.min("v").alias("low"))
-                .select("u", F.least("u", "low").alias("to")).checkpoint())
+        step = (both.groupBy("u").agg(F.min(F.struct(F.xxhash64("v").alias("h"), "v")).alias("low"))
+                .select("u", F.least("low", F.struct(F.xxhash64("u").alias("h"), F.col("u").alias("v")))["v"].alias("to"))
+                .checkpoint())
         if moves is None:
             moves = step
         else:
@@ -37,4 +38,5 @@ def component_ids(links: DataFrame) -> DataFrame:
                  .select(F.col("a").alias("u"), F.col("to").alias("v"))
                  .filter("u <> v").distinct().checkpoint())
         if links.isEmpty():
-            return moves.select(F.col("u").alias("node"), F.col("to").alias("component"))
+            smallest = moves.groupBy("to").agg(F.min("u").alias("component"))
+            return moves.join(smallest, "to").select(F.col("u").alias("node"), "component")

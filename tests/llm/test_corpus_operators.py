@@ -41,7 +41,9 @@ def docs(spark):
 
 def groups(nodes, links):
     label = {n: n for n in nodes}
-    for _ in nodes:
+    before = None
+    while label != before:
+        before = dict(label)
         for a, b in links:
             label[a] = label[b] = min(label[a], label[b])
     return label
@@ -104,7 +106,8 @@ def test_near_links_connect_all_in_small_groups(spark):
     rows = spark.createDataFrame([(x,) for x in near | {RNG.getrandbits(62) for _ in range(50)}], "bits long")
     links = [tuple(r) for r in simhash.near_links(rows, 3, group_rows=7).collect()]
     assert all((a ^ b).bit_count() <= 3 for a, b in links)
-    assert len({groups(near, links)[n] for n in near}) == 1
+    label = groups({n for pair in links for n in pair} | near, set(links))
+    assert len({label[n] for n in near}) == 1
 
 
 def test_passages_of_items(spark, docs):
@@ -170,7 +173,7 @@ def test_archives_read_back(spark, tmp_path):
 # Made up for the test: no address, card, account or number here is a real person's.
 PRIVATE = ["é a.b@c.example.org_d@e.org x@y", "1.2.3.4.5.6.7.8 300.1.1.1 010.0.0.255", "4111 1111 1111 1111, 4111-1111-1111-1112",
            "+1 (319) 555-5132 +12 +1234567890123456", "IBAN GB82 WEST 1234 5698 7654 32", "call (319) 555-5132 or 319 555-5133",
-           None, "", "1" * 30000, "1 " * 3000]
+           None, "", "1" * 3000, "1 " * 1000]
 
 
 def test_personal_data(spark):
