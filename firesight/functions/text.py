@@ -36,13 +36,16 @@ def fixed4(x: Column) -> Column:
     n = (F.when(frac_half & (err > 0), F.ceil(p))
          .when(frac_half & (err < 0), F.floor(p))
          .otherwise(F.rint(p)))
-    n = n.cast("decimal(38,0)")
+    large = F.abs(x) >= 1e30
+    n = F.when(~large, n).cast("decimal(38,0)")
     neg = (x < 0) | ((x == 0) & x.cast("string").startswith("-"))
     a = F.abs(n)
     whole = F.floor(a / 10000)
     rest = a - whole * 10000
     body = F.concat(whole.cast("string"), F.lit("."), F.lpad(rest.cast("string"), 4, "0"))
-    return F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), body)
+    # Such values are whole numbers, beyond what a decimal column can hold.
+    return F.when(large, F.format_string("%.4f", x)).otherwise(
+        F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), body))
 
 
 def uuid5_dns(name: Column) -> Column:
@@ -57,9 +60,13 @@ def uuid5_dns(name: Column) -> Column:
 
 def iso_utc(ts: Column) -> Column:
     """ISO-8601 UTC text ending in Z; seconds always, and a six-digit fraction
-    only when it is not zero."""
+    only when it is not zero.  The session's time zone does not matter."""
     micros = F.unix_micros(ts) % 1000000
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    seconds = F.floor(F.unix_micros(ts) / 1000000)
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).cast("string")
+    rest = F.pmod(seconds, F.lit(86400))
+    parts = [F.lpad(F.floor(x).cast("string"), 2, "0") for x in (rest / 3600, rest % 3600 / 60, rest % 60)]
+    base = F.concat(day, F.lit("T"), F.concat_ws(":", *parts))
     return F.when(ts.isNotNull(), F.concat(base, F.when(micros != 0, F.concat(
         F.lit("."), F.lpad((F.pmod(F.unix_micros(ts), F.lit(1000000))).cast("string"), 6, "0"))).otherwise(F.lit("")), F.lit("Z")))
 

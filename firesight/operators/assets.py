@@ -84,7 +84,7 @@ def write_assets(assets: DataFrame, path: str) -> DataFrame:
     """
     from ..sources.versions import write_version
     target = write_version(assets.repartition("h3_res7").write.partitionBy("h3_res7"), path)
-    return assets.sparkSession.read.parquet(target)
+    return assets.sparkSession.read.schema(assets.schema).parquet(target)
 
 
 def categorize(assets: DataFrame) -> DataFrame:

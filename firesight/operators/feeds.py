@@ -81,9 +81,9 @@ def acquisition_ts(acq_date: Column, acq_time: Column) -> Column:
     """UTC instant of acquisition: YYYY-MM-DD plus HHMM (HMM accepted)."""
     t = F.regexp_replace(acq_time, r"^\s+|\s+$", "")
     hhmm = F.when(t.rlike(r"^\d{4}$"), t).when(t.rlike(r"^\d{3}$"), F.concat(F.lit("0"), t))
-    text = F.concat(acq_date, F.lit(" "), F.substring(hhmm, 1, 2), F.lit(":"), F.substring(hhmm, 3, 2))
+    text = F.concat(acq_date, F.lit(" "), F.substring(hhmm, 1, 2), F.lit(":"), F.substring(hhmm, 3, 2), F.lit("Z"))
     ok = acq_date.rlike(r"^\d{4}-\d{2}-\d{2}$") & hhmm.isNotNull()
-    return F.when(ok, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm")).cast("timestamp"))
+    return F.when(ok, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mmX")).cast("timestamp"))
 
 
 def hotspot_events(hotspots: DataFrame, now, seen: DataFrame | None = None,

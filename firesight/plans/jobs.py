@@ -17,13 +17,13 @@ from ..operators import pois as P
 from ..operators import risk as R
 from ..sources import footprints as FP
 from ..sources.messages import parse_messages
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from ..operators import alerts as AL
 from ..operators import feeds as FD
 from ..sources.alert_store import AlertStore
 from ..functions import geometry as G
 from ..functions.text import read_iso_utc
-from .workspace import job_path, stream_source_path
+from .workspace import input_state, job_path, stream_source_path
 
 # Publish time used by the jobs' default runs (a fixed UTC instant keeps
 # repeated runs identical); every job also takes ``now`` explicitly.
@@ -68,11 +68,11 @@ def ingest_footprints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_footprints(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
-    """The footprint shape table, written once per input folder (native
-    encoding with the box columns) and read back; later jobs start from the
-    stored table instead of re-parsing GeoJSON."""
+    """The footprint shape table, written once per state of the input files
+    (native encoding with the box columns) and read back; later jobs start from
+    the stored table instead of re-parsing GeoJSON, until a file changes."""
     from ..sources.versions import current_version
-    path = job_path(spark, "footprints", root)
+    path = job_path(spark, "footprints", root, input_state(spark, table_path(root, "footprint_lines")))
     current = current_version(spark, path)
     if not rebuild and current:
         return spark.read.parquet(current)
@@ -113,7 +113,8 @@ def asset_table(spark: SparkSession, root: str, rebuild: bool = False) -> DataFr
     """The stored asset table (all columns, including the WKT and the
     geometry-type flag), built and written when missing or asked to."""
     from ..sources.versions import current_version
-    path = job_path(spark, "assets", root)
+    path = job_path(spark, "assets", root, input_state(
+        spark, table_path(root, "footprint_lines"), table_path(root, "map_elements")))
     current = current_version(spark, path)
     if not rebuild and current:
         return spark.read.parquet(current)

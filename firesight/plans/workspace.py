@@ -60,7 +60,8 @@ def workspace(spark: SparkSession) -> str:
 
 def job_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     """A stable location for one job's output over one input folder."""
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    fs, p = _fs(spark, source)
+    key = hashlib.sha1(str(fs.makeQualified(p)).encode()).hexdigest()[:12]
     return os.path.join(workspace(spark), job, key, *parts)
 
 
@@ -70,6 +71,20 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """A name for what the input files at ``paths`` hold now: it changes when a
+    file is added, removed or written anew."""
+    found = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if fs.exists(p):
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 
 # Columns the feed needs, chosen by header name in each file.
 HOTSPOT_FIELDS = ("latitude", "longitude", "acq_date", "acq_time", "confidence")
-MAX_COLUMNS = 64
-_GENERIC = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
+# One cell after a comma: quoted, with doubled quotes inside, or plain.
+_CELL = r',(?:"(?:[^"]|"")*+"|[^,]*+)'
 
 
 def _cells(line):
-    s = F.from_csv(line, _GENERIC)
-    return F.array(*[s[f"c{i}"] for i in range(MAX_COLUMNS)])
+    """A line's values, however many there are; an empty one is null."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), F.lit(0))
+
+    def plain(cell):
+        value = F.substring(cell, 2, 1 << 30)
+        inner = F.replace(F.substring(value, F.lit(2), F.length(value) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(value.startswith('"'), inner).otherwise(value), F.lit(""))
+
+    return F.transform(found, plain)
 
 
 def read_hotspot_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
@@ -34,6 +41,6 @@ def read_hotspot_files(spark: SparkSession, folder: str, stream: bool = False) -
                            F.explode(F.slice(F.col("lines"), 2, 1 << 30)).alias("line"))
     staged = staged.select("source_file", "header", _cells(F.col("line")).alias("cells"))
     out = [F.when(F.array_position("header", c) > 0,
-                  F.element_at("cells", F.array_position("header", c).cast("int"))).alias(c)
+                  F.try_element_at(F.col("cells"), F.array_position("header", c).cast("int"))).alias(c)
            for c in HOTSPOT_FIELDS]
     return staged.select("source_file", *out)
