@@ -69,6 +69,12 @@ def shape_polygon_edges(shape: Column) -> Column:
     return F.transform(shape, polygon_edges)
 
 
+def first_vertex(poly: Column) -> tuple[Column, Column]:
+    """x and y of a polygon's first vertex; null for an empty polygon."""
+    vertex = F.get(F.get(poly, F.lit(0)), F.lit(0))
+    return vertex["x"], vertex["y"]
+
+
 def _ring_area_terms(ring: Column) -> Column:
     """(2*area, 6*area*cx, 6*area*cy) of a ring, computed relative to its
     first vertex to avoid cancellation on small outlines far from 0."""
@@ -76,8 +82,8 @@ def _ring_area_terms(ring: Column) -> Column:
     zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
 
     def step(acc, e):
-        x0 = ring[0]["x"]
-        y0 = ring[0]["y"]
+        x0 = F.get(ring, F.lit(0))["x"]
+        y0 = F.get(ring, F.lit(0))["y"]
         ax = e["ax"] - x0
         ay = e["ay"] - y0
         bx = e["bx"] - x0
@@ -88,8 +94,9 @@ def _ring_area_terms(ring: Column) -> Column:
                         (acc["cy"] + (ay + by) * cross).alias("cy"))
 
     def finish(s):
-        return F.struct(s["a"].alias("a"), (s["cx"] + 3.0 * ring[0]["x"] * s["a"]).alias("cx"),
-                        (s["cy"] + 3.0 * ring[0]["y"] * s["a"]).alias("cy"))
+        x0, y0 = (F.coalesce(F.get(ring, F.lit(0))[c], F.lit(0.0)) for c in "xy")  # an empty ring has no area
+        return F.struct(s["a"].alias("a"), (s["cx"] + 3.0 * x0 * s["a"]).alias("cx"),
+                        (s["cy"] + 3.0 * y0 * s["a"]).alias("cy"))
 
     return F.aggregate(edges, zero, step, finish)
 
@@ -185,10 +192,10 @@ def triangle_meets_shape(shape: Column, edges: Column, poly_edges: Column,
     triangle wholly inside a hole meets none of these.
     """
     first_inside = F.exists(shape, lambda poly: point_in_triangle(
-        poly[0][0]["x"], poly[0][0]["y"], x1, y1, x2, y2, x3, y3))
+        *first_vertex(poly), x1, y1, x2, y2, x3, y3))
     edge_hit = F.exists(edges, lambda e: segments_meet(e, x1, y1, x2, y2)
                         | segments_meet(e, x2, y2, x3, y3) | segments_meet(e, x3, y3, x1, y1))
-    return first_inside | edge_hit | point_in_filled_shape(poly_edges, x1, y1)
+    return F.coalesce(first_inside, F.lit(False)) | edge_hit | point_in_filled_shape(poly_edges, x1, y1)
 
 
 def ring_meets_shape(ring: Column, ring_edge_list: Column, shape: Column, edges: Column,
@@ -196,11 +203,11 @@ def ring_meets_shape(ring: Column, ring_edge_list: Column, shape: Column, edges:
     """A closed ring (a simple polygon without holes) and a shape share at
     least one point."""
     first_in_ring = F.exists(shape, lambda poly: crossings_odd(
-        ring_edge_list, poly[0][0]["x"], poly[0][0]["y"]))
+        ring_edge_list, *first_vertex(poly)))
     edge_hit = F.exists(edges, lambda e: F.exists(
         ring_edge_list, lambda z: segments_meet(e, z["ax"], z["ay"], z["bx"], z["by"])))
-    ring_in_shape = point_in_filled_shape(poly_edges, ring[0]["x"], ring[0]["y"])
-    return first_in_ring | edge_hit | ring_in_shape
+    ring_in_shape = point_in_filled_shape(poly_edges, *(F.get(ring, F.lit(0))[c] for c in "xy"))
+    return F.coalesce(first_in_ring, F.lit(False)) | edge_hit | ring_in_shape
 
 
 # --------------------------------------------------------------------------

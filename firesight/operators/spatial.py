@@ -39,7 +39,9 @@ DEFAULT_CELL = 0.01
 DEFAULT_MAX_LEVEL = 5
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 DEFAULT_HOT_ROWS = 200_000
-MAX_SALTS = 512
+# Cells end here on either side of 0, so boxes of any width have few; what lies
+# further out is in the last cell.
+FARTHEST = 400.0
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
@@ -60,10 +62,14 @@ def _level_of(xmin: Column, ymin: Column, xmax: Column, ymax: Column, cell: floa
     return F.least(F.greatest(lvl, F.lit(0)), F.lit(max_level)).cast("int")
 
 
+def _cell(x: Column, size: Column) -> Column:
+    return F.floor(F.greatest(F.lit(-FARTHEST), F.least(F.lit(FARTHEST), x)) / size)
+
+
 def _explode_cells(df: DataFrame, p: str, cell: float) -> DataFrame:
     s = _cell_size(F.col(p + "level"), cell)
-    df = df.withColumn(p + "cx", F.explode(F.sequence(F.floor(F.col(p + "xmin") / s), F.floor(F.col(p + "xmax") / s))))
-    return df.withColumn(p + "cy", F.explode(F.sequence(F.floor(F.col(p + "ymin") / s), F.floor(F.col(p + "ymax") / s))))
+    df = df.withColumn(p + "cx", F.explode(F.sequence(_cell(F.col(p + "xmin"), s), _cell(F.col(p + "xmax"), s))))
+    return df.withColumn(p + "cy", F.explode(F.sequence(_cell(F.col(p + "ymin"), s), _cell(F.col(p + "ymax"), s))))
 
 
 def prefix_box(df: DataFrame, p: str) -> DataFrame:
@@ -121,7 +127,7 @@ def grid_pairs(probe: DataFrame, build: DataFrame, *, probe_key: list[str],
     ref_y = F.greatest(F.col("p_ymin"), F.col("b_ymin"))
     keep = ((F.col("p_xmin") <= F.col("b_xmax")) & (F.col("b_xmin") <= F.col("p_xmax"))
             & (F.col("p_ymin") <= F.col("b_ymax")) & (F.col("b_ymin") <= F.col("p_ymax"))
-            & (F.floor(ref_x / s) == F.col("p_cx")) & (F.floor(ref_y / s) == F.col("p_cy")))
+            & (_cell(ref_x, s) == F.col("p_cx")) & (_cell(ref_y, s) == F.col("p_cy")))
     drop = ["p_level", "p_cx", "p_cy", "b_level", "b_cx", "b_cy", "p_salt", "b_salt", "p_salts", "b_salts"]
     return joined.filter(keep).drop(*[c for c in drop if c in joined.columns])
 
@@ -130,7 +136,7 @@ def _salted_join(pr: DataFrame, bd: DataFrame, probe_key: list[str], hot_rows: i
     """Shuffle join on the cell key, splitting cells with many probe rows."""
     cellk = ["p_level", "p_cx", "p_cy"]
     hot = (pr.groupBy(*cellk).count().filter(F.col("count") > hot_rows)
-           .select(*cellk, F.least(F.ceil(F.col("count") / hot_rows), F.lit(MAX_SALTS)).cast("int").alias("p_salts")))
+           .select(*cellk, F.ceil(F.col("count") / hot_rows).cast("int").alias("p_salts")))
     # at most (probe rows / hot_rows) hot cells: a bounded broadcast
     pr = pr.join(F.broadcast(hot), cellk, "left")
     pr = pr.withColumn("p_salt", F.when(F.col("p_salts").isNull(), F.lit(0)).otherwise(

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import alerts as AL
+from ..plans.workspace import path_exists
 
 
 def _writer(base: str):
@@ -43,8 +44,7 @@ def persist_alert_stream(spark: SparkSession, log_source: str, base: str, checkp
 
 def read_live(spark: SparkSession, base: str) -> DataFrame:
     path = os.path.join(base, "upserts")
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], AL.LIVE_SCHEMA)
+    log = spark.read.parquet(path)
     return AL.upsert(log.drop("batch"))

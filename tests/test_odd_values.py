@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from firesight.functions.text import fixed4, iso_utc
+from firesight.operators.assets import with_centroid_cell
 from firesight.operators.feeds import acquisition_ts
+from firesight.operators.spatial import grid_pairs
 from firesight.plans.workspace import input_state, job_path
 from firesight.sources.hotspot_files import read_hotspot_files
 
@@ -45,3 +47,21 @@ def test_input_state_follows_the_files(spark, tmp_path, monkeypatch):
     here = job_path(spark, "job", "file:///data/x")
     monkeypatch.chdir(tmp_path)
     assert job_path(spark, "job", "file:///data/x") == here
+
+
+def test_boxes_of_any_width_find_their_pairs(spark):
+    boxes = "{} long, xmin double, ymin double, xmax double, ymax double"
+    probe = spark.createDataFrame([(1, -1e12, 30.0, 1e12, 90.0), (2, -120.0, 35.0, -119.9, 35.1)], boxes.format("fire"))
+    build = spark.createDataFrame([(7, -120.0, 35.05, -119.99, 35.06), (8, 10.0, 50.0, 10.1, 50.1),
+                                   (9, 5e5, 40.0, 5e5 + 1, 41.0)], boxes.format("asset"))
+    for strategy in ("broadcast", "shuffle"):
+        pairs = grid_pairs(probe, build, probe_key=["fire"], strategy=strategy)
+        assert sorted((r.fire, r.asset) for r in pairs.collect()) == [(1, 7), (1, 8), (1, 9), (2, 7)]
+
+
+def test_empty_rings_have_no_centroid_and_stop_nothing(spark):
+    kind = "line_id long, shape array<array<array<struct<x:double,y:double>>>>"
+    square = [[(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (0.0, 2.0), (0.0, 0.0)]]
+    rows = spark.createDataFrame([(1, [[[]]]), (2, [square]), (3, [square, [[]]])], kind)
+    got = {r.line_id: (r.centroid_x, r.centroid_y) for r in with_centroid_cell(rows).collect()}
+    assert got == {1: (None, None), 2: (1.0, 1.0), 3: (1.0, 1.0)}
