@@ -167,10 +167,3 @@ def alert_geometry(live: DataFrame) -> DataFrame:
     return a.select("event_id", "building_name", F.col("fire_lon").alias("origin_x"),
                     F.col("fire_lat").alias("origin_y"), cone["x2"].alias("x2"), cone["y2"].alias("y2"),
                     cone["x3"].alias("x3"), cone["y3"].alias("y3"))
-
-
-def split_for_archive(live: DataFrame, cutoff: Column) -> tuple[DataFrame, DataFrame]:
-    """(rows due for the archive, rows kept): strictly older than the cutoff
-    moves, a row exactly at it stays."""
-    due = F.coalesce(F.col("ingestion_ts") < cutoff, F.lit(False))
-    return live.filter(due), live.filter(~due)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from .spatial import grid_pairs
+from .spatial import estimated_bytes, grid_pairs, level_for
 
 
 def _box_ring(x0: float, y0: float, x1: float, y1: float):
@@ -28,22 +28,27 @@ def clip_to_box(shapes: DataFrame, lat: float, lon: float, margin: float = 0.04)
     return near.filter(hit)
 
 
-def zone_pairs(zones: DataFrame, shapes: DataFrame, strategy: str = "auto", **join_opts) -> DataFrame:
+def zone_pairs(zones: DataFrame, shapes: DataFrame, width: float, strategy: str = "auto", **join_opts) -> DataFrame:
     """(zone, shape) pairs whose polygons share a point, with the total pair
-    count on every row.  ``zones``: ignition_id and a closed ``ring``.
+    count on every row.  ``zones``: ignition_id and a closed ``ring`` about
+    ``width`` degrees wide; the join uses the one grid level that suits it.
+    The smaller side is broadcast if it is small enough.
 
     The pairs are checkpointed to the shared checkpoint folder so the count
     and the returned rows come from one computation.
     """
     xs = F.transform(F.col("ring"), lambda p: p["x"])
     ys = F.transform(F.col("ring"), lambda p: p["y"])
-    probe = zones.select("ignition_id", "ring", G.ring_edges(F.col("ring")).alias("ring_edges"),
+    areas = zones.select("ignition_id", "ring", G.ring_edges(F.col("ring")).alias("ring_edges"),
                          F.array_min(xs).alias("xmin"), F.array_min(ys).alias("ymin"),
                          F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"))
-    build = shapes.select("line_id", "shape", "xmin", "ymin", "xmax", "ymax",
+    buildings = shapes.select("line_id", "shape", "xmin", "ymin", "xmax", "ymax",
                           G.shape_edges(F.col("shape")).alias("edges"),
                           G.shape_polygon_edges(F.col("shape")).alias("poly_edges"))
-    pairs = grid_pairs(probe, build, probe_key=["ignition_id"], strategy=strategy, **join_opts)
+    probe, build, key = buildings, areas, "line_id"
+    if (estimated_bytes(shapes) or 0) < (estimated_bytes(zones) or 0):
+        probe, build, key = areas, buildings, "ignition_id"
+    pairs = grid_pairs(probe, build, probe_key=[key], levels=[level_for(width)], strategy=strategy, **join_opts)
     hit = G.ring_meets_shape(F.col("ring"), F.col("ring_edges"), F.col("shape"), F.col("edges"),
                              F.col("poly_edges"))
     found = pairs.filter(hit).select("ignition_id", "line_id").checkpoint()

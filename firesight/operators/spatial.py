@@ -31,6 +31,8 @@ the coarsest level with more cells each, so results never depend on it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +74,11 @@ def _explode_cells(df: DataFrame, p: str, cell: float) -> DataFrame:
     return df.withColumn(p + "cy", F.explode(F.sequence(_cell(F.col(p + "ymin"), s), _cell(F.col(p + "ymax"), s))))
 
 
+def level_for(width: float, cell: float = DEFAULT_CELL, max_level: int = DEFAULT_MAX_LEVEL) -> int:
+    """The finest grid level whose cells are at least ``width`` wide."""
+    return min(max(math.ceil(math.log(width / cell, 4)), 0), max_level) if width > 0 else 0
+
+
 def prefix_box(df: DataFrame, p: str) -> DataFrame:
     return df.withColumnsRenamed({b: p + b for b in BOX})
 

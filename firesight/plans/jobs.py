@@ -8,6 +8,8 @@ DataFrame.  Jobs that store tables write them under the session workspace
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -250,65 +252,75 @@ def alert_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "alert_log")
 
 
-def live_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """The live table resolved from the sink's whole log."""
-    return AL.upsert(alert_log(spark, root))
+# The jobs on live alerts take the ``store`` they work on.  Without one, reports
+# resolve the sink's whole log, and jobs that change the table do so in a new
+# store of their own, filled from the log, so that no run disturbs another.
+
+def live_alerts(spark: SparkSession, root: str, store: AlertStore | None = None) -> DataFrame:
+    """The store's live table, or else the one resolved from the sink's log."""
+    return store.read() if store else AL.upsert(alert_log(spark, root))
+
 
+def new_store(spark: SparkSession, root: str) -> AlertStore:
+    """An empty alert store in a folder of its own."""
+    return AlertStore(spark, job_path(spark, "alert_store", root, uuid.uuid4().hex))
 
-def alert_store(spark: SparkSession, root: str) -> AlertStore:
-    return AlertStore(spark, job_path(spark, "alert_store", root))
 
+def filled_store(spark: SparkSession, root: str) -> AlertStore:
+    """A new alert store with the sink's whole log applied."""
+    store = new_store(spark, root)
+    store.upsert(alert_log(spark, root))
+    return store
 
-def upsert_alerts(spark: SparkSession, root: str) -> DataFrame:
+
+def upsert_alerts(spark: SparkSession, root: str, store: AlertStore | None = None) -> DataFrame:
     """Apply the sink's log to the live table; null-key rows go to rejects."""
-    store = alert_store(spark, root)
-    log = alert_log(spark, root)
-    store.add_rejects(log.filter(~AL.key_present()))
-    return store.replace(AL.upsert(log))
+    return (store or new_store(spark, root)).upsert(alert_log(spark, root))
 
 
 def alert_rejects(spark: SparkSession, root: str) -> DataFrame:
     return AL.rejects(alert_log(spark, root))
 
 
-def filter_alert_source(spark: SparkSession, root: str, source: str = "all") -> DataFrame:
-    live = AL.filter_source(live_alerts(spark, root), source)
+def filter_alert_source(spark: SparkSession, root: str, source: str = "all",
+                        store: AlertStore | None = None) -> DataFrame:
+    live = AL.filter_source(live_alerts(spark, root, store), source)
     return live.select("event_id", "building_name", AL.source_class(F.col("event_id")).alias("source_class"))
 
 
-def count_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return AL.count_alerts(live_alerts(spark, root))
+def count_alerts(spark: SparkSession, root: str, store: AlertStore | None = None) -> DataFrame:
+    return AL.count_alerts(live_alerts(spark, root, store))
 
 
-def purge_simulated(spark: SparkSession, root: str) -> DataFrame:
+def purge_simulated(spark: SparkSession, root: str, store: AlertStore | None = None) -> DataFrame:
     """Replace the live table with its live-source rows only."""
-    store = alert_store(spark, root)
-    current = store.replace(live_alerts(spark, root))
-    return store.replace(AL.filter_source(current, "live"))
+    return (store or filled_store(spark, root)).keep(AL.source_class(F.col("event_id")) == "live")
 
 
-def reset_alert_store(spark: SparkSession, root: str) -> DataFrame:
-    return alert_store(spark, root).reset()
+def reset_alert_store(spark: SparkSession, root: str, store: AlertStore | None = None) -> DataFrame:
+    """Clear the live table, or create it if it is missing."""
+    return (store or filled_store(spark, root)).reset()
 
 
-def archive_alerts(spark: SparkSession, root: str, now: str = DEFAULT_NOW, days: int = 7) -> DataFrame:
+def archive_alerts(spark: SparkSession, root: str, now: str = DEFAULT_NOW, days: int = 7,
+                   store: AlertStore | None = None) -> DataFrame:
     """Move rows older than the retention period to the dated archive."""
     from .retention import archive
-    store = alert_store(spark, root)
-    store.replace(live_alerts(spark, root))
-    return archive(store, now, days)
+    return archive(store or filled_store(spark, root), now, days)
 
 
-def latest_alerts(spark: SparkSession, root: str, limit: int = 500, source: str = "all") -> DataFrame:
-    return AL.latest_alerts(live_alerts(spark, root), limit, source)
+def latest_alerts(spark: SparkSession, root: str, limit: int = 500, source: str = "all",
+                  store: AlertStore | None = None) -> DataFrame:
+    return AL.latest_alerts(live_alerts(spark, root, store), limit, source)
 
 
-def alert_digest(spark: SparkSession, root: str, source: str = "all") -> DataFrame:
-    return AL.alert_digest(live_alerts(spark, root), source)
+def alert_digest(spark: SparkSession, root: str, source: str = "all",
+                 store: AlertStore | None = None) -> DataFrame:
+    return AL.alert_digest(live_alerts(spark, root, store), source)
 
 
-def alert_latency(spark: SparkSession, root: str, limit: int = 500) -> DataFrame:
-    return AL.alert_latency(live_alerts(spark, root), limit)
+def alert_latency(spark: SparkSession, root: str, limit: int = 500, store: AlertStore | None = None) -> DataFrame:
+    return AL.alert_latency(live_alerts(spark, root, store), limit)
 
 
 def latency_summary(spark: SparkSession, root: str, target_s: float = 30.0) -> DataFrame:
@@ -323,24 +335,22 @@ def alert_geometry(spark: SparkSession, root: str) -> DataFrame:
     return AL.alert_geometry(live_alerts(spark, root))
 
 
-def rebuild_alerts(alerts: DataFrame, now) -> DataFrame:
-    """Alert rows (with msg_id and asset keys) to live rows, last per key in
-    (msg_id, line_id, element_type, element_id) order."""
+def store_alerts(store: AlertStore, alerts: DataFrame, now) -> DataFrame:
+    """Replace the store's live table with the last alert per key, in (msg_id,
+    line_id, element_type, element_id) order; null-key alerts become its rejects."""
     rows = alerts.select(
         *ALERT_KEY, "event_id", read_iso_utc(F.col("event_time")).alias("event_time"), "fire_lat", "fire_lon",
         "temperature", "wind_speed_mph", "wind_direction_deg", "humidity_percent", "building_name",
         "building_type", F.col("wkt").alias("building_geom"),
-        F.lit(now).cast("timestamp").alias("ingestion_ts"))
-    return AL.latest_per_key(rows, ALERT_KEY)
+        F.lit(now).cast("timestamp").alias("ingestion_ts")).checkpoint()
+    return store.replace(AL.latest_per_key(rows, ALERT_KEY), rejected=rows.filter(~AL.key_present()))
 
 
-def rebuild_alert_store(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+def rebuild_alert_store(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
+                        store: AlertStore | None = None) -> DataFrame:
     """Backfill the live table from the whole fire event history."""
-    store = alert_store(spark, root)
     alerts = R.assets_at_risk(parse_fire_messages(spark, root), asset_table(spark, root), asset_extra=("wkt",))
-    alerts = alerts.checkpoint()
-    store.add_rejects(alerts.filter(~AL.key_present()).drop("wkt"))
-    return store.replace(rebuild_alerts(alerts, now))
+    return store_alerts(store or new_store(spark, root), alerts, now)
 
 
 # ---------------------------------------------------------------- satellite feed
@@ -401,10 +411,33 @@ def merge_feeds(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataF
                           FD.scenario_events(read_table(spark, root, "ignitions")))
 
 
-def what_if_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """What-if ignitions through weather, cones and the asset join."""
+def fire_feed(spark: SparkSession, root: str) -> str:
+    """A new folder for producers to append fire events to.  Jobs that publish
+    use one of their own unless they are given a ``feed``; the risk stream
+    reads the feed it is given beside the sensors' messages."""
+    return job_path(spark, "fire_feed", root, uuid.uuid4().hex)
+
+
+def what_if_events(spark: SparkSession, root: str) -> DataFrame:
+    """What-if ignitions as fire events with the weather at their place and time."""
     ev = FD.scenario_events(read_table(spark, root, "ignitions"))
-    ev = FD.enrich(ev, normalize_weather(spark, root), time_col="submitted_at", keep_event_values=True)
+    return FD.enrich(ev, normalize_weather(spark, root), time_col="submitted_at", keep_event_values=True)
+
+
+def publish_fire_feed(spark: SparkSession, root: str, now: str = DEFAULT_NOW, feed: str | None = None) -> DataFrame:
+    """Publish satellite and what-if events, each once, to the fire event feed."""
+    from ..sources.feed import append_events
+    events = satellite_events(spark, root, now).select(F.lit("satellite").alias("feed"), *FD.EVENT_FIELDS).unionByName(
+        what_if_events(spark, root).select(F.lit("what_if").alias("feed"), *FD.EVENT_FIELDS))
+    return append_events(events, read_table(spark, root, "fire_messages"), feed or fire_feed(spark, root), ("feed",))
+
+
+def what_if_alerts(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
+    """What-if ignitions through weather, cones and the asset join; their
+    events are published to the fire event feed."""
+    from ..sources.feed import append_events
+    ev = what_if_events(spark, root)
+    append_events(ev, read_table(spark, root, "fire_messages"), feed or fire_feed(spark, root))
     hits = R.assets_at_risk(ev, asset_table(spark, root), key="ignition_id")
     return hits.select("ignition_id", "line_id", "element_type", "element_id", "event_id", "temperature",
                        "wind_speed_mph", "wind_direction_deg", "humidity_percent", "building_type",
@@ -419,25 +452,31 @@ def buffer_zones(spark: SparkSession, root: str, r: float = 0.05) -> DataFrame:
 def zone_overlaps(spark: SparkSession, root: str, r: float = 0.05, strategy: str = "auto") -> DataFrame:
     from ..operators.shapes import zone_pairs
     zones = buffer_zones(spark, root, r)
-    pairs = zone_pairs(zones, stored_footprints(spark, root), strategy=strategy)
+    pairs = zone_pairs(zones, stored_footprints(spark, root), width=2 * r, strategy=strategy)
     return pairs.select("ignition_id", "line_id", "pair_count")
 
 
 # ---------------------------------------------------------------- streams
 
-def detect_risk_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the risk stream over the landed fire messages (resuming from its
-    checkpoint); returns the alert messages in the sink."""
-    from ..sources.tables import table_path
+def detect_risk_stream(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
+    """Run the risk stream over the landed fire messages, and over what was
+    published to ``feed`` if given (resuming from its checkpoint); returns the
+    alert messages in the sink."""
+    from ..sources.feed import published_messages
     from ..streaming.risk import run_alert_stream, sink_paths
-    sink, ck = sink_paths(job_path(spark, "risk_stream", root))
-    out = run_alert_stream(spark, stream_source_path(spark, table_path(root, "fire_messages")), asset_table(spark, root), sink, ck)
+    sources = [stream_source_path(spark, table_path(root, "fire_messages"))]
+    base = job_path(spark, "risk_stream", root)
+    if feed:
+        published_messages(spark, feed)
+        sources.append(feed)
+        base = job_path(spark, "risk_stream_feed", feed)
+    sink, ck = sink_paths(base)
+    out = run_alert_stream(spark, sources, asset_table(spark, root), sink, ck)
     return out.select("value")
 
 
 def persist_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     """Consume the sink's log as a stream into the live table."""
-    from ..sources.tables import table_path
     from ..streaming.alert_sink import persist_alert_stream as run
     base = job_path(spark, "alert_stream", root)
     live = run(spark, stream_source_path(spark, table_path(root, "alert_log")), base, base + "/_checkpoint")
@@ -445,14 +484,12 @@ def persist_alert_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_hotspot_stream(spark: SparkSession, root: str, horizon: str = "2 days") -> DataFrame:
-    from ..sources.tables import table_path
     from ..streaming.hotspots import run_dedup_stream, stream_paths
     sink, ck = stream_paths(job_path(spark, "hotspot_dedup_stream", root))
     return run_dedup_stream(spark, stream_source_path(spark, table_path(root, "hotspot_rows")), sink, ck, horizon)
 
 
 def hotspot_feed_stream(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
-    from ..sources.tables import table_path
     from ..streaming.hotspots import run_feed_stream, stream_paths
     sink, ck = stream_paths(job_path(spark, "hotspot_feed_stream", root))
     return run_feed_stream(spark, stream_source_path(spark, table_path(root, "hotspot_rows")), normalize_weather(spark, root),
@@ -463,7 +500,6 @@ def end_to_end_alerts(spark: SparkSession, root: str, now: str = DEFAULT_NOW) ->
     """Satellite, sensor and what-if feeds through risk detection into the
     live alert store as one stream (resuming from its checkpoint); returns
     the live table."""
-    from ..sources.tables import table_path
     from ..streaming.end_to_end import run_end_to_end
 
     def src(name):
@@ -479,10 +515,7 @@ def end_to_end_alerts_batch(spark: SparkSession, root: str, now: str = DEFAULT_N
     feeds = merge_feeds(spark, root, now).withColumn("msg_id", F.xxhash64("feed", "event_id", "event_time", "sensor_id",
                                                                             "latitude", "longitude"))
     alerts = R.assets_at_risk(feeds, asset_table(spark, root), asset_extra=("wkt",))
-    store = alert_store(spark, root)
-    alerts = alerts.checkpoint()
-    store.add_rejects(alerts.filter(~AL.key_present()).drop("wkt"))
-    return store.replace(rebuild_alerts(alerts, now))
+    return store_alerts(new_store(spark, root), alerts, now)
 
 
 # ---------------------------------------------------------------- exposure reports

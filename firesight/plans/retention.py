@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.alerts import split_for_archive
 from ..sources.alert_store import AlertStore
 
 REPORT_SCHEMA = T.StructType([
@@ -33,11 +32,10 @@ def archive(store: AlertStore, now, days: int = 7) -> DataFrame:
     now_utc = _as_utc(now)
     cutoff = F.lit(now_utc.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")
     live = store.read()
-    due, kept = split_for_archive(live, cutoff)
-    counts = live.agg(F.count(F.lit(1)).alias("n"),
-                      F.count_if(F.coalesce(F.col("ingestion_ts") < cutoff, F.lit(False))).alias("due")).first()
+    due = F.coalesce(F.col("ingestion_ts") < cutoff, F.lit(False))
+    counts = live.agg(F.count(F.lit(1)).alias("n"), F.count_if(due).alias("due")).first()
     before, moved = int(counts["n"]), int(counts["due"])
     if moved:
-        store.archive(due, now_utc.date().isoformat())
-        store.replace(kept)
+        store.archive(live.filter(due), now_utc.date().isoformat())
+        store.keep(~due)
     return spark.createDataFrame([(before, moved, before - moved, now_utc.date())], REPORT_SCHEMA)

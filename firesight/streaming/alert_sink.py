@@ -13,9 +13,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import alerts as AL
 from ..plans.workspace import path_exists
+from .start import start
 
 
 def _writer(base: str):
@@ -25,20 +27,20 @@ def _writer(base: str):
     return write
 
 
-def persist_alert_stream(spark: SparkSession, log_source: str, base: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
-    """Run the sink over every landed log file not yet consumed; returns the
-    live table as readers see it."""
-    reader = spark.readStream
-    if schema is None:
-        schema = spark.read.parquet(log_source).schema
-    reader = reader.schema(schema)
+def start_alert_sink(spark: SparkSession, log_source: str, base: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None, schema=None,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Store every landed log file not yet consumed."""
+    reader = spark.readStream.schema(schema or spark.read.parquet(log_source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(log_source)
-    q = (stream.writeStream.foreachBatch(_writer(base)).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    return start(reader.parquet(log_source).writeStream.foreachBatch(_writer(base)), checkpoint, trigger)
+
+
+def persist_alert_stream(spark: SparkSession, log_source: str, base: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
+    """The live table, as readers see it, once every landed log file is stored."""
+    start_alert_sink(spark, log_source, base, checkpoint, max_files_per_trigger, schema).awaitTermination()
     return read_live(spark, base)
 
 

@@ -86,6 +86,38 @@ def test_upsert_batchwise_equals_whole_and_is_idempotent(spark, sf001):
     assert again.count() == whole.count()
 
 
+def test_store_takes_batches_in_any_order_and_keeps_each_reject_once(spark, sf0001, tmp_path):
+    log = J.alert_log(spark, sf0001)
+    store = AlertStore(spark, str(tmp_path / "store"))
+    cut = log.agg(F.expr("percentile_approx(batch_id, 0.5)")).first()[0]
+    early, late = log.filter(F.col("batch_id") <= cut), log.filter(F.col("batch_id") > cut)
+    for batch in (early, late, early):
+        store.upsert(batch)
+    assert _rows(store.read().collect()) == _rows(AL.upsert(log).collect())
+    rejects = [(r.batch_id, r.record_id) for r in store.read_rejects().collect()]
+    assert sorted(rejects) == sorted((r.batch_id, r.record_id) for r in AL.rejects(log).collect())
+
+
+def test_reports_follow_the_store_they_are_given(spark, sf0001, tmp_path):
+    store = AlertStore(spark, str(tmp_path / "store"))
+    full = J.upsert_alerts(spark, sf0001, store=store).count()
+    counts = lambda: {r.source: r.alert_count for r in J.count_alerts(spark, sf0001, store=store).collect()}
+    assert counts()["all"] == full > 0
+    assert J.purge_simulated(spark, sf0001, store=store).count() == counts()["live"]
+    assert counts()["sim"] == 0
+    now = "2100-01-01 00:00:00"
+    moved = J.archive_alerts(spark, sf0001, now, store=store).first()
+    again = J.archive_alerts(spark, sf0001, now, store=store).first()
+    assert (moved.rows_after, again.rows_before, again.rows_archived) == (0, 0, 0)
+    assert store.read_archive().count() == moved.rows_archived
+    J.reset_alert_store(spark, sf0001, store=store)
+    assert set(counts().values()) == {0}
+    assert J.latest_alerts(spark, sf0001, store=store).count() == 0
+    assert J.upsert_alerts(spark, sf0001, store=store).count() == full
+    # the log's own reports are not touched by any of this
+    assert {r.source: r.alert_count for r in J.count_alerts(spark, sf0001).collect()}["all"] == full
+
+
 def test_source_classes_follow_like_semantics(spark):
     ids = ["simple", "sim", "sim_1", "simX", "stress_test_9", "stressXtestY", "Sim_1", "live-1"]
     df = spark.createDataFrame([(i,) for i in ids], "event_id string")

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -6,10 +7,11 @@ from firesight.operators import alerts as AL
 from firesight.operators import feeds as FD
 from firesight.operators import risk as R
 from firesight.plans import jobs as J
-from firesight.sources.messages import parse_messages
+from firesight.sources.feed import append_events, read_feed
+from firesight.sources.messages import EVENT_SCHEMA, parse_messages
 from firesight.sources.tables import read_table
 from firesight.streaming.alert_sink import persist_alert_stream
-from firesight.streaming.hotspots import run_dedup_stream
+from firesight.streaming.hotspots import run_dedup_stream, start_feed_stream
 from firesight.streaming.risk import run_alert_stream
 
 
@@ -88,3 +90,57 @@ def test_end_to_end_stream_equals_batch_and_resumes(spark, sf0001):
     assert sorted(map(key, stream.collect())) == sorted(map(key, batch.collect()))
     again = J.end_to_end_alerts(spark, sf0001)
     assert again.count() == stream.count()
+
+
+POLL = ("line_id long, source_file string, polled_at timestamp, latitude string, longitude string, "
+        "acq_date string, acq_time string, confidence string")
+
+
+def test_feed_stream_publishes_polls_that_land_while_it_runs(spark, tmp_path):
+    # made-up polls: the second repeats the first one's hotspot and adds another
+    src, sink = str(tmp_path / "polls"), str(tmp_path / "feed")
+    poll = lambda *rows: spark.createDataFrame(rows, POLL).coalesce(1).write.mode("append").parquet(src)
+    first = (1, "a.csv", dt.datetime(2026, 3, 1, 12), "34.1", "-118.2", "2026-03-01", "1130", "nominal")
+    poll(first)
+    weather = spark.createDataFrame([], "request_id string, latitude double, longitude double, fetched_at timestamp, "
+                                        "temperature_f double, humidity_percent double, wind_speed_mph double, "
+                                        "wind_direction_deg double")
+    query = start_feed_stream(spark, src, weather, sink, str(tmp_path / "ck"), "2026-03-02 00:00:00",
+                              trigger={"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        poll((2, "b.csv", dt.datetime(2026, 3, 1, 13), *first[3:]),
+             (3, "b.csv", dt.datetime(2026, 3, 1, 13), "34.5", "-118.5", "2026-03-01", "1230", "high"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = read_feed(spark, sink).select("latitude", "longitude", "sensor_id", "temperature").collect()
+    assert sorted(map(tuple, got)) == [(34.1, -118.2, "nasa_viirs_nominal", 85.0), (34.5, -118.5, "nasa_viirs_high", 85.0)]
+
+
+def test_published_events_raise_alerts_once(spark, sf0001, tmp_path):
+    feed = str(tmp_path / "feed")
+    J.what_if_alerts(spark, sf0001, feed=feed)
+    published = J.publish_fire_feed(spark, sf0001, feed=feed)
+    assert {r.feed for r in published.select("feed").distinct().collect()} == {"satellite"}
+    assert J.publish_fire_feed(spark, sf0001, now="2027-01-01 00:00:00", feed=feed).count() == 0
+    # a made-up what-if fire in the middle of a building that holds a service
+    spot = J.stored_footprints(spark, sf0001).join(J.asset_table(spark, sf0001).select("line_id"), "line_id").selectExpr(
+        "(xmin + xmax) / 2 AS x", "(ymin + ymax) / 2 AS y").first()
+    fire = spark.createDataFrame([("2026-03-01T12:00:00Z", "sim_made_up", "test", spot.y, spot.x, 90.0, True, 10.0,
+                                   270.0, 20.0)], EVENT_SCHEMA)
+    messages = read_table(spark, sf0001, "fire_messages")
+    assert [append_events(fire, messages, feed).count() for _ in range(2)] == [1, 0]
+    expected = R.assets_at_risk(fire.withColumn("msg_id", F.lit(1)), J.asset_table(spark, sf0001)).count()
+    alerts = J.detect_risk_stream(spark, sf0001, feed=feed).select(F.get_json_object("value", "$.event_id").alias("id"))
+    assert alerts.filter(F.col("id") == "sim_made_up").count() == expected > 0
+
+
+def test_published_messages_read_back_whole(spark, tmp_path):
+    # made-up events: a repeated one, one already on the feed and one without an id
+    row = lambda i, lat=34.123456789: ("2026-03-01T12:00:00Z", i, "s", lat, -118.1, 85.0, True, 0.1 + 0.2, 1e-7, 30.0)
+    events = spark.createDataFrame([row("a"), row("a"), row("b"), row("known"), row(None)], EVENT_SCHEMA)
+    messages = spark.createDataFrame([('{"event_id": "known"}',), ("broken",)], "value string")
+    out = append_events(events, messages, str(tmp_path / "feed"))
+    assert sorted(map(tuple, parse_messages(out, keep=()).collect())) == [row("a"), row("b")]
