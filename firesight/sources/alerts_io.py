@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import materialize
+from ..functions.json_text import field_text, is_object, variant_fields
 from ..functions.text import iso_utc, read_iso_utc
 
 ALERT_MESSAGE_SCHEMA = T.StructType([
@@ -23,7 +25,7 @@ ALERT_MESSAGE_SCHEMA = T.StructType([
     T.StructField("building_geom", T.StringType()),
 ])
 TEXT = ("event_id", "event_time", "building_type", "building_name", "building_geom")
-_KINDS = ("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_PARSED_SCHEMA = variant_fields(ALERT_MESSAGE_SCHEMA, TEXT)
 
 
 def encode_alert_rows(rows: DataFrame) -> DataFrame:
@@ -38,18 +40,15 @@ def read_alert_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     """Messages to typed alert rows: missing or mistyped fields are null, a
     message that is not one JSON object is all null, and event_time is read
     as a UTC time (null when it is not one)."""
-    staged = messages.select(F.col(value).alias("__value"), F.try_parse_json(F.col(value)).alias("__v"))
-    parsed = F.from_json(F.col("__value"), ALERT_MESSAGE_SCHEMA)
-    is_object = F.coalesce(F.schema_of_variant(F.col("__v")).startswith("OBJECT"), F.lit(False))
+    raw = F.col(value)
+    staged = materialize(messages, {
+        "__source": raw, "__parsed": F.when(is_object(raw), F.from_json(raw, _PARSED_SCHEMA))}, keep=[])
     cols = []
     for f in ALERT_MESSAGE_SCHEMA.fields:
-        c = parsed[f.name]
+        c = F.col("__parsed")[f.name]
         if f.name in TEXT:
-            typ = F.schema_of_variant(F.try_variant_get(F.col("__v"), f"$.{f.name}", "variant"))
-            c = F.when(typ.isin(*_KINDS) | typ.startswith("DECIMAL"), c)
-        if f.name == "event_time":
-            c = read_iso_utc(c)
-        cols.append(F.when(is_object, c).alias(f.name))
+            c = field_text(c, F.col("__source"), f.name)
+        cols.append((read_iso_utc(c) if f.name == "event_time" else c).alias(f.name))
     return staged.select(*cols)
 
 

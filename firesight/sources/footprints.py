@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions import geometry as G
 from ..functions.columns import materialize
+from ..functions.json_text import is_object
 
 _FEATURE = T.StructType([
     T.StructField("type", T.StringType()),
@@ -41,16 +42,15 @@ def feature_text(value: Column) -> Column:
     # A valid object ending in "]}" never stays valid without those two
     # characters, and a valid object followed by "]}" always does, so the
     # closer goes exactly when the shortened text parses.
-    return F.when(t.endswith("]}") & F.try_parse_json(closed).isNotNull(), closed).otherwise(t)
+    return F.when(t.endswith("]}") & is_object(closed), closed).otherwise(t)
 
 
 def extract_features(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_name")) -> DataFrame:
     """One row per line holding a complete GeoJSON Feature (any geometry)."""
     staged = materialize(lines, {"feature": feature_text(F.col("value"))}, keep=list(keep))
-    staged = materialize(staged, {"__kind": F.schema_of_variant(F.try_parse_json(F.col("feature"))),
-                                  "__type": F.from_json(F.col("feature"), _FEATURE)["type"]})
-    is_feature = F.col("__kind").startswith("OBJECT") & (F.col("__type") == "Feature")
-    return staged.filter(F.coalesce(is_feature, F.lit(False))).drop("__kind", "__type")
+    staged = materialize(staged, {"__type": F.when(
+        is_object(F.col("feature")), F.from_json(F.col("feature"), _FEATURE)["type"])})
+    return staged.filter(F.col("__type") == "Feature").drop("__type")
 
 
 def _positions_ok(rings_of_positions: Column) -> Column:

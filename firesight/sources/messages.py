@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import materialize
+from ..functions.json_text import field_text, is_object, variant_fields
+
 # The ten fields of a fire event, in message order.
 EVENT_SCHEMA = T.StructType([
     T.StructField("event_time", T.StringType()),
@@ -32,14 +35,7 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 _OPTS = {"mode": "PERMISSIVE", "allowNumericLeadingZeros": "false", "allowNonNumericNumbers": "false"}
-
-
-_TEXT_TYPES = ("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
-
-def _is_text_or_number(v: Column, name: str) -> Column:
-    typ = F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
-    return typ.isin(*_TEXT_TYPES) | typ.startswith("DECIMAL")
+_PARSED_SCHEMA = variant_fields(EVENT_SCHEMA, TEXT_FIELDS)
 
 
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",), value: str = "value") -> DataFrame:
@@ -47,24 +43,16 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",), val
 
     Numbers must be JSON numbers and flags JSON booleans (a number sent as a
     string is null); text fields accept JSON strings and numbers, the latter
-    as their own digits.  A message that is not one JSON object gives ten
-    nulls.  Each message is parsed twice at most: once typed, once as a
-    variant to learn the JSON kinds.
+    as their digits were written.  Of a repeated key, the last value counts.  A
+    message that is not one JSON object gives ten nulls.
     """
-    from ..functions.columns import materialize
-    staged = materialize(messages, {"__parsed": F.from_json(F.col(value), EVENT_SCHEMA, _OPTS),
-                                    "__v": F.try_parse_json(F.col(value))}, keep=list(keep))
-    v = F.col("__v")
-    staged = materialize(staged, {"__is_object": F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)),
-                                  **{f"__ok_{n}": _is_text_or_number(v, n) for n in TEXT_FIELDS}},
-                         keep=[*keep, "__parsed"])
-    out = []
-    for f in EVENT_SCHEMA.fields:
-        col = F.col("__parsed")[f.name]
-        if f.name in TEXT_FIELDS:
-            col = F.when(F.col(f"__ok_{f.name}"), col)
-        out.append(F.when(F.col("__is_object"), col).alias(f.name))
-    return materialize(staged, {f.name: c for f, c in zip(EVENT_SCHEMA.fields, out)}, keep=list(keep))
+    raw = F.col(value)
+    staged = materialize(messages, {
+        "__source": raw, "__parsed": F.when(is_object(raw), F.from_json(raw, _PARSED_SCHEMA, _OPTS))}, keep=list(keep))
+    parsed = F.col("__parsed")
+    return materialize(staged, {
+        n: field_text(parsed[n], F.col("__source"), n) if n in TEXT_FIELDS else parsed[n] for n in EVENT_FIELDS},
+        keep=list(keep))
 
 
 def read_messages(spark: SparkSession, path: str | None = None, stream: bool = False,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from firesight.operators import feeds as FD
 from firesight.operators import pois as P
 from firesight.sources import footprints as FP
+from firesight.sources.alerts_io import read_alert_messages
 from firesight.sources.messages import parse_messages
 
 
@@ -26,6 +27,23 @@ def test_parse_messages_edge_cases(spark):
     assert rows[6].wind_direction_deg == -45.0 and rows[6].latitude is None
 
 
+def test_repeated_keys_and_digits_as_written(spark):
+    # made-up messages
+    values = ['{"event_id": 1.50, "sensor_id": "a", "sensor_id": "b", "is_fire": true}',
+              '{"event_id": 1, "event_id": 2.10, "extra": {"x": 1, "x": 2}, "event_time": 1E2}',
+              '{"event_id": "a"} x', '{"event_id": "a"}]', '{"event_id": "a"}]}', '{"event_id": "a"}, {"event_id": "b"}',
+              '{"event_id": "a"}, "b": {}', ""]
+    df = spark.createDataFrame(list(enumerate(values)), "msg_id long, value string")
+    rows = {r.msg_id: r for r in parse_messages(df).collect()}
+    assert (rows[0].event_id, rows[0].sensor_id, rows[0].is_fire) == ("1.50", "b", True)
+    assert (rows[1].event_id, rows[1].event_time) == ("2.10", "1E2")
+    assert [rows[i].event_id for i in range(2, 8)] == [None] * 6
+    alert = spark.createDataFrame([('{"event_id": 7.0, "building_name": "x", "building_name": "y"}',)], "value string")
+    assert read_alert_messages(alert).select("event_id", "building_name").first() == ("7.0", "y")
+    line = '{"type": "Feature", "properties": {"h": 1, "h": 2}, "geometry": null}'
+    assert [r.feature for r in FP.extract_features(_lines(spark, [line + ",", line + "]}"])).collect()] == [line] * 2
+
+
 def _lines(spark, values):
     return spark.createDataFrame([(i, "f", i + 1, v) for i, v in enumerate(values)],
                                  "line_id long, file_name string, line_no int, value string")
