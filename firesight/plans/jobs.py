@@ -8,9 +8,10 @@ DataFrame.  Jobs that store tables write them under the session workspace
 
 from __future__ import annotations
 
+import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import cells as C
@@ -31,6 +32,8 @@ from .workspace import input_state, job_path, stream_source_path
 # repeated runs identical); every job also takes ``now`` explicitly.
 DEFAULT_NOW = "2026-10-01 00:00:00"
 
+logger = logging.getLogger(__name__)
+
 ALERT_KEY = ["msg_id", "line_id", "element_type", "element_id"]
 
 
@@ -166,7 +169,7 @@ def sample_point(spark: SparkSession, root: str) -> tuple[float, float]:
 def clip_to_bbox(spark: SparkSession, root: str, lat: float | None = None, lon: float | None = None,
                  margin: float = 0.04) -> DataFrame:
     """Footprints touching a square around a point (by default a point of
-    the data), stored whole as WKT."""
+    the data), stored whole as WKT.  The number of rows written is logged."""
     from ..operators.shapes import clip_to_box
     if lat is None or lon is None:
         lat, lon = sample_point(spark, root)
@@ -174,7 +177,10 @@ def clip_to_bbox(spark: SparkSession, root: str, lat: float | None = None, lon:
     clipped = FP.with_wkt(clip_to_box(fp, lat, lon, margin)).select("line_id", "wkt")
     path = job_path(spark, "clip", root, f"{lat}_{lon}_{margin}")
     from ..sources.versions import write_version
-    return spark.read.parquet(write_version(clipped.write, path))
+    written = Observation()
+    stored = write_version(clipped.observe(written, F.count(F.lit(1)).alias("rows")).write, path)
+    logger.info("stored %d footprints in %s", written.get.get("rows", 0), stored)
+    return spark.read.parquet(stored)
 
 
 def footprint_extent(spark: SparkSession, root: str) -> DataFrame:

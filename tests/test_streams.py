@@ -10,7 +10,7 @@ from firesight.plans import jobs as J
 from firesight.sources.feed import append_events, read_feed
 from firesight.sources.messages import EVENT_SCHEMA, parse_messages
 from firesight.sources.tables import read_table
-from firesight.streaming.alert_sink import persist_alert_stream
+from firesight.streaming.alert_sink import persist_alert_stream, stored_paths
 from firesight.streaming.hotspots import run_dedup_stream, start_feed_stream
 from firesight.streaming.risk import run_alert_stream
 
@@ -70,6 +70,16 @@ def test_alert_sink_equals_upsert_with_replay(spark, sf0001, tmp_path):
         sorted(map(tuple, exp.collect()), key=repr)
 
 
+def test_alert_sink_reads_few_tables_after_many_batches(spark, sf0001, tmp_path):
+    log = read_table(spark, sf0001, "alert_log")
+    src, base = str(tmp_path / "log"), str(tmp_path / "store")
+    _land_flat(spark, log, src, "record_id", 5)
+    live = persist_alert_stream(spark, src, base, str(tmp_path / "ck"), 1, log.schema, compact_every=2)
+    batches = len(list((tmp_path / "store" / "upserts").glob("batch=*")))
+    assert batches >= 5 and len(stored_paths(spark, base)) == 1 + batches % 2
+    assert sorted(map(tuple, live.collect()), key=repr) == sorted(map(tuple, AL.upsert(log).collect()), key=repr)
+
+
 def test_dedup_stream_matches_first_sightings(spark, sf0001, tmp_path):
     rows = read_table(spark, sf0001, "hotspot_rows")
     src = str(tmp_path / "polls")
