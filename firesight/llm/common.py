@@ -52,6 +52,10 @@ def map_batches(df: DataFrame, schema: str | StructType, start: Callable) -> Dat
         for batch in batches:
             if batch.num_rows:
                 yield pa.RecordBatch.from_pydict(step(batch))
+        # Spark keeps the process for later tasks: give back what this one cached.
+        step = batch = None
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return df.mapInArrow(run, schema)
 
