@@ -15,9 +15,15 @@ from firesight.llm.common import read_corpus_table, stored
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language: those without text or letters."""
+    """Drop documents in no language: those without text or letters.
+
+    Without any labelled document to learn from, all languages are undetermined,
+    and the letters alone decide."""
+    model = language_id.train(docs)
+    if not model.languages:
+        return _measured(docs.filter(F.col("text").rlike(r"\p{L}")))
     row = docs.select("doc_id", "text", F.struct(*docs.columns[:]).dropFields("text").alias("row"))
-    found = language_id.identify(row, language_id.train(docs))
+    found = language_id.identify(row, model)
     return _restored(found.filter(F.col("lang_pred") != language_id.UNDETERMINED), docs)
 
 

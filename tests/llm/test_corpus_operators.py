@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from firesight.llm import (decontamination, embedding_groups, language_id, line_dedup, passage_dedup, pii, simhash,
                            text_scoring, warc)
 from firesight.llm.components import component_ids
@@ -70,6 +71,13 @@ def test_language_by_words_then_ngrams(spark):
     assert {r.lang_pred for r in language_id.identify(asked, empty).collect()} == {"und"}
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    texts = ["the mat", "漢字", "É", None, "", "12 + 7", "²"]
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_languages(spark, rows, "")
+    assert kept.columns == rows.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
 def test_lines_in_several_documents_stay_in_the_last(docs):
     def key(line):
         line = line.strip(" \t\n\x0b\x0c\r")
