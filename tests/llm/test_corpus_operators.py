@@ -216,6 +216,17 @@ def test_word_counts_and_model(spark):
     assert got[1].score > got[2].score
 
 
+def test_model_learns_from_all_texts(spark):
+    texts = [(i, "a b c " * 100) for i in range(60)] + [(99, "x y z " * 150_000)]
+    train = spark.createDataFrame(texts, "doc_id long, text string")
+    parts = text_scoring.training_parts(train, {b"\n": 0, b"x": 2}, 468_061)
+    sizes = [len(r.tokens) for r in parts.collect()]
+    assert sum(sizes) == 60 * 301 + 450_001 and max(sizes) <= text_scoring.PART_TOKENS
+    asked = spark.createDataFrame([(1, "x y z " * 9), (2, "x z y " * 9)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in text_scoring.score_texts(asked, train.filter("doc_id = 99")).collect()}
+    assert got[1] > got[2] + 5
+
+
 def test_vectors_in_groups(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((30, 16))
