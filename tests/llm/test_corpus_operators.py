@@ -203,6 +203,16 @@ def test_personal_data(spark):
     assert not any(v for k, v in more.items() if k not in (4, 5))
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Made up for the test, from published example numbers.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606"]
+    after = ["", " BIC COBADEFFXXX", " 2024 12", ", B", " A 1 B 2"]
+    texts = [f"IBAN {n}{a}" for n in numbers for a in after] + ["IBAN DE88 3704 0044 0532 0130 00 BIC", "DE89 3704 0044 0532 0130 001"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [r.text[f.start:f.end] for f in r.finds if f.kind == "iban"] for r in pii.find_personal_data(rows).collect()}
+    assert [found[i] for i in range(len(texts))] == [[n] for n in numbers for _ in after] + [[], []]
+
+
 def test_word_counts_and_model(spark):
     pattern = [f"a{i % 5} b{i % 5} c{i % 5}" for i in range(300)]
     train = spark.createDataFrame(list(enumerate(pattern)), "doc_id long, text string")
