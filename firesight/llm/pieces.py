@@ -2,15 +2,18 @@
 
 The vocabulary is that of a SentencePiece BPE model.  A unit of text (spaces and
 the word after them) starts as single characters; an agenda holds the pairs that
-can merge, best score first.  With dropout, a candidate taken from the agenda is
-skipped if a hash of the seed, the unit, the place and the piece says so, so a
-text can be cut in many ways, the same way each time, and each decodes to it.
+can merge, best score first.  With dropout, each candidate taken from the agenda is
+skipped by chance, drawn anew for every unit of every text from a hash of the seed,
+the text's id and the unit's place.  So a word can be cut in many ways, even within
+a text, the same way each time, and each decodes to it.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -24,9 +27,44 @@ from .common import SLICE_ROWS, add_columns
 
 SPACE = "▁"
 UNIT = re.compile(r"\n| +[^ \n]*|[^ \n]+")
-CACHED_UNITS = 600_000
+CACHED_CUTS = 600_000
 SHORT_UNIT = 40
 ROWS = 4096
+UNITS_AT_ONCE = 200_000
+MOST_TAKEN = 2 ** 31    # more than any agenda has
+
+
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    """Each 64-bit key's hash."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        keys = (keys ^ keys >> np.uint64(shift)) * np.uint64(factor)
+    return keys ^ keys >> np.uint64(31)
+
+
+def unit_keys(text_keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A key for each unit, from its text's key and its place there."""
+    return _mixed(text_keys.astype(np.uint64) + places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _merges_before_skip(keys: np.ndarray, numbers: np.ndarray, dropout: float) -> np.ndarray:
+    """How many candidates merge between a unit's skips ``number - 1`` and ``number``:
+    as many as if each were skipped with probability ``dropout``."""
+    if dropout <= 0:
+        return np.full(np.broadcast(keys, numbers).shape, MOST_TAKEN)
+    drawn = _mixed(keys ^ (numbers.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
+    drawn = ((drawn >> np.uint64(11)).astype(np.float64) + 1) * 2.0 ** -53
+    rate = math.log1p(-dropout) if dropout < 1 else -math.inf
+    return np.minimum(np.log(drawn) / rate, MOST_TAKEN).astype(np.int64)
+
+
+def _skips(key: int, dropout: float) -> Iterator[int]:
+    """The numbers of the candidates that a unit skips, in order."""
+    at, known = -1, 0
+    while True:
+        for merges in _merges_before_skip(np.array([key], np.uint64), np.arange(known, known + 64), dropout).tolist():
+            at += merges + 1
+            yield at
+        known += 64
 
 
 class PieceVocabulary:
@@ -75,37 +113,40 @@ class PieceVocabulary:
 
     def encode_unit(self, unit: str, dropout: float = 0.0, key: int = 0) -> list[int]:
         """The ids of one unit of text."""
-        limit = int(dropout * 65536)
         ids, out = self.ids, []
-        for part in self._merge(unit, limit, key ^ xxhash.xxh32_intdigest(unit)):
+        for part in self._merge(unit, _skips(key, dropout)):
             out += [ids[part]] if part in ids else [self.byte_ids[b] for b in part.encode()]
         return out
 
     def encode_units(self, units: list[str], dropout: float = 0.0, key: int = 0) -> list[bytes]:
-        """:meth:`encode_unit` for many units, the short ones side by side; the ids
-        of each come as 4-byte numbers, which take little room."""
-        out: list = [None] * len(units)
+        """:meth:`encode_unit` for many units; the ids of each come as 4-byte numbers,
+        which take little room."""
+        return KnownCuts(self, dropout).encode(units, np.full(len(units), key, np.uint64))
+
+    def merge_short(self, units: list[str], skips: list[tuple[int, ...]]) -> tuple[list[bytes], np.ndarray]:
+        """The ids of short units, worked on side by side, that skip the candidates
+        with the given numbers, and how many candidates each takes."""
+        out, taken = [b""] * len(units), np.zeros(len(units), np.int64)
         order = sorted(range(len(units)), key=lambda i: len(units[i]))
-        short = [i for i in order if len(units[i]) <= SHORT_UNIT]
-        for i in order[len(short):]:
-            out[i] = np.array(self.encode_unit(units[i], dropout, key), np.int32).tobytes()
-        for a in range(0, len(short), ROWS):
-            part = short[a:a + ROWS]
-            for i, ids in zip(part, self._merge_rows([units[i] for i in part], int(dropout * 65536), key)):
+        for a in range(0, len(order), ROWS):
+            part = order[a:a + ROWS]
+            cuts, taken[part] = self._merge_rows([units[i] for i in part], [skips[i] for i in part])
+            for i, ids in zip(part, cuts):
                 out[i] = ids
-        return out
+        return out, taken
 
-    def _merge_rows(self, units: list[str], limit: int, key: int) -> list[bytes]:
-        """The agendas of many units as rows of a matrix: each round takes the best
-        candidate of every row, and merges or skips it."""
+    def _merge_rows(self, units: list[str], skips: list[tuple[int, ...]]) -> tuple[list[bytes], np.ndarray]:
+        """The agendas of many units, the longest last, as rows of a matrix: each round
+        takes the best candidate of every row, and merges or skips it."""
         pairs, merged, ranks = self.pairs
         size = np.array([len(u) for u in units])
         chars, which = np.unique(np.frombuffer("".join(units).encode("utf-32-le"), np.uint32), return_inverse=True)
         known = [self.ids.get(chr(c), len(self.bytes) + n) for n, c in enumerate(chars.tolist())]
         parts = np.full((len(units), size[-1] + 1), -1, np.int32)
         parts[np.arange(parts.shape[1]) < size[:, None]] = np.array(known)[which]
-        places = np.tile(np.arange(parts.shape[1], dtype=np.int32), (len(units), 1))
-        keys = np.array([key ^ xxhash.xxh32_intdigest(u) for u in units]) if limit else size
+        most = max(map(len, skips))
+        skipped = np.array([(*x, *[-1] * (most - len(x))) for x in skips], np.int64).reshape(len(units), most)
+        taken = np.zeros(len(units), np.int64)
 
         def candidates(left, right):
             """The rank and the id of what each pair merges to."""
@@ -122,14 +163,14 @@ class PieceVocabulary:
             left, best = left[going], best[going]
             piece = ids[left, best]
             rows = left
-            if limit:
-                mixed = (keys[left] ^ (piece * np.int64(0x9E3779B1) + places[left, best] * np.int64(0x85EBCA77))).astype(np.uint64)
-                skip = (mixed * np.uint64(0xC2B2AE3D) >> np.uint64(15)) & np.uint64(65535) < limit
+            if most:
+                skip = (skipped[left] == taken[left, None]).any(axis=1)
                 agenda[left[skip], best[skip]] = len(self.bytes)
                 rows, best, piece = left[~skip], best[~skip], piece[~skip]
+            taken[left] += 1
             # Close the gap after each merged pair.
             source = np.minimum(columns + (columns > best[:, None]), columns[-1])
-            parts[rows], places[rows] = parts[rows[:, None], source], places[rows[:, None], source]
+            parts[rows] = parts[rows[:, None], source]
             parts[rows, best] = piece
             source = np.minimum(columns[:-1] + (columns[:-1] > best[:, None]), columns[-2])
             agenda[rows], ids[rows] = agenda[rows[:, None], source], ids[rows[:, None], source]
@@ -145,22 +186,24 @@ class PieceVocabulary:
             row = [x for p in parts[i][whole[i]].tolist()
                    for x in (spelled[p - len(self.bytes)] if p >= len(self.bytes) else (p,))]
             out[i] = np.array(row, np.int32).tobytes()
-        return out
+        return out, taken
 
-    def _merge(self, unit: str, limit: int, key: int) -> list[str]:
+    def _merge(self, unit: str, skips: Iterator[int]) -> list[str]:
         """The parts of a unit of any length, with a heap as agenda."""
         ranks, last = self.ranks, len(unit)
         parts: list[str | None] = list(unit)
         before, after = list(range(-1, last - 1)), list(range(1, last + 1))
         agenda = [(ranks[p], i, p) for i, p in enumerate(map("".join, zip(unit, unit[1:]))) if p in ranks]
         heapify(agenda)
+        number, skip = -1, next(skips)
         while agenda:
             _, i, piece = heappop(agenda)
             left, j = parts[i], after[i]
             if left is None or j >= last or len(left) + len(parts[j]) != len(piece) or left + parts[j] != piece:
                 continue
-            mixed = (key ^ (self.ids[piece] * 0x9E3779B1 + i * 0x85EBCA77)) * 0xC2B2AE3D
-            if (mixed >> 15) & 65535 < limit:
+            number += 1
+            if number == skip:
+                skip = next(skips)
                 continue
             parts[i], parts[j] = piece, None
             j = after[i] = after[j]
@@ -174,46 +217,104 @@ class PieceVocabulary:
 
     def encode(self, text: str, dropout: float = 0.0, key: int = 0) -> list[int]:
         """A text's ids; like the model, put a space before it first."""
-        return [i for unit in UNIT.findall(" " + text) for i in self.encode_unit(unit, dropout, key)] if text else []
+        units = UNIT.findall(" " + text) if text else []
+        keys = unit_keys(np.full(len(units), key, np.uint64), np.arange(len(units))).tolist()
+        return [i for unit, own in zip(units, keys) for i in self.encode_unit(unit, dropout, own)]
 
     def decode(self, ids) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode()[1:]
 
 
+class KnownCuts:
+    """Cuts of short units, kept by the candidates that were skipped.
+
+    What a unit's skips lead to is always the same, so it is worked out once; which
+    candidates are skipped is drawn for each unit on its own.
+    """
+
+    def __init__(self, vocabulary: PieceVocabulary, dropout: float):
+        self.vocabulary, self.dropout = vocabulary, dropout
+        self.clear()
+
+    def clear(self) -> None:
+        self.whole: dict[str, int] = {}     # unit -> its cut without skips
+        self.further: dict[int, int] = {}   # cut and the number of one more skip -> cut
+        self.units: list[str] = []
+        self.skips: list[tuple[int, ...]] = []
+        self.ids: list[bytes] = []
+        self.taken = np.zeros(0, np.int64)
+
+    def _add(self, units: list[str], skips: list[tuple[int, ...]]) -> range:
+        ids, taken = self.vocabulary.merge_short(units, skips)
+        self.units += units
+        self.skips += skips
+        self.ids += ids
+        self.taken = np.append(self.taken, taken)
+        return range(len(self.ids) - len(ids), len(self.ids))
+
+    def encode(self, units: list[str], keys: np.ndarray) -> list[bytes]:
+        """Each unit's ids as 4-byte numbers, with skips drawn by its key."""
+        out = []
+        for a in range(0, len(units), UNITS_AT_ONCE):
+            if len(self.ids) > CACHED_CUTS:
+                self.clear()
+            out += self._encode(units[a:a + UNITS_AT_ONCE], keys[a:a + UNITS_AT_ONCE])
+        return out
+
+    def _encode(self, units: list[str], keys: np.ndarray) -> list[bytes]:
+        new = [u for u in set(units).difference(self.whole) if len(u) <= SHORT_UNIT]
+        self.whole.update(zip(new, self._add(new, [()] * len(new))))
+        cuts = np.array([self.whole.get(u, -1) for u in units], np.int64)
+        going = np.flatnonzero(cuts >= 0)
+        last, number = np.full(len(going), -1), 0
+        while len(going):
+            last = last + 1 + _merges_before_skip(keys[going], np.array([number]), self.dropout)
+            inside = last < self.taken[cuts[going]]
+            going, last = going[inside], last[inside]
+            wanted, at = np.unique(cuts[going] * MOST_TAKEN + last, return_inverse=True)
+            wanted = wanted.tolist()
+            new = [w for w in wanted if w not in self.further]
+            before = [divmod(w, MOST_TAKEN) for w in new]
+            self.further.update(zip(new, self._add([self.units[c] for c, _ in before],
+                                                   [(*self.skips[c], skip) for c, skip in before])))
+            cuts[going] = np.array([self.further[w] for w in wanted], np.int64)[at]
+            number += 1
+        out = [self.ids[c] if c >= 0 else b"" for c in cuts.tolist()]
+        for i in np.flatnonzero(cuts < 0).tolist():
+            out[i] = np.array(self.vocabulary.encode_unit(units[i], self.dropout, int(keys[i])), np.int32).tobytes()
+        return out
+
+
 def default_model() -> str:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float = 0.1, seed: int = 0,
-                  streams: int = 4) -> DataFrame:
+def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """``docs`` with ``pieces``, the ids of each whole ``text``.
 
-    A hash of ``doc_id`` deals the documents to ``streams``.  Within a stream a
-    word is always cut alike, so its cut can be kept; between streams, and
-    between seeds, cuts differ.  Null texts give null, empty ones no pieces.
+    Skips are drawn for each word of each document, by ``seed``, ``doc_id`` (without
+    one, the text) and the word's place.  Null texts give null, empty ones no pieces.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def start():
-        vocabulary = shared.value
-        keys = [xxhash.xxh32_intdigest(f"{seed}/{s}") for s in range(streams)]
-        known: list[dict[str, bytes]] = [{} for _ in keys]
+        known = KnownCuts(shared.value, dropout)
 
         def run(batch):
             offsets, parts, total = [0], [], 0
             texts, ids = batch.column("text"), batch.column("doc_id").to_pylist()
             for first in range(0, len(texts), SLICE_ROWS):
                 slice_texts = texts.slice(first, SLICE_ROWS).to_pylist()
-                dealt = [xxhash.xxh32_intdigest(str(i), seed) % streams for i in ids[first:first + SLICE_ROWS]]
                 units = [UNIT.findall(" " + t) if t else [] for t in slice_texts]
-                for s, (cuts, key) in enumerate(zip(known, keys)):
-                    if len(cuts) > CACHED_UNITS // streams:
-                        cuts.clear()
-                    new = list({u for own, d in zip(units, dealt) if d == s for u in own}.difference(cuts))
-                    cuts.update(zip(new, vocabulary.encode_units(new, dropout, key)))
-                for own, s in zip(units, dealt):
-                    parts.append(np.frombuffer(b"".join(map(known[s].__getitem__, own)), np.int32))
+                own = np.array([xxhash.xxh64_intdigest(str(t if i is None else i), seed)
+                                for i, t in zip(ids[first:first + SLICE_ROWS], slice_texts)], np.uint64)
+                sizes = np.array([len(u) for u in units])
+                ends = np.cumsum(sizes)
+                keys = unit_keys(np.repeat(own, sizes), np.arange(ends[-1]) - np.repeat(ends - sizes, sizes))
+                cuts = known.encode([u for text in units for u in text], keys)
+                for a, b in zip((ends - sizes).tolist(), ends.tolist()):
+                    parts.append(np.frombuffer(b"".join(cuts[a:b]), np.int32))
                     total += len(parts[-1])
                     offsets.append(total)
             empty = [np.zeros(0, np.int32)]

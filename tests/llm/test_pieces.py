@@ -50,3 +50,26 @@ def test_dropout_varies_by_seed_and_repeats(spark, vocabulary):
         return sorted((r["text"] or "", r["pieces"] or []) for r in rows)
 
     assert cut(1) == cut(1) != cut(2)
+
+
+def test_a_word_is_cut_anew_each_time(spark, vocabulary):
+    docs = spark.createDataFrame([(i, "internationally " * 400) for i in range(2)], "doc_id long, text string")
+    found = []
+    for row in pieces.encode_pieces(docs, vocabulary, 0.1).collect():
+        cuts, text = [[]], b""
+        for i in row.pieces:
+            text += vocabulary.bytes[i]
+            if text.startswith(b" ") and vocabulary.bytes[i].startswith(b" ") and cuts[-1]:
+                cuts.append([])
+            cuts[-1].append(i)
+        found.append([tuple(c) for c in cuts[:400]])
+    whole = tuple(vocabulary.encode_unit(" internationally"))
+    merges = vocabulary.merge_short([" internationally"], [()])[1][0]
+    assert found[0] != found[1] and all(len(set(f)) > 8 for f in found)
+    # Some skips lead to the same cut by another way.
+    assert 0.9 ** merges - 0.06 < sum(c == whole for f in found for c in f) / 800 < 0.9
+
+
+def test_long_words_alone(vocabulary):
+    word = "x" * 90
+    assert vocabulary.encode_units([word], 0.3, 5) == [np.array(vocabulary.encode_unit(word, 0.3, 5), np.int32).tobytes()]
