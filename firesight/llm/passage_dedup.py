@@ -6,7 +6,8 @@ with a smaller id.  All equal strings must meet in one suffix array:
 1. Documents are dealt to blocks of bounded size.  Each string gets a key, the
    smallest hash of its shorter substrings, which neighbours mostly share.
 2. Keys found in one document only cannot repeat; the others are sent back.
-3. Runs of strings with such a key go to a shard by that key, as one segment.
+3. Runs of strings with such a key go to a shard by that key, as one segment.  Of
+   equal segments in a block only those of the smallest id go; the others repeat.
 4. A shard sorts the suffixes of its distinct segments by induced sorting, finds
    equal strings by common prefixes, and compares the ids of their documents.
 5. What repeats goes back to the blocks as byte ranges and is cut out.
@@ -123,6 +124,14 @@ def _segment_repeats(segments: list[bytes], docs: np.ndarray, length: int) -> tu
     return owner[first], place[first], place[last] + 1
 
 
+def repeats_in_block(text: np.ndarray, first: np.ndarray, last: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether each segment of ``text`` equals one of a document with a smaller id;
+    ``docs``, the segments' ids, rise."""
+    text, smallest = text.tobytes(), {}
+    return np.array([smallest.setdefault(text[a:b], doc) < doc
+                     for a, b, doc in zip(first.tolist(), last.tolist(), docs.tolist())], bool)
+
+
 def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (runs removed) and ``kept``, the bytes left over.
@@ -171,18 +180,31 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         first, last, keys = key_runs(text, ends, length)
         wanted = np.isin(keys.view(np.int64), shared["keys"].combine_chunks().flatten().to_numpy())
         first, last, keys = first[wanted], last[wanted], keys[wanted]
-        order, found, edges = _by_shard(_shards(keys, shards))
-        first, last = first[order], last[order] + length - 1
+        last = last + length - 1
         doc = np.searchsorted(ends, first, side="right")
-        sizes = last - first
-        total = np.append(0, np.cumsum(sizes))
-        taken = text[np.repeat(first - total[:-1], sizes) + np.arange(total[-1])].tobytes()
+        start, size, doc = first - np.append(0, ends)[doc], (last - first).astype(np.int32), ids[doc]
+        known = repeats_in_block(text, first, last, doc)
+        order, found, edges = _by_shard(_shards(keys[~known], shards))
+        sent = np.flatnonzero(~known)[order]
+        total = np.append(0, np.cumsum(size[sent], dtype=np.int64))
+        taken = text[np.repeat(first[sent] - total[:-1], size[sent]) + np.arange(total[-1])].tobytes()
+        # What is known to repeat needs no bytes; it comes back by the shard with the block's number.
+        rows, block = np.concatenate([sent, np.flatnonzero(known)]), key[0].as_py()
+        edges, found = np.append(edges, len(rows)), np.append(found, block)
         return pa.table({
-            "shard": found, "block": np.full(len(found), key[0].as_py()), "doc": _lists(ids[doc], edges),
-            "start": _lists(first - np.append(0, ends)[doc], edges), "size": _lists(sizes.astype(np.int32), edges),
-            "bytes": pa.array([taken[total[a]:total[b]] for a, b in zip(edges, edges[1:])], pa.binary())})
+            "shard": found, "block": np.full(len(found), block), "doc": _lists(doc[rows], edges),
+            "start": _lists(start[rows], edges), "size": _lists(size[rows], edges),
+            "bytes": pa.array([*(taken[total[a]:total[b]] for a, b in zip(edges[:-2], edges[1:-1])), None], pa.binary())})
 
     def find_repeats(key, table):
+        known = table.filter(pc.is_null(table["bytes"])).combine_chunks()
+        table = table.filter(pc.is_valid(table["bytes"]))
+        starts, sizes = (known[n].combine_chunks().flatten().to_numpy() for n in ("start", "size"))
+        edges = np.append(0, np.cumsum(known["doc"].combine_chunks().value_lengths().to_numpy()))
+        known = pa.table({"block": known["block"], "doc": _lists(known["doc"].combine_chunks().flatten().to_numpy(), edges),
+                          "first": _lists(starts, edges), "last": _lists(starts + sizes, edges)})
+        if not table.num_rows:
+            return known
         flat = {n: table[n].combine_chunks().flatten().to_numpy() for n in ("doc", "start", "size")}
         text = b"".join(table["bytes"].to_pylist())
         edges = np.append(0, np.cumsum(flat["size"], dtype=np.int64)).tolist()
@@ -190,9 +212,10 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         block = np.repeat(table["block"].to_numpy(), table["doc"].combine_chunks().value_lengths().to_numpy())[owner]
         order, found, edges = _by_shard(block)
         start = flat["start"][owner]
-        return pa.table({"block": found, "doc": _lists(flat["doc"][owner][order], edges),
-                         "first": _lists((start + first)[order], edges),
-                         "last": _lists((start + last + length - 1)[order], edges)})
+        found = pa.table({"block": found, "doc": _lists(flat["doc"][owner][order], edges),
+                          "first": _lists((start + first)[order], edges),
+                          "last": _lists((start + last + length - 1)[order], edges)})
+        return pa.concat_tables([found, known])
 
     def cut_repeats(key, table, repeats):
         flat = {n: repeats[n].combine_chunks().flatten().to_numpy() for n in ("doc", "first", "last")}

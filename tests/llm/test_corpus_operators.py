@@ -164,6 +164,13 @@ def test_repeated_passages(docs, monkeypatch):
     assert sorted(got) == sorted(want)
 
 
+def test_one_of_equal_segments_leaves_a_block():
+    text = np.frombuffer(PASSAGE.encode() * 50, np.uint8)
+    first = np.arange(50) * len(PASSAGE.encode())
+    known = passage_dedup.repeats_in_block(text, first, first + 60, np.array([3, 3, *range(4, 52)]))
+    assert known.tolist() == [False] * 2 + [True] * 48
+
+
 def test_archives_read_back(spark, tmp_path):
     payloads = ["", None, "short", "short", "x\r\n\r\nWARC/1.1\r\n" * 20, "x\r\n\r\nWARC/1.1\r\n" * 20, "é" * 90000]
     rows = spark.createDataFrame([(i, "http://a b\n", p) for i, p in enumerate(payloads)], "record_id long, uri string, payload string")
