@@ -5,7 +5,7 @@ same length, so that the nearest ones score highest.  Each part of the candidate
 a cover tree: every node's centre covers all below it within the node's radius, and with
 each level the radii shrink.  Centre and radius bound the scores in a node.  A search goes
 down level by level, leaves out what can't reach its window of scores, and verifies the
-remaining leaves exactly, the best bound first, until no other can matter.
+remaining rows exactly, the best bound first, until no other can matter.
 """
 
 from __future__ import annotations
@@ -22,30 +22,29 @@ from .common import stored
 
 PART_ROWS = 4096
 QUERY_ROWS = 8192
-LEAF_ROWS = 32
 SHRINK = 0.7
-VERIFIED_AT_ONCE = 256
+VERIFIED_FIRST = 16
+VERIFIED_AT_ONCE = 8192
 BOUNDED_AT_ONCE = 256
+ROUNDING = 1e-5     # more than what single precision loses
 SAME = 0.5      # whole-number vectors closer than this are equal
 EXACT = 2.0 ** 53
 
 
 @dataclass
 class CoverTree:
-    """Nodes in order of level, with each node's parent, and each leaf's rows."""
+    """Nodes in order of level, each with its parent.  A leaf holds equal rows."""
 
     centres: np.ndarray     # rows that are centres
     radii: np.ndarray
     parents: np.ndarray
     levels: list[slice]
-    leaves: np.ndarray      # nodes
-    starts: np.ndarray      # of each leaf's rows in ``order``
-    order: np.ndarray
+    leaf_of: np.ndarray     # each row's leaf
 
     @classmethod
     def build(cls, vectors: np.ndarray) -> CoverTree:
         """A tree over the rows of ``vectors``, which have one length."""
-        centres, radii, parents, levels, leaves, rows = [], [], [], [], [], []
+        centres, radii, parents, levels, leaf_of = [], [], [], [], np.zeros(len(vectors), np.int64)
         waiting = [(-1, np.arange(len(vectors)), np.inf)]
         while waiting:
             first, below = len(centres), []
@@ -61,27 +60,43 @@ class CoverTree:
                     centres.append(members[centre])
                     radii.append(radius)
                     parents.append(parent)
-                    if len(covered) <= LEAF_ROWS or radius < SAME:
-                        leaves.append(node)
-                        rows.append(covered)
+                    if radius < SAME:
+                        leaf_of[covered] = node
                     else:
                         below.append((node, covered, radius * SHRINK))
                     left &= ~near
             levels.append(slice(first, len(centres)))
             waiting = below
-        sizes = [len(r) for r in rows]
-        return cls(np.array(centres), np.array(radii), np.array(parents), levels, np.array(leaves),
-                   np.append(0, np.cumsum(sizes)), np.concatenate(rows))
-
-    def leaf_bounds(self, scores: np.ndarray, lengths: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """The highest score that each leaf may hold for each query; -inf where a node on
-        the way to it has none from ``low`` to ``high``.  ``scores``: of the centres."""
-        slack = lengths[:, None] * self.radii * (1 + 1e-9) + 1e-6 * (1 + np.abs(scores))
-        top = scores + slack
-        inside = (top >= low[:, None]) & (scores - slack <= high[:, None])
-        for level in self.levels[1:]:
-            inside[:, level] &= inside[:, self.parents[level]]
-        return np.where(inside, top, -np.inf)[:, self.leaves]
+        return cls(np.array(centres), np.array(radii), np.array(parents), levels, leaf_of)
+
+    def row_bounds(self, vectors: np.ndarray, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The highest score that each row may have with each query; -inf below a node
+        that has none from ``low`` to ``high``.  Only nodes that some query still needs
+        are looked at."""
+        top = np.empty((len(queries), len(self.centres)), np.float32)
+        lengths = np.sqrt((queries ** 2).sum(axis=1))
+        longest = np.sqrt((vectors ** 2).sum(axis=1).max())
+        queries, vectors = queries.astype(np.float32), vectors.astype(np.float32)
+        low, high = low[:, None].astype(np.float32), high[:, None].astype(np.float32)
+        for level in self.levels:
+            nodes, above = level, None
+            if level.start:
+                above = top[:, self.parents[level]] > -np.inf
+                needed = above.any(axis=0)
+                if not needed.all():
+                    top[:, level] = -np.inf
+                    nodes, above = np.flatnonzero(needed) + level.start, above[:, needed]
+            bound = queries @ vectors[self.centres[nodes]].T
+            slack = np.outer(lengths, self.radii[nodes] + longest * ROUNDING).astype(np.float32)
+            bound += slack
+            inside = bound >= low * (1 - np.sign(low) * ROUNDING)
+            if above is not None:
+                inside &= above
+            slack *= 2
+            inside &= bound - slack <= high * (1 + np.sign(high) * ROUNDING)
+            bound[~inside] = -np.inf
+            top[:, nodes] = bound
+        return top[:, self.leaf_of]
 
 
 def _exact(vectors: np.ndarray) -> np.ndarray:
@@ -89,22 +104,32 @@ def _exact(vectors: np.ndarray) -> np.ndarray:
     return vectors if len(vectors) == 0 or (vectors ** 2).sum(axis=1).max() < EXACT else vectors.astype(np.int64)
 
 
-def _best(tree: CoverTree, order_ids: np.ndarray, vectors: np.ndarray, allowed: np.ndarray, bounds: np.ndarray,
-          query: np.ndarray, low: float, high: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows with the ``most`` highest scores from ``low`` to ``high``, ties by id."""
-    leaves = np.argsort(-bounds, kind="stable")[:np.count_nonzero(bounds > -np.inf)]
-    ends = np.cumsum(tree.starts[leaves + 1] - tree.starts[leaves])
-    rows, scores, done = np.zeros(0, np.int64), np.zeros(0, vectors.dtype), 0
-    while done < len(leaves) and (len(rows) < most or bounds[leaves[done]] >= scores[-1]):
-        upto = np.searchsorted(ends, (ends[done - 1] if done else 0) + VERIFIED_AT_ONCE) + 1
-        new = np.concatenate([tree.order[tree.starts[x]:tree.starts[x + 1]] for x in leaves[done:upto]])
-        new = new[allowed[new]]
-        found = vectors[new] @ query
-        inside = (found >= low) & (found <= high)
-        rows, scores = np.append(rows, new[inside]), np.append(scores, found[inside])
-        best = np.lexsort((order_ids[rows], -scores))[:most]
-        rows, scores, done = rows[best], scores[best], upto
-    return rows, scores
+def _best(ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, queries: np.ndarray, low: np.ndarray,
+          high: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's rows with the ``most`` highest scores from ``low`` to ``high``, ties by
+    id: numbers of queries, rows and scores.
+
+    The rows with the best bounds are verified first; queries for which another row may
+    still matter take more of them."""
+    found, waiting, taken = [], np.arange(len(queries)), VERIFIED_FIRST
+    while len(waiting):
+        taken, later = min(taken, len(ids)), []
+        for a in range(0, len(waiting), step := max(1, VERIFIED_AT_ONCE // taken)):
+            now = waiting[a:a + step]
+            bound = bounds[now]
+            order = np.argpartition(-bound, min(taken, len(ids) - 1), axis=1)
+            rows = order[:, :taken]
+            left = np.take_along_axis(bound, order[:, taken:taken + 1], axis=1).max(axis=1, initial=-np.inf)
+            scores = np.einsum("qrd,qd->qr", vectors[rows], queries[now])
+            fits = (scores >= low[now, None]) & (scores <= high[now, None]) & (np.take_along_axis(bound, rows, axis=1) > -np.inf)
+            best = np.lexsort((ids[rows], -scores, ~fits), axis=1)[:, :most]
+            rows, scores, fits = (np.take_along_axis(x, best, axis=1) for x in (rows, scores, fits))
+            done = (left == -np.inf) | (fits.sum(axis=1) == most) & (scores[:, -1] > left)
+            query, place = np.nonzero(fits & done[:, None])
+            found.append((now[query], rows[query, place], scores[query, place]))
+            later.append(now[~done])
+        waiting, taken = np.concatenate(later), taken * 4
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def search(candidates: DataFrame, queries: DataFrame, most: int, same_label: bool) -> DataFrame:
@@ -142,16 +167,14 @@ def search(candidates: DataFrame, queries: DataFrame, most: int, same_label: boo
             query, own, label, low, high = (block.column(c).to_numpy() for c in ("query", "vec_id", "label", "low", "high"))
             squares = (vectors ** 2).sum(axis=1)
             tree = CoverTree.build(np.column_stack([vectors, np.sqrt(squares.max() - squares)]))
-            centres, lengths = vectors[tree.centres].T, np.sqrt((wanted ** 2).sum(axis=1))
             exact = _exact(np.concatenate([vectors, wanted]))
             for a in range(0, len(wanted), BOUNDED_AT_ONCE):
                 now = slice(a, a + BOUNDED_AT_ONCE)
-                bounds = tree.leaf_bounds(wanted[now] @ centres, lengths[now], low[now], high[now])
-                for i, bound in enumerate(bounds, a):
-                    allowed = ((labels == label[i]) == same_label) & (ids != own[i])
-                    rows, scores = _best(tree, ids, exact[:len(ids)], allowed, bound, exact[len(ids) + i], low[i], high[i], most)
-                    for values, new in zip(found.values(), (np.full(len(rows), query[i]), ids[rows], scores)):
-                        values.append(new)
+                bounds = tree.row_bounds(vectors, wanted[now], low[now], high[now])
+                bounds[((labels == label[now, None]) != same_label) | (ids == own[now, None])] = -np.inf
+                queries, rows, scores = _best(ids, exact[:len(ids)], bounds, exact[len(ids):][now], low[now], high[now], most)
+                for values, new in zip(found.values(), (query[now][queries], ids[rows], scores)):
+                    values.append(new)
         return pa.table({n: pa.array(np.concatenate([[], *v]).astype(np.int64)) for n, v in found.items()})
 
     pairs = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(compare, "query long, vec_id long, score long")

@@ -125,11 +125,8 @@ def test_bounds_skip_nodes_but_no_result():
     vectors = np.floor(np.repeat(rng.standard_normal((12, 6)), 60, axis=0) * 256 + rng.standard_normal((720, 6)) * 4)
     squares = (vectors ** 2).sum(axis=1)
     tree = hard_negatives.CoverTree.build(np.column_stack([vectors, np.sqrt(squares.max() - squares)]))
-    assert sorted(tree.order) == list(range(720))
     scores = vectors[:12] @ vectors.T
     low = np.percentile(scores, 95, axis=1)
-    bounds = tree.leaf_bounds(vectors[:12] @ vectors[tree.centres].T, np.sqrt(squares[:12]), low, np.full(12, np.inf))
+    bounds = tree.row_bounds(vectors, vectors[:12], low, np.full(12, np.inf))
     assert (bounds == -np.inf).mean() > 0.3
-    for i, leaf in np.ndindex(bounds.shape):
-        held = scores[i, tree.order[tree.starts[leaf]:tree.starts[leaf + 1]]].max()
-        assert held <= bounds[i, leaf] or held < low[i]
+    assert ((scores <= bounds) | (scores < low[:, None])).all()
