@@ -42,16 +42,17 @@ def utf8_values(column: pa.Array) -> Iterator[bytes | None]:
         yield from column.slice(start, SLICE_ROWS).cast(pa.binary()).to_pylist()
 
 
-def map_batches(df: DataFrame, schema: str | StructType, start: Callable) -> DataFrame:
+def map_batches(df: DataFrame, schema: str | StructType, start: Callable, rows: int | None = None) -> DataFrame:
     """``df.mapInArrow`` for functions of one batch: ``start()`` runs once in
-    each task and returns a function from a batch to a dict of columns."""
+    each task and returns a function from a batch, of ``rows`` rows at most if
+    given, to a dict of columns."""
     ship_package(df.sparkSession)
 
     def run(batches):
         step = start()
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(step(batch))
+            for first in range(0, batch.num_rows, rows or max(batch.num_rows, 1)):
+                yield pa.RecordBatch.from_pydict(step(batch.slice(first, rows)))
         # Spark keeps the process for later tasks: give back what this one cached.
         step = batch = None
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
@@ -60,7 +61,7 @@ def map_batches(df: DataFrame, schema: str | StructType, start: Callable) -> Dat
     return df.mapInArrow(run, schema)
 
 
-def add_columns(df: DataFrame, added: StructType, start: Callable) -> DataFrame:
+def add_columns(df: DataFrame, added: StructType, start: Callable, rows: int | None = None) -> DataFrame:
     """``df`` with the columns ``added``, made as in :func:`map_batches`.
 
     A column of ``df`` named like an added one is replaced.  Columns that the
@@ -80,7 +81,7 @@ def add_columns(df: DataFrame, added: StructType, start: Callable) -> DataFrame:
 
         return run
 
-    return map_batches(df, StructType([*df.schema.fields, *added.fields]), whole)
+    return map_batches(df, StructType([*df.schema.fields, *added.fields]), whole, rows)
 
 
 def deal_groups(rows: DataFrame, key: list[str], row_id: str, most: int, least: int = 1) -> DataFrame:

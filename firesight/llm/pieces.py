@@ -20,17 +20,17 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
-from .common import SLICE_ROWS, add_columns
+from .common import SLICE_ROWS, add_columns, utf8_values
 
 SPACE = "▁"
 UNIT = re.compile(r"\n| +[^ \n]*|[^ \n]+")
-CACHED_CUTS = 600_000
+CACHED_CUTS = 300_000
 SHORT_UNIT = 40
 ROWS = 4096
 UNITS_AT_ONCE = 200_000
+ROWS_AT_ONCE = 1000
 MOST_TAKEN = 2 ** 31    # more than any agenda has
 
 
@@ -121,7 +121,8 @@ class PieceVocabulary:
     def encode_units(self, units: list[str], dropout: float = 0.0, key: int = 0) -> list[bytes]:
         """:meth:`encode_unit` for many units; the ids of each come as 4-byte numbers,
         which take little room."""
-        return KnownCuts(self, dropout).encode(units, np.full(len(units), key, np.uint64))
+        ids, sizes = KnownCuts(self, dropout).encode(units, np.full(len(units), key, np.uint64))
+        return [own.tobytes() for own in np.split(ids, np.cumsum(sizes)[:-1])]
 
     def merge_short(self, units: list[str], skips: list[tuple[int, ...]]) -> tuple[list[bytes], np.ndarray]:
         """The ids of short units, worked on side by side, that skip the candidates
@@ -229,7 +230,8 @@ class KnownCuts:
     """Cuts of short units, kept by the candidates that were skipped.
 
     What a unit's skips lead to is always the same, so it is worked out once; which
-    candidates are skipped is drawn for each unit on its own.
+    candidates are skipped is drawn for each unit on its own.  Each cut takes about 80
+    bytes, as a row of number arrays.
     """
 
     def __init__(self, vocabulary: PieceVocabulary, dropout: float):
@@ -237,33 +239,50 @@ class KnownCuts:
         self.clear()
 
     def clear(self) -> None:
-        self.whole: dict[str, int] = {}     # unit -> its cut without skips
-        self.further: dict[int, int] = {}   # cut and the number of one more skip -> cut
-        self.units: list[str] = []
-        self.skips: list[tuple[int, ...]] = []
-        self.ids: list[bytes] = []
+        self.whole: dict[str, int] = {}         # unit -> its cut without skips
+        self.units: dict[int, str] = {}         # and back
+        self.before = np.zeros(0, np.int64)     # the cut with one skip less, and the number of the last skip
+        self.skip = np.zeros(0, np.int64)
         self.taken = np.zeros(0, np.int64)
-
-    def _add(self, units: list[str], skips: list[tuple[int, ...]]) -> range:
-        ids, taken = self.vocabulary.merge_short(units, skips)
-        self.units += units
-        self.skips += skips
-        self.ids += ids
-        self.taken = np.append(self.taken, taken)
-        return range(len(self.ids) - len(ids), len(self.ids))
-
-    def encode(self, units: list[str], keys: np.ndarray) -> list[bytes]:
-        """Each unit's ids as 4-byte numbers, with skips drawn by its key."""
-        out = []
+        self.ids = np.zeros(0, np.int32)
+        self.starts = np.zeros(1, np.int64)     # of each cut in ``ids``
+        self.further = np.zeros(0, np.int64)    # sorted: a cut and the number of one more skip ...
+        self.reached = np.zeros(0, np.int64)    # ... and the cut that they lead to
+
+    def _add(self, units: list[str], before: np.ndarray, skip: np.ndarray) -> np.ndarray:
+        """New cuts of ``units``, each with one more skip than the cut before it."""
+        ids, taken = self.vocabulary.merge_short(units, [(*self._skips(b), s) if b >= 0 else () for b, s in zip(before.tolist(), skip.tolist())])
+        sizes = np.array([len(i) // 4 for i in ids], np.int64)
+        self.before, self.skip, self.taken = np.append(self.before, before), np.append(self.skip, skip), np.append(self.taken, taken)
+        self.ids = np.append(self.ids, np.frombuffer(b"".join(ids), np.int32))
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
+        return np.arange(len(self.taken) - len(ids), len(self.taken))
+
+    def _skips(self, cut: int) -> tuple[int, ...]:
+        before = self.before[cut]
+        return (*self._skips(before), int(self.skip[cut])) if before >= 0 else ()
+
+    def _unit(self, cut: int) -> str:
+        while self.before[cut] >= 0:
+            cut = self.before[cut]
+        return self.units[int(cut)]
+
+    def encode(self, units: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all units, with skips drawn by their keys, and how many each has."""
+        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for a in range(0, len(units), UNITS_AT_ONCE):
-            if len(self.ids) > CACHED_CUTS:
+            if len(self.taken) > CACHED_CUTS:
                 self.clear()
-            out += self._encode(units[a:a + UNITS_AT_ONCE], keys[a:a + UNITS_AT_ONCE])
-        return out
+            for values, new in zip((ids, sizes), self._encode(units[a:a + UNITS_AT_ONCE], keys[a:a + UNITS_AT_ONCE])):
+                values.append(new)
+        return np.concatenate(ids), np.concatenate(sizes)
 
-    def _encode(self, units: list[str], keys: np.ndarray) -> list[bytes]:
+    def _encode(self, units: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         new = [u for u in set(units).difference(self.whole) if len(u) <= SHORT_UNIT]
-        self.whole.update(zip(new, self._add(new, [()] * len(new))))
+        none = np.full(len(new), -1)
+        added = self._add(new, none, none).tolist()
+        self.whole.update(zip(new, added))
+        self.units.update(zip(added, new))
         cuts = np.array([self.whole.get(u, -1) for u in units], np.int64)
         going = np.flatnonzero(cuts >= 0)
         last, number = np.full(len(going), -1), 0
@@ -271,18 +290,38 @@ class KnownCuts:
             last = last + 1 + _merges_before_skip(keys[going], np.array([number]), self.dropout)
             inside = last < self.taken[cuts[going]]
             going, last = going[inside], last[inside]
-            wanted, at = np.unique(cuts[going] * MOST_TAKEN + last, return_inverse=True)
-            wanted = wanted.tolist()
-            new = [w for w in wanted if w not in self.further]
-            before = [divmod(w, MOST_TAKEN) for w in new]
-            self.further.update(zip(new, self._add([self.units[c] for c, _ in before],
-                                                   [(*self.skips[c], skip) for c, skip in before])))
-            cuts[going] = np.array([self.further[w] for w in wanted], np.int64)[at]
+            wanted = cuts[going] * MOST_TAKEN + last
+            places = np.searchsorted(self.further, wanted)
+            new = np.sort(wanted[np.append(self.further, -1)[places] != wanted])
+            if len(new):
+                new = new[np.append(True, new[1:] != new[:-1])]
+                before, skip = np.divmod(new, MOST_TAKEN)
+                added = self._add([self._unit(b) for b in before], before, skip)
+                places = np.searchsorted(self.further, new)
+                self.further, self.reached = np.insert(self.further, places, new), np.insert(self.reached, places, added)
+            cuts[going] = self.reached[np.searchsorted(self.further, wanted)]
             number += 1
-        out = [self.ids[c] if c >= 0 else b"" for c in cuts.tolist()]
-        for i in np.flatnonzero(cuts < 0).tolist():
-            out[i] = np.array(self.vocabulary.encode_unit(units[i], self.dropout, int(keys[i])), np.int32).tobytes()
-        return out
+        return self._joined(units, keys, cuts)
+
+    def _joined(self, units: list[str], keys: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each unit's cut, one after another; long units, which have none, are cut here."""
+        known = cuts >= 0
+        alone = {i: self.vocabulary.encode_unit(units[i], self.dropout, int(keys[i])) for i in np.flatnonzero(~known).tolist()}
+        sizes = np.where(known, self.starts[cuts + 1] - self.starts[cuts], 0)
+        for i, ids in alone.items():
+            sizes[i] = len(ids)
+        ends = np.cumsum(sizes)
+        # Where each unit's ids are kept, less where they go.
+        offsets = np.where(known, self.starts[cuts], 0) - (ends - sizes)
+        places = np.arange(sizes.sum()) + np.repeat(offsets, sizes)
+        if not alone:
+            return self.ids[places], sizes
+        out = np.zeros(len(places), np.int32)
+        from_known = np.repeat(known, sizes)
+        out[from_known] = self.ids[places[from_known]]
+        for i, ids in alone.items():
+            out[ends[i] - sizes[i]:ends[i]] = ids
+        return out, sizes
 
 
 def default_model() -> str:
@@ -290,6 +329,36 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _encoder(vocabulary: PieceVocabulary, dropout: float, seed: int):
+    known = KnownCuts(vocabulary, dropout)
+
+    def run(texts: pa.Array, ids: pa.Array) -> pa.ListArray:
+        sizes, parts = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
+        for first in range(0, len(texts), SLICE_ROWS):
+            slice_texts = texts.slice(first, SLICE_ROWS).to_pylist()
+            units = [UNIT.findall(" " + t) if t else [] for t in slice_texts]
+            own = np.array([xxhash.xxh64_intdigest(str(t if i is None else i), seed)
+                            for i, t in zip(ids.slice(first, SLICE_ROWS).to_pylist(), slice_texts)], np.uint64)
+            counts = np.array([len(u) for u in units])
+            ends = np.cumsum(counts)
+            keys = unit_keys(np.repeat(own, counts), np.arange(ends[-1]) - np.repeat(ends - counts, counts))
+            cut, lengths = known.encode([u for text in units for u in text], keys)
+            parts.append(cut)
+            sizes.append(np.diff(np.append(0, np.cumsum(lengths))[np.append(0, ends)]))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
+                                        pa.array(np.concatenate(parts)), mask=texts.is_null())
+
+    return run
+
+
+def _decoded(column: pa.ListArray, pieces: list[bytes]) -> list[bytes | None]:
+    return [b"".join(map(pieces.__getitem__, x.values.to_numpy(zero_copy_only=False).tolist()))[1:]
+            if x.is_valid else None for x in column]
+
+
+PIECES = StructField("pieces", ArrayType(IntegerType()))
+
+
 def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """``docs`` with ``pieces``, the ids of each whole ``text``.
 
@@ -299,32 +368,10 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float =
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def start():
-        known = KnownCuts(shared.value, dropout)
+        encode = _encoder(shared.value, dropout, seed)
+        return lambda batch: {"pieces": encode(batch.column("text"), batch.column("doc_id"))}
 
-        def run(batch):
-            offsets, parts, total = [0], [], 0
-            texts, ids = batch.column("text"), batch.column("doc_id").to_pylist()
-            for first in range(0, len(texts), SLICE_ROWS):
-                slice_texts = texts.slice(first, SLICE_ROWS).to_pylist()
-                units = [UNIT.findall(" " + t) if t else [] for t in slice_texts]
-                own = np.array([xxhash.xxh64_intdigest(str(t if i is None else i), seed)
-                                for i, t in zip(ids[first:first + SLICE_ROWS], slice_texts)], np.uint64)
-                sizes = np.array([len(u) for u in units])
-                ends = np.cumsum(sizes)
-                keys = unit_keys(np.repeat(own, sizes), np.arange(ends[-1]) - np.repeat(ends - sizes, sizes))
-                cuts = known.encode([u for text in units for u in text], keys)
-                for a, b in zip((ends - sizes).tolist(), ends.tolist()):
-                    parts.append(np.frombuffer(b"".join(cuts[a:b]), np.int32))
-                    total += len(parts[-1])
-                    offsets.append(total)
-            empty = [np.zeros(0, np.int32)]
-            return {"pieces": pa.ListArray.from_arrays(
-                pa.array(offsets, pa.int32()), pa.array(np.concatenate(parts or empty)),
-                mask=texts.is_null())}
-
-        return run
-
-    return add_columns(docs, StructType([StructField("pieces", ArrayType(IntegerType()))]), start)
+    return add_columns(docs, StructType([PIECES]), start, ROWS_AT_ONCE)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -332,22 +379,26 @@ def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.bytes)
 
     def start():
-        pieces = shared.value
+        return lambda batch: {"decoded": pa.array(_decoded(batch.column("pieces"), shared.value), pa.binary()).cast(pa.string())}
 
-        def run(batch):
-            column = batch.column("pieces")
-            texts = [b"".join(map(pieces.__getitem__, x.values.to_numpy(zero_copy_only=False).tolist()))[1:]
-                     if x.is_valid else None for x in column]
-            return {"decoded": pa.array(texts, pa.binary()).cast(pa.string())}
+    return add_columns(encoded, StructType([StructField("decoded", StringType())]), start, ROWS_AT_ONCE)
 
-        return run
 
-    return add_columns(encoded, StructType([StructField("decoded", StringType())]), start)
+def round_trip(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+    """``docs`` with ``pieces`` as in :func:`encode_pieces`, their number ``n_pieces``, and
+    ``lossless``, whether they decode to the text again (null for null texts)."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def start():
+        encode = _encoder(shared.value, dropout, seed)
+
+        def run(batch):
+            texts = batch.column("text")
+            pieces = encode(texts, batch.column("doc_id"))
+            same = [a if a is None else a == b for a, b in zip(_decoded(pieces, shared.value.bytes), utf8_values(texts))]
+            return {"pieces": pieces, "n_pieces": pieces.value_lengths(), "lossless": pa.array(same, pa.bool_())}
 
+        return run
 
-def round_trip(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float = 0.1, seed: int = 0) -> DataFrame:
-    """``docs`` encoded with merge-dropout, with ``n_pieces`` and ``lossless``,
-    whether they decode to the text again (null for null texts)."""
-    encoded = decode_pieces(encode_pieces(docs, vocabulary, dropout, seed), vocabulary)
-    return encoded.withColumn("n_pieces", F.size("pieces")).withColumn(
-        "lossless", F.col("decoded") == F.col("text")).drop("decoded")
+    added = StructType([PIECES, StructField("n_pieces", IntegerType()), StructField("lossless", BooleanType())])
+    return add_columns(docs, added, start, ROWS_AT_ONCE)
