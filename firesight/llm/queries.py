@@ -51,7 +51,8 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     one of seven folds of ids is ``held_out`` from what they learn."""
     docs = read_corpus_table(spark, root, "documents").select("doc_id", "text")
     held_out = _fold(7) == 2
-    return text_scoring.score_texts(docs, docs.filter(~held_out)).withColumn("held_out", held_out)
+    scored = text_scoring.score_texts(docs, docs.filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
