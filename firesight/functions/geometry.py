@@ -173,13 +173,16 @@ def point_in_filled_shape(poly_edges: Column, px: Column, py: Column) -> Column:
 
 
 def point_in_triangle(px, py, x1, y1, x2, y2, x3, y3) -> Column:
-    """Point inside or on a triangle of either winding."""
+    """Point inside or on a triangle of either winding; one without area is a
+    line or a point, and holds only what lies on it."""
     d1 = _orient(x1, y1, x2, y2, px, py)
     d2 = _orient(x2, y2, x3, y3, px, py)
     d3 = _orient(x3, y3, x1, y1, px, py)
     has_neg = (d1 < 0) | (d2 < 0) | (d3 < 0)
     has_pos = (d1 > 0) | (d2 > 0) | (d3 > 0)
-    return ~(has_neg & has_pos)
+    in_box = (px.between(F.least(x1, x2, x3), F.greatest(x1, x2, x3))
+              & py.between(F.least(y1, y2, y3), F.greatest(y1, y2, y3)))
+    return ~(has_neg & has_pos) & in_box
 
 
 def triangle_meets_shape(shape: Column, edges: Column, poly_edges: Column,
@@ -256,11 +259,31 @@ def circle_ring(x: Column, y: Column, radius: float, sides: int = 32) -> Column:
 def format_coord(v: Column) -> Column:
     """Shortest round-trip decimal text of a double, never in exponent form."""
     s = v.cast("string")
-    plain = F.regexp_replace(s, r"\.0$", "")
-    # exponent form: go through an exact decimal and trim trailing zeros
-    dec = v.cast(T.DecimalType(38, 30)).cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(dec, r"0+$", ""), r"\.$", "")
-    return F.when(F.instr(s, "E") > 0, trimmed).otherwise(plain)
+    # Exponent form, d.dddE-x: move the point in the text, as no decimal type holds all doubles.
+    digits = F.regexp_replace(F.regexp_extract(s, r"(\d+(\.\d+)?)E", 1), r"\.(0$)?", "")
+    places = F.regexp_extract(s, r"E(.+)", 1).try_cast("int")
+    moved = (F.when(places < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -places - 1), digits))
+             .when(F.length(digits) <= places + 1, F.rpad(digits, places + 1, "0"))
+             .otherwise(F.concat(F.substr(digits, F.lit(1), places + 1), F.lit("."), F.substr(digits, places + 2))))
+    return F.when(F.instr(s, "E") > 0, F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), moved)
+                  ).otherwise(F.regexp_replace(s, r"\.0$", ""))
+
+
+def distance_to_shape(poly_edges: Column, px: Column, py: Column) -> Column:
+    """Planar distance from a point to a shape's area, in degrees of latitude: degrees of
+    longitude shrink with the cosine of the point's latitude.  0 inside and on an edge;
+    null for a shape without edges."""
+    shrink = F.cos(F.radians(py))
+
+    def to_edge(e):
+        ax, ay, bx, by = (e["ax"] - px) * shrink, e["ay"] - py, (e["bx"] - px) * shrink, e["by"] - py
+        dx, dy = bx - ax, by - ay
+        length = dx * dx + dy * dy
+        at = F.when(length > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), -(ax * dx + ay * dy) / length))).otherwise(0.0)
+        return F.hypot(ax + at * dx, ay + at * dy)
+
+    nearest = F.array_min(F.transform(F.flatten(poly_edges), to_edge))
+    return F.when(shape_contains_point(poly_edges, px, py), 0.0).otherwise(nearest)
 
 
 def _ring_wkt(ring: Column) -> Column:

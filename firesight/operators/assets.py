@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import cells as C
 from ..functions import geometry as G
 from ..functions.text import title_case
-from .spatial import grid_pairs
+from .spatial import BOX, estimated_bytes, grid_pairs
 
 ASSET_RES = 7
 OVERVIEW_RES = 4
@@ -30,25 +30,33 @@ OTHER_CATEGORY = ("Civic/Other", (112, 128, 144, 200))
 AT_RISK_COLOR = (255, 255, 0, 255)
 
 
-def label_buildings(footprints: DataFrame, pois: DataFrame, **join_opts) -> DataFrame:
-    """One row per (footprint, POI) with the POI strictly inside the shape.
+def contained_pois(footprints: DataFrame, pois: DataFrame, carry: tuple[str, ...] = (), **join_opts) -> DataFrame:
+    """One row per (footprint, POI) with the POI strictly inside the shape, and the
+    footprint's shape, box and ``carry`` columns.
 
-    ``footprints``: line_id, shape and box; ``pois``: element_type, id, lat,
-    lon, type, name.  POIs are the probe side (a point covers one grid
-    cell); footprints are the build side, their per-polygon edges computed
-    once before the join.
+    ``footprints``: line_id, shape and box; ``pois``: element_type, id, lat, lon, type,
+    name.  The smaller side, by the optimizer's estimate, is sent to the other: there are
+    far fewer POIs than buildings, so buildings stay where they are.
     """
-    fp = footprints.select("line_id", "shape", "xmin", "ymin", "xmax", "ymax",
-                           G.shape_polygon_edges(F.col("shape")).alias("poly_edges"))
+    fp = footprints.select("line_id", "shape", *carry, *BOX)
     pt = pois.select(F.col("element_type"), F.col("id").cast("long").alias("element_id"),
                      F.col("lat").alias("poi_y"), F.col("lon").alias("poi_x"),
                      F.col("type").alias("building_type"), F.col("name").alias("building_name"),
                      F.col("lon").alias("xmin"), F.col("lat").alias("ymin"),
                      F.col("lon").alias("xmax"), F.col("lat").alias("ymax"))
-    join_opts.setdefault("levels", [0])
-    pairs = grid_pairs(pt, fp, probe_key=["element_type", "element_id"], **join_opts)
-    hit = G.shape_contains_point(F.col("poly_edges"), F.col("poi_x"), F.col("poi_y"))
-    return pairs.filter(hit).select("line_id", "element_type", "element_id", "building_type", "building_name")
+    if (estimated_bytes(footprints) or 0) < (estimated_bytes(pois) or 0):
+        pairs = grid_pairs(pt, fp, probe_key=["element_type", "element_id"], levels=[0], **join_opts)
+        side = "b_"
+    else:
+        pairs, side = grid_pairs(fp, pt, probe_key=["line_id"], **join_opts), "p_"
+    hit = G.shape_contains_point(G.shape_polygon_edges(F.col("shape")), F.col("poi_x"), F.col("poi_y"))
+    return pairs.filter(hit).select("line_id", "element_type", "element_id", "building_type", "building_name",
+                                    *carry, "shape", *[F.col(side + c).alias(c) for c in BOX])
+
+
+def label_buildings(footprints: DataFrame, pois: DataFrame, **join_opts) -> DataFrame:
+    """The labels of :func:`contained_pois`, without shapes."""
+    return contained_pois(footprints, pois, **join_opts).drop("shape", *BOX)
 
 
 def with_centroid_cell(shapes: DataFrame, res: int = ASSET_RES, out: str = "h3_res7") -> DataFrame:
@@ -64,10 +72,7 @@ def build_assets(footprints: DataFrame, pois: DataFrame, **join_opts) -> DataFra
     Footprints carry the ``multi`` flag so the stored WKT keeps the
     geometry type it was delivered as.
     """
-    labels = label_buildings(footprints, pois, **join_opts)
-    fp = footprints.select("line_id", "multi", "shape", "xmin", "ymin", "xmax", "ymax")
-    assets = labels.join(fp, "line_id")
-    assets = with_centroid_cell(assets)
+    assets = with_centroid_cell(contained_pois(footprints, pois, ("multi",), **join_opts))
     assets = assets.withColumn("wkt", G.shape_wkt(F.col("shape"), F.col("multi")))
     return assets.filter(F.col("h3_res7").isNotNull())
 
@@ -79,11 +84,11 @@ ASSET_COLUMNS = ["line_id", "element_type", "element_id", "building_type", "buil
 def write_assets(assets: DataFrame, path: str) -> DataFrame:
     """Replace the asset table (a new version), one folder per cell.
 
-    Rows are first clustered by cell so each task writes few cell folders
-    (one file per cell and task instead of a file per cell in every task).
+    Rows are first clustered by cell, so each task writes few cell folders; a cell
+    with very many assets is split over several tasks.
     """
     from ..sources.versions import write_version
-    target = write_version(assets.repartition("h3_res7").write.partitionBy("h3_res7"), path)
+    target = write_version(assets.hint("rebalance", F.col("h3_res7")).write.partitionBy("h3_res7"), path)
     return assets.sparkSession.read.schema(assets.schema).parquet(target)
 
 
@@ -149,8 +154,11 @@ def load_neighborhood(assets: DataFrame, center_lat: float | None = None,
 
 
 def filter_viewport(assets: DataFrame, lat: float, lon: float, margin: float = 0.05) -> DataFrame:
-    """Assets whose footprint centroid lies strictly inside the square."""
-    d = assets.withColumn("__c", G.shape_centroid(F.col("shape")))
+    """Assets whose footprint centroid lies strictly inside the square.  The stored boxes
+    that miss the square, and so the centroids in them, are left out by the scan."""
+    near = assets.filter((F.col("xmin") < lon + margin) & (F.col("xmax") > lon - margin)
+                         & (F.col("ymin") < lat + margin) & (F.col("ymax") > lat - margin))
+    d = near.withColumn("__c", G.shape_centroid(F.col("shape")))
     c = F.col("__c")
     return d.filter((c["y"] > lat - margin) & (c["y"] < lat + margin)
                     & (c["x"] > lon - margin) & (c["x"] < lon + margin)).drop("__c")

@@ -85,7 +85,7 @@ def prefix_box(df: DataFrame, p: str) -> DataFrame:
 
 def grid_pairs(probe: DataFrame, build: DataFrame, *, probe_key: list[str],
                cell: float = DEFAULT_CELL, max_level: int = DEFAULT_MAX_LEVEL,
-               levels: list[int] | None = None, strategy: str = "auto",
+               levels: list[int] | None = None, on: tuple[str, str] | None = None, strategy: str = "auto",
                broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Candidate pairs whose boxes overlap (touching counts), each once.
@@ -93,7 +93,8 @@ def grid_pairs(probe: DataFrame, build: DataFrame, *, probe_key: list[str],
     ``probe`` and ``build`` must have the four box columns and otherwise
     distinct column names; the result has all columns of both, with the
     boxes renamed ``p_xmin`` ... and ``b_xmin`` ....  ``probe_key`` names
-    columns that identify a probe row (used to salt hot cells).  Exact
+    columns that identify a probe row (used to salt hot cells).  ``on`` names
+    a column of each side that must be equal too, such as a time slot.  Exact
     predicates are left to the caller.
     """
     if strategy not in ("auto", "broadcast", "shuffle"):
@@ -122,12 +123,13 @@ def grid_pairs(probe: DataFrame, build: DataFrame, *, probe_key: list[str],
     use_broadcast = strategy == "broadcast" or (
         strategy == "auto" and est is not None and est * fan <= broadcast_limit)
     keys = [F.col("p_level") == F.col("b_level"), F.col("p_cx") == F.col("b_cx"), F.col("p_cy") == F.col("b_cy")]
+    keys += [F.col(on[0]) == F.col(on[1])] if on else []
     if use_broadcast:
         joined = pr.join(F.broadcast(bd), keys, "inner")
     elif probe.isStreaming:
         joined = pr.join(bd, keys, "inner")
     else:
-        joined = _salted_join(pr, bd, probe_key, hot_rows)
+        joined = _salted_join(pr, bd, keys, probe_key, hot_rows)
 
     s = _cell_size(F.col("p_level"), cell)
     ref_x = F.greatest(F.col("p_xmin"), F.col("b_xmin"))
@@ -139,7 +141,7 @@ def grid_pairs(probe: DataFrame, build: DataFrame, *, probe_key: list[str],
     return joined.filter(keep).drop(*[c for c in drop if c in joined.columns])
 
 
-def _salted_join(pr: DataFrame, bd: DataFrame, probe_key: list[str], hot_rows: int) -> DataFrame:
+def _salted_join(pr: DataFrame, bd: DataFrame, keys: list[Column], probe_key: list[str], hot_rows: int) -> DataFrame:
     """Shuffle join on the cell key, splitting cells with many probe rows."""
     cellk = ["p_level", "p_cx", "p_cy"]
     hot = (pr.groupBy(*cellk).count().filter(F.col("count") > hot_rows)
@@ -151,6 +153,4 @@ def _salted_join(pr: DataFrame, bd: DataFrame, probe_key: list[str], hot_rows: i
     hot_b = hot.withColumnsRenamed({"p_level": "b_level", "p_cx": "b_cx", "p_cy": "b_cy", "p_salts": "b_salts"})
     bd = bd.join(F.broadcast(hot_b), ["b_level", "b_cx", "b_cy"], "left")
     bd = bd.withColumn("b_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("b_salts"), F.lit(1)) - 1)))
-    keys = [F.col("p_level") == F.col("b_level"), F.col("p_cx") == F.col("b_cx"),
-            F.col("p_cy") == F.col("b_cy"), F.col("p_salt") == F.col("b_salt")]
-    return pr.join(bd, keys, "inner")
+    return pr.join(bd, [*keys, F.col("p_salt") == F.col("b_salt")], "inner")

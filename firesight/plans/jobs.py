@@ -23,6 +23,10 @@ from ..sources.messages import parse_messages
 from ..sources.tables import read_table, table_path
 from ..operators import alerts as AL
 from ..operators import feeds as FD
+from ..operators import followups
+from ..operators.incidents import incident_ids, incident_report
+from ..operators.nearest import nearest_shapes
+from ..operators.stream_progress import batch_lag
 from ..sources.alert_store import AlertStore
 from ..functions import geometry as G
 from ..functions.text import read_iso_utc
@@ -392,10 +396,10 @@ def enrich_weather(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> Da
                       "wind_direction_deg", "request_id")
 
 
-def satellite_events(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+def satellite_events(spark: SparkSession, root: str, now: str = DEFAULT_NOW, extra: tuple[str, ...] = ()) -> DataFrame:
     events = FD.hotspot_events(hotspot_rows(spark, root), now)
     out = FD.enrich(events, normalize_weather(spark, root))
-    return out.select(*FD.EVENT_FIELDS, "acq_ts")
+    return out.select(*FD.EVENT_FIELDS, "acq_ts", *extra)
 
 
 def ingest_hotspot_feed(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
@@ -492,7 +496,7 @@ def persist_alert_stream(spark: SparkSession, root: str) -> DataFrame:
 def dedup_hotspot_stream(spark: SparkSession, root: str, horizon: str = "2 days") -> DataFrame:
     from ..streaming.hotspots import run_dedup_stream, stream_paths
     sink, ck = stream_paths(job_path(spark, "hotspot_dedup_stream", root))
-    return run_dedup_stream(spark, stream_source_path(spark, table_path(root, "hotspot_rows")), sink, ck, horizon)
+    return run_dedup_stream(spark, stream_source_path(spark, table_path(root, "hotspot_rows")), sink, ck, horizon=horizon)
 
 
 def hotspot_feed_stream(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
@@ -541,3 +545,56 @@ def alert_density(spark: SparkSession, root: str, res: int = A.OVERVIEW_RES) ->
     live = live_alerts(spark, root).select("fire_lat", "fire_lon")
     cells = C.with_cell(live, "fire_lat", "fire_lon", res, "cell")
     return cells.groupBy(F.col("cell").alias("h3_cell")).agg(F.count(F.lit(1)).alias("alert_count"))
+
+
+# ---------------------------------------------------------------- gaps, incidents, lag
+
+def uncovered_services(spark: SparkSession, root: str) -> DataFrame:
+    """Essential services in no footprint, for which no fire alerts, each with the nearest
+    footprint."""
+    shapes, pois = stored_footprints(spark, root), normalize_pois(spark, root)
+    pois = pois.withColumn("element_id", F.col("id").cast("long"))
+    covered = A.label_buildings(shapes, pois).select("element_type", "element_id")
+    left = pois.join(covered, ["element_type", "element_id"], "left_anti").select(
+        "element_type", "element_id", "type", "name", "lat", "lon", F.col("lon").alias("x"), F.col("lat").alias("y")).checkpoint()
+    return nearest_shapes(left, shapes, ["element_type", "element_id"]).drop("x", "y")
+
+
+def fire_incidents(spark: SparkSession, root: str, radius_m: float = 1000.0, gap_h: float = 24.0,
+                   now: str = DEFAULT_NOW) -> DataFrame:
+    """Satellite detections grouped into incidents, with extent, duration and the number
+    of assets they threaten."""
+    events = satellite_events(spark, root, now).checkpoint()
+    hits = R.cones_meet_assets(R.wind_cones(events), asset_table(spark, root), ["event_id"])
+    return incident_report(incident_ids(events, radius_m, gap_h), hits)
+
+
+def stream_lag(spark: SparkSession, root: str, target_s: float = 30.0, record: str | None = None) -> DataFrame:
+    """Per micro-batch of the risk stream, the delay from a message's arrival to the output
+    of its alerts.  ``record`` is the folder that a running stream records its batches in;
+    without one, the landed record is read."""
+    batches = spark.read.parquet(record) if record else read_table(spark, root, "risk_batches")
+    alerts = assets_at_risk(spark, root).groupBy("msg_id").agg(F.count(F.lit(1)).alias("alerts"))
+    arrivals = read_table(spark, root, "fire_messages").select("msg_id", "arrival_ts")
+    return batch_lag(batches, alerts.join(arrivals, "msg_id"), target_s)
+
+
+def cone_hindcast(spark: SparkSession, root: str, hours: float = 24.0, now: str = DEFAULT_NOW) -> DataFrame:
+    """Per satellite event, how many fires followed near it, and how many of them inside
+    its wind cone."""
+    events = satellite_events(spark, root, now, extra=("request_id",)).checkpoint()
+    cones = R.wind_cones(events).withColumn("wind_known", F.col("request_id").isNotNull())
+    return followups.followers(cones, hours)
+
+
+def sensor_health(spark: SparkSession, root: str, radius_m: float = 1000.0, window_h: float = 12.0,
+                  now: str = DEFAULT_NOW) -> DataFrame:
+    """Per ground sensor, its longest silence and how many of its fires a satellite saw."""
+    messages = read_table(spark, root, "fire_messages").filter(F.col("msg_key").isNotNull())
+    fires = R.filter_fires(parse_messages(messages, keep=("msg_key",))).select(
+        F.col("msg_key").alias("sensor_id"), "event_id", "latitude", "longitude", read_iso_utc(F.col("event_time")).alias("seen_at"))
+    fires = fires.filter("event_id IS NOT NULL").distinct().checkpoint()
+    confirmed = followups.confirmed_fires(fires, hotspots_to_events(spark, root, now), radius_m, window_h)
+    counts = [df.groupBy("sensor_id").agg(F.count_distinct("event_id").alias(name)) for df, name in ((fires, "fires"), (confirmed, "confirmed"))]
+    report = followups.silences(messages.select(F.col("msg_key").alias("sensor_id"), "arrival_ts"))
+    return report.join(counts[0], "sensor_id", "left").join(counts[1], "sensor_id", "left").fillna(0, ["fires", "confirmed"])

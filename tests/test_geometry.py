@@ -109,3 +109,19 @@ def test_grid_join_equals_brute_force(spark):
         got = grid_pairs(probe, b, probe_key=["tid"], cell=cell, strategy=strategy, hot_rows=3).filter(hit)
         assert sorted((r.tid, r.k) for r in got.select("tid", "k").collect()) == brute
     assert len(brute) > 10
+
+
+def test_coordinates_of_any_size_are_written_plainly(spark):
+    from decimal import Decimal
+
+    values = [1e9, -1.05e9, 123456789.25, 1e-5, -1.05e-7, 1.7976931348623157e308, 2.5e-300, 1e21, 37.25, -0.5]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for v, text in df.select("v", G.format_coord(F.col("v"))).collect():
+        assert float(text) == v and "E" not in text
+        assert Decimal(text) == Decimal(repr(v)) and text == format(Decimal(repr(v)).normalize(), "f")
+
+
+def test_a_cone_without_length_holds_one_point(spark):
+    x = [F.lit(1.0), F.lit(2.0)] * 3
+    df = spark.createDataFrame([(1.0, 2.0), (1.0, 2.1), (0.0, 0.0)], "px double, py double")
+    assert [r[0] for r in df.select(G.point_in_triangle(F.col("px"), F.col("py"), *x)).collect()] == [True, False, False]

@@ -35,3 +35,16 @@ def test_spatial_joins_are_equi_joins(spark, sf001):
         plan = _plan(df)
         assert "NestedLoop" not in plan and "Cartesian" not in plan
         assert "HashJoin" in plan or "SortMergeJoin" in plan
+
+
+def test_buildings_stay_put_where_pois_are_few(spark, sf001, tmp_path):
+    """Neither labelling nor asset preparation shuffles footprints or joins them twice."""
+    J.normalize_pois(spark, sf001).write.parquet(str(tmp_path / "pois"))
+    shapes, pois = J.stored_footprints(spark, sf001), spark.read.parquet(str(tmp_path / "pois"))
+    for df in (A.label_buildings(shapes, pois), A.build_assets(shapes, pois)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Join") == 1 and "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_the_viewport_reaches_the_scan(spark, sf0001):
+    assert "LessThan(xmin,-119.95" in _plan(A.filter_viewport(J.asset_table(spark, sf0001), 37.0, -120.0))

@@ -154,3 +154,46 @@ def test_published_messages_read_back_whole(spark, tmp_path):
     messages = spark.createDataFrame([('{"event_id": "known"}',), ("broken",)], "value string")
     out = append_events(events, messages, str(tmp_path / "feed"))
     assert sorted(map(tuple, parse_messages(out, keep=()).collect())) == [row("a"), row("b")]
+
+
+def test_running_stream_records_its_batches(spark, sf0001, tmp_path):
+    """The stream runs until stopped; messages that land meanwhile are made up."""
+    import time
+
+    from firesight.plans import jobs
+    from firesight.streaming.risk import start_alert_stream
+
+    landed, record = str(tmp_path / "landed"), str(tmp_path / "record")
+    messages = spark.read.parquet(f"{sf0001}/fire_messages.parquet")
+    part = lambda k: messages.filter(f"msg_id % 2 = {k}").coalesce(1).write.mode("append").parquet(landed)
+    part(0)
+    query = start_alert_stream(spark, landed, jobs.asset_table(spark, sf0001), str(tmp_path / "sink"), str(tmp_path / "checkpoint"),
+                               trigger={"processingTime": "1 second"}, record=record)
+
+    def finished(n):
+        for _ in range(240):
+            rows = [r for r in spark.read.parquet(record).orderBy("progress_id").collect() if r.output_at]
+            if len(rows) >= n:
+                return rows
+            time.sleep(0.5)
+        raise AssertionError(f"{len(rows)} batches recorded; the stream says {query.exception()}")
+
+    try:
+        finished(1)
+        part(1)
+        rows = finished(2)
+        assert query.isActive
+    finally:
+        query.stop()
+    ids = [[r.msg_id for r in messages.filter(f"msg_id % 2 = {k}").collect()] for k in (0, 1)]
+    assert [(r.first_msg_id, r.last_msg_id) for r in rows] == [(min(i), max(i)) for i in ids]
+    assert rows[0].batch_id < rows[1].batch_id and all(r.started_at < r.output_at for r in rows)
+    lag = jobs.stream_lag(spark, sf0001, record=record).collect()
+    assert {r.batch_id for r in lag} == {r.batch_id for r in rows}
+
+
+def test_dedup_job_gives_one_row_per_hotspot(spark, sf0001):
+    from firesight.plans import jobs
+    rows = jobs.dedup_hotspot_stream(spark, sf0001).collect()
+    known = {tuple(r) for r in jobs.new_hotspots(spark, sf0001).select("event_id", "line_id").collect()}
+    assert rows and len({r.event_id for r in rows}) == len(rows) and {(r.event_id, r.line_id) for r in rows} <= known
