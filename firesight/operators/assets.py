@@ -44,7 +44,7 @@ def contained_pois(footprints: DataFrame, pois: DataFrame, carry: tuple[str, ...
                      F.col("type").alias("building_type"), F.col("name").alias("building_name"),
                      F.col("lon").alias("xmin"), F.col("lat").alias("ymin"),
                      F.col("lon").alias("xmax"), F.col("lat").alias("ymax"))
-    if (estimated_bytes(footprints) or 0) < (estimated_bytes(pois) or 0):
+    if estimated_bytes(footprints) < estimated_bytes(pois):
         pairs = grid_pairs(pt, fp, probe_key=["element_type", "element_id"], levels=[0], **join_opts)
         side = "b_"
     else:

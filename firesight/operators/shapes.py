@@ -46,7 +46,7 @@ def zone_pairs(zones: DataFrame, shapes: DataFrame, width: float, strategy: str
                           G.shape_edges(F.col("shape")).alias("edges"),
                           G.shape_polygon_edges(F.col("shape")).alias("poly_edges"))
     probe, build, key = buildings, areas, "line_id"
-    if (estimated_bytes(shapes) or 0) < (estimated_bytes(zones) or 0):
+    if estimated_bytes(shapes) < estimated_bytes(zones):
         probe, build, key = areas, buildings, "ignition_id"
     pairs = grid_pairs(probe, build, probe_key=[key], levels=[level_for(width)], strategy=strategy, **join_opts)
     hit = G.ring_meets_shape(F.col("ring"), F.col("ring_edges"), F.col("shape"), F.col("edges"),

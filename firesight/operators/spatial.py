@@ -13,7 +13,7 @@ grid duplicates without any ``distinct`` and keeps real duplicates.
 Physical strategy:
 
 * ``broadcast`` when the exploded build side is provably small (the
-  optimizer's size estimate of the input, times the level fan-out, under
+  optimizer's size estimate of the input, unpacked and times the level fan-out, under
   ``broadcast_limit``): probe rows never move, so a hot cell on the probe
   side costs nothing extra.
 * otherwise a shuffle join on the cell key.  Cells that hold more than
@@ -41,17 +41,16 @@ DEFAULT_CELL = 0.01
 DEFAULT_MAX_LEVEL = 5
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 DEFAULT_HOT_ROWS = 200_000
+# Times its files' size that a table takes in memory: columns unpacked, edges listed.
+UNPACKED = 8
 # Cells end here on either side of 0, so boxes of any width have few; what lies
 # further out is in the last cell.
 FARTHEST = 400.0
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of a DataFrame, or None if unknown."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame; that of a stored table is its files' size."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _cell_size(level: Column, cell: float) -> Column:
@@ -118,10 +117,9 @@ def grid_pairs(probe: DataFrame, build: DataFrame, *, probe_key: list[str],
     pr = _explode_cells(pr, "p_", cell)
     bd = _explode_cells(bd, "b_", cell)
 
-    est = estimated_bytes(build)
-    fan = 2 * len(levels)
+    fan = 2 * len(levels) * UNPACKED
     use_broadcast = strategy == "broadcast" or (
-        strategy == "auto" and est is not None and est * fan <= broadcast_limit)
+        strategy == "auto" and estimated_bytes(build) * fan <= broadcast_limit)
     keys = [F.col("p_level") == F.col("b_level"), F.col("p_cx") == F.col("b_cx"), F.col("p_cy") == F.col("b_cy")]
     keys += [F.col(on[0]) == F.col(on[1])] if on else []
     if use_broadcast:
