@@ -98,23 +98,53 @@ ADDED = (
 )
 
 
-def _finds(kind: Kind, order: int, text: Column) -> Column:
-    """All valid matches of a kind, as structs sorted by place."""
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    pairs = F.zip_with(matches, F.split(text, kind.pattern),
-                       lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string,near:string>>")
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _runs(items: Column) -> Column:
+    """``items`` cut into runs, about as many as each run is long.
+
+    Adding to an array copies it, so arrays are built run by run: the work then
+    grows little faster than the number of items."""
+    width = F.greatest(F.ceil(F.sqrt(F.size(items))), F.lit(1)).cast("int")
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), width), lambda _: F.size(items) > 0)
+    return F.transform(starts, lambda start: F.slice(items, start, width))
+
+
+def _placed(pairs: Column) -> Column:
+    """Valid matches with their places, from all matches with the text before each."""
+    runs = F.transform(_runs(pairs), lambda run: F.struct(run.alias("pairs"), F.aggregate(
+        run, F.lit(0), lambda n, pair: n + F.length(pair["gap"]) + F.length(pair["value"])).alias("length")))
+    no_runs = F.array().cast("array<struct<at:int,pairs:array<struct<value:string,gap:string,valid:boolean>>>>")
+    no_finds = F.array().cast("array<struct<start:int,end:int,value:string,near:string>>")
+
+    def place_run(seen, run):
+        placed = F.struct(seen["at"].alias("at"), run["pairs"].alias("pairs"))
+        return F.struct((seen["at"] + run["length"]).alias("at"),
+                        F.concat(seen["runs"], F.array(placed)).alias("runs"))
 
     def place(seen, pair):
         start = seen["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         find = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"),
                         F.right(pair["gap"], F.lit(NEAR_CHARS)).alias("near"))
-        return F.when(pair["value"].isNull(), seen).otherwise(
-            F.struct(end.alias("at"), F.concat(seen["finds"], F.array(find)).alias("finds")))
+        return F.struct(end.alias("at"), F.when(pair["valid"], F.concat(seen["finds"], F.array(find)))
+                        .otherwise(seen["finds"]).alias("finds"))
+
+    runs = F.aggregate(runs, F.struct(F.lit(0).alias("at"), no_runs.alias("runs")), place_run, lambda seen: seen["runs"])
+    return F.flatten(F.transform(runs, lambda run: F.aggregate(
+        run["pairs"], F.struct(run["at"].alias("at"), no_finds.alias("finds")), place, lambda seen: seen["finds"])))
 
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("finds")), place,
-                         lambda seen: seen["finds"])
+
+def _finds(kind: Kind, order: int, text: Column) -> Column:
+    """All valid matches of a kind, as structs sorted by place."""
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    pairs = F.zip_with(matches, F.split(text, kind.pattern), lambda value, gap: F.struct(
+        value.alias("value"), gap.alias("gap"), kind.valid(value).alias("valid")))
+    # The text after the last match has no match of its own.
+    placed = _with(F.filter(pairs, lambda pair: pair["value"].isNotNull()), _placed)
     sure = BASE_SCORE + (CHECKED if kind.checked else 0.0)
 
     def scored(find):
@@ -122,7 +152,7 @@ def _finds(kind: Kind, order: int, text: Column) -> Column:
         return F.struct(find["start"].alias("start"), F.lit(order).alias("order"), find["end"].alias("end"),
                         F.lit(kind.name).alias("kind"), F.when(near, sure + IN_CONTEXT).otherwise(sure).alias("score"))
 
-    kept = F.transform(F.filter(placed, lambda find: kind.valid(find["value"])), scored)
+    kept = F.transform(placed, scored)
     kept = F.filter(kept, lambda find: find["score"] >= kind.least) if kind.least else kept
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,score:double>>")
     return F.when(text.rlike(kind.needs), kept).otherwise(none)
@@ -140,13 +170,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     texts hold nothing.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = docs.drop("base", "finds")
-    base = F.array_sort(F.concat(*[_finds(k, i, text) for i, k in enumerate(BASE)]))
+    docs = docs.drop("base", "finds").withColumn(
+        "base", F.array_sort(F.concat(*[_finds(k, i, text) for i, k in enumerate(BASE)])))
     more = F.concat(*[_finds(k, i, text) for i, k in enumerate(ADDED, len(BASE))])
-    docs = docs.withColumns({"base": base, "_more": more})
-    apart = F.filter("_more", lambda m: ~F.exists(
-        "base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return docs.withColumn("finds", F.array_sort(F.concat("base", apart))).drop("_more")
+    runs = F.transform(_runs(F.col("base")), lambda run: F.struct(
+        run[0]["start"].alias("start"), F.array_max(F.transform(run, lambda b: b["end"])).alias("end"), run.alias("finds")))
+
+    def meets(find):
+        return lambda other: (other["start"] < find["end"]) & (find["start"] < other["end"])
+
+    apart = _with(runs, lambda runs: F.filter(more, lambda m: ~F.exists(
+        runs, lambda run: meets(m)(run) & F.exists(run["finds"], meets(m)))))
+    return docs.withColumn("finds", F.array_sort(F.concat("base", apart)))
 
 
 def span_list(finds: str) -> Column:

@@ -220,6 +220,16 @@ def test_account_numbers_end_before_the_next_word(spark):
     assert [found[i] for i in range(len(texts))] == [[n] for n in numbers for _ in after] + [[], []]
 
 
+def test_personal_data_in_long_texts(spark):
+    # Made up for the test: short numbers, long ones, addresses, and published example account numbers.
+    texts = ["12, " * 250_000, "7" * 1_000_000, "a@b.cd, DE89 3704 0044 0532 0130 00; " * 20_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("_more", F.lit("kept"))
+    got = {r.doc_id: r for r in pii.find_personal_data(rows).collect()}
+    assert not got[0].finds and not got[1].finds and got[0]["_more"] == "kept"
+    want = [(37 * i + at, kind, 37 * i + end) for i in range(20_000) for at, kind, end in ((0, "email", 6), (8, "iban", 35))]
+    assert [(f.start, f.kind, f.end) for f in got[2].finds] == want
+
+
 def test_word_counts_and_model(spark):
     pattern = [f"a{i % 5} b{i % 5} c{i % 5}" for i in range(300)]
     train = spark.createDataFrame(list(enumerate(pattern)), "doc_id long, text string")
