@@ -402,13 +402,17 @@ def satellite_events(spark: SparkSession, root: str, now: str = DEFAULT_NOW, ext
     return out.select(*FD.EVENT_FIELDS, "acq_ts", *extra)
 
 
-def ingest_hotspot_feed(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
-    """Landed polls to weather-enriched first-sighting events, published as
-    JSON messages to the fire event feed (a folder per input)."""
+def ingest_hotspot_feed(spark: SparkSession, root: str, now: str = DEFAULT_NOW, feed: str | None = None) -> DataFrame:
+    """Landed polls to weather-enriched first-sighting events, published as JSON messages.
+
+    With a ``feed``, which the risk stream can read too, those not on it yet are appended
+    and returned.  Without one, all go to a new version of the input's own feed."""
+    from ..sources.feed import append_events, publish_events
     events = satellite_events(spark, root, now)
-    path = job_path(spark, "fire_feed_satellite", root)
-    from ..sources.feed import publish_events
-    return publish_events(events, path)
+    if not feed:
+        return publish_events(events, job_path(spark, "fire_feed_satellite", root))
+    new = append_events(events, read_table(spark, root, "fire_messages"), feed, ("acq_ts",))
+    return parse_messages(new, keep=("acq_ts",)).select(*FD.EVENT_FIELDS, "acq_ts")
 
 
 def scenario_events(spark: SparkSession, root: str) -> DataFrame:
@@ -499,11 +503,17 @@ def dedup_hotspot_stream(spark: SparkSession, root: str, horizon: str = "2 days"
     return run_dedup_stream(spark, stream_source_path(spark, table_path(root, "hotspot_rows")), sink, ck, horizon=horizon)
 
 
-def hotspot_feed_stream(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
-    from ..streaming.hotspots import run_feed_stream, stream_paths
+def hotspot_feed_stream(spark: SparkSession, root: str, now: str = DEFAULT_NOW, feed: str | None = None) -> DataFrame:
+    """The satellite feed as a stream (resuming from its checkpoint); returns all events so
+    far.  They are also published to ``feed``, if given, for the risk stream to read."""
+    from ..streaming.hotspots import run_feed_stream, start_publisher, stream_paths
     sink, ck = stream_paths(job_path(spark, "hotspot_feed_stream", root))
-    return run_feed_stream(spark, stream_source_path(spark, table_path(root, "hotspot_rows")), normalize_weather(spark, root),
-                           sink, ck, now)
+    events = run_feed_stream(spark, stream_source_path(spark, table_path(root, "hotspot_rows")),
+                             normalize_weather(spark, root), sink, ck, now)
+    if feed:
+        _, published = stream_paths(job_path(spark, "hotspot_publisher", feed))
+        start_publisher(spark, sink, read_table(spark, root, "fire_messages"), feed, published).awaitTermination()
+    return events
 
 
 def end_to_end_alerts(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:

@@ -7,7 +7,7 @@ from firesight.operators import alerts as AL
 from firesight.operators import feeds as FD
 from firesight.operators import risk as R
 from firesight.plans import jobs as J
-from firesight.sources.feed import append_events, read_feed
+from firesight.sources.feed import append_events, published_messages, read_feed
 from firesight.sources.messages import EVENT_SCHEMA, parse_messages
 from firesight.sources.tables import read_table
 from firesight.streaming.alert_sink import persist_alert_stream, stored_paths
@@ -106,6 +106,21 @@ POLL = ("line_id long, source_file string, polled_at timestamp, latitude string,
         "acq_date string, acq_time string, confidence string")
 
 
+def test_satellite_events_reach_the_shared_feed_once(spark, sf0001, tmp_path):
+    def on_feed(feed):
+        ids = [r.event_id for r in parse_messages(published_messages(spark, feed), keep=()).select("event_id").collect()]
+        assert len(ids) == len(set(ids))
+        return set(ids)
+
+    batch, stream = str(tmp_path / "batch"), str(tmp_path / "stream")
+    new = J.ingest_hotspot_feed(spark, sf0001, feed=batch)
+    assert {r.event_id for r in new.filter("acq_ts IS NOT NULL").collect()} == on_feed(batch) != set()
+    events = {r.event_id for r in J.hotspot_feed_stream(spark, sf0001, feed=stream).collect()}
+    assert on_feed(stream) == events and events <= on_feed(batch)
+    J.hotspot_feed_stream(spark, sf0001, feed=batch)
+    assert len(on_feed(batch)) == new.count()
+
+
 def test_feed_stream_publishes_polls_that_land_while_it_runs(spark, tmp_path):
     # made-up polls: the second repeats the first one's hotspot and adds another
     src, sink = str(tmp_path / "polls"), str(tmp_path / "feed")
