@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import ship_package
-from .suffix_array import repeats_previous, suffix_array
+from .suffix_array import common_prefixes, suffix_array
 
 BLOCK_BYTES = 4_000_000
 GRAM = 20
@@ -91,12 +91,14 @@ def _by_shard(shard: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def repeated_strings(text: np.ndarray, ends: np.ndarray, firsts: np.ndarray, length: int) -> np.ndarray:
     """By place in ``text``: the smallest number that ``firsts`` has for a segment
     holding the ``length``-byte string there.  ``ends`` are the segments' ends."""
-    spaced = np.zeros(len(text) + len(ends), np.uint16)
+    # Segments are parted by 1, and the last one ends in the only 0.
+    spaced = np.ones(len(text) + len(ends), np.uint16)
+    spaced[-1] = 0
     owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
     at = np.arange(len(text)) + owner
-    spaced[at] = text.astype(np.uint16) + 1
-    array = suffix_array(spaced, length)
-    starts_group = ~repeats_previous(spaced, array, length)[array]
+    spaced[at] = text.astype(np.uint16) + 2
+    array = suffix_array(spaced)
+    starts_group = common_prefixes(spaced, array)[array] < length
     place_owner = np.zeros(len(spaced), np.int64)
     place_owner[at] = firsts[owner]
     smallest = np.minimum.reduceat(place_owner[array], np.flatnonzero(starts_group))

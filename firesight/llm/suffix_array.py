@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+DIGITS = 2048    # names are written in two digits from here on, so that buckets stay few
+
 
 def _smaller_types(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one; the last is."""
@@ -12,78 +14,69 @@ def _smaller_types(text: np.ndarray) -> np.ndarray:
     return np.repeat(rises, np.diff(np.concatenate([[-1], changes, [len(text) - 1]])))
 
 
-class _Inducer:
-    """Places all suffixes, given an order of the leftmost smaller ones."""
-
-    def __init__(self, text: np.ndarray, smaller: np.ndarray):
-        self.text, self.smaller = text, smaller
-        self.size = np.bincount(text, minlength=int(text.max()) + 1)
-        self.end = np.cumsum(self.size)
-        self.start = self.end - self.size
-        self.kind = np.int32 if len(text) < 2 ** 31 else np.int64
-
-    def _before(self, found: np.ndarray, smaller: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The suffixes one place before ``found`` of the given type, dealt by
-        their first character in their present order; the characters, with counts."""
-        places = found[found > 0] - 1
-        places = places[self.smaller[places] == smaller]
-        chars = self.text[places]
+def _with_runs(found: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """``found`` and then the suffixes reached from it through equal characters, those
+    one place before first; ``before`` counts the equal characters before each."""
+    size = before[found]
+    if not size.any():
+        return found
+    step = np.arange(1, size.sum() + 1) - np.repeat(np.cumsum(size) - size, size)
+    order = np.argsort(step, kind="stable")
+    return np.append(found, (np.repeat(found, size) - step)[order].astype(found.dtype))
+
+
+def _induce(text: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """All suffixes in the order that follows from that of the ``leftmost`` smaller ones."""
+    size = np.bincount(text)
+    end = np.cumsum(size)
+    start = end - size
+    place = np.arange(len(text), dtype=np.int32 if len(text) < 2 ** 31 else np.int64)
+    run_start = np.where(np.append(True, text[1:] != text[:-1]), place, 0)
+    before = place - np.maximum.accumulate(run_start)
+    array = np.zeros(len(text), place.dtype)
+    leftmost = leftmost.astype(place.dtype)
+    by_char = leftmost[np.argsort(text[leftmost], kind="stable")]
+    edges = np.searchsorted(text[by_char], np.arange(len(size) + 1))
+
+    def dealt(places):
+        """``places`` by first character, in their present order, and what it takes to
+        find each one's place in its bucket."""
+        chars = text[places]
         order = np.argsort(chars, kind="stable")
-        counts = np.bincount(chars, minlength=1)
-        own = np.flatnonzero(counts)
-        return places[order], own, counts[own]
-
-    def sort(self, leftmost: np.ndarray) -> np.ndarray:
-        text = self.text
-        array = np.full(len(text), -1, self.kind)
-        leftmost = leftmost.astype(self.kind)
-        by_char = leftmost[np.argsort(text[leftmost], kind="stable")]
-        edges = np.searchsorted(text[by_char], np.arange(len(self.size) + 1))
-        head = self.start.copy()
-
-        def put_larger(found):
-            places, chars, counts = self._before(found, False)
-            a = 0
-            for c, n in zip(chars, counts):
-                array[head[c]:head[c] + n] = places[a:a + n]
-                head[c] += n
-                a += n
-
-        for c in np.flatnonzero(self.size):
-            done = self.start[c]
-            while done < head[c]:
-                done, found = head[c], array[done:head[c]].copy()
-                put_larger(found)
-            put_larger(by_char[edges[c]:edges[c + 1]])
-        tail = self.end.copy()
-
-        def put_smaller(found):
-            """``found`` and what is placed run from the largest down."""
-            places, chars, counts = self._before(found, True)
-            a = 0
-            for c, n in zip(chars, counts):
-                array[tail[c] - n:tail[c]] = places[a:a + n][::-1]
-                tail[c] -= n
-                a += n
-
-        last = text[-1]
-        array[tail[last] - 1] = len(text) - 1
-        tail[last] -= 1
-        for c in np.flatnonzero(self.size)[::-1]:
-            done = self.end[c]
-            while done > tail[c]:
-                done, found = tail[c], array[tail[c]:done][::-1].copy()
-                put_smaller(found)
-            put_smaller(array[self.start[c]:head[c]][::-1])
-        return array
-
-
-def _rank_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
+        counts = np.bincount(chars, minlength=len(size))
+        return places[order], chars[order], counts, np.cumsum(counts) - counts
+
+    head = start.copy()
+    for c in np.flatnonzero(size):
+        larger = _with_runs(array[start[c]:head[c]], before)
+        array[start[c]:start[c] + len(larger)] = larger
+        head[c] = start[c] + len(larger)
+        found = np.append(larger, by_char[edges[c]:edges[c + 1]])
+        found = found[found > 0] - 1
+        found, chars, counts, first = dealt(found[text[found] > c])
+        array[(head - first)[chars] + place[:len(found)]] = found
+        head += counts
+    tail = end.copy()
+    for c in np.flatnonzero(size)[:0:-1]:
+        smaller = _with_runs(array[tail[c]:end[c]][::-1], before)
+        array[end[c] - len(smaller):end[c]] = smaller[::-1]
+        found = np.append(smaller, array[start[c]:head[c]][::-1])
+        found = found[found > 0] - 1
+        found, chars, counts, first = dealt(found[text[found] < c])
+        array[(tail - 1 + first)[chars] - place[:len(found)]] = found
+        tail -= counts
+    array[0] = len(text) - 1
+    return array
+
+
+def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
     """A name for each leftmost smaller substring (in text order), equal for equal
     ones and rising with them; ``order`` has their places sorted."""
     length = np.diff(np.append(leftmost, len(text))) + 1
     length[-1] = 1
-    at = np.searchsorted(leftmost, order)
+    number = np.zeros(len(text), np.int32)
+    number[leftmost] = np.arange(len(leftmost))
+    at = number[order]
     size = length[at]
     same = np.append(False, size[1:] == size[:-1])
     left = np.flatnonzero(same)
@@ -98,47 +91,79 @@ def _rank_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray)
     return names
 
 
-def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
+def _rank_names(names: np.ndarray) -> np.ndarray:
+    """The rank of each suffix of ``names``, whose last one stands nowhere else.
+
+    A name that stands once ranks its suffix by itself, and ends every comparison that
+    reaches it.  So only the others are sorted, each stretch with the name after it."""
+    counts = np.bincount(names)
+    repeated = counts[names] > 1
+    ranks = (np.cumsum(counts) - counts)[names]
+    if not repeated.any():
+        return ranks
+    kept = np.flatnonzero(repeated | np.append(False, repeated[:-1]))
+    present = np.zeros(len(counts), np.int64)
+    present[names[kept]] = 1
+    number = (np.cumsum(present) - 1)[names[kept]]
+    width = 1 if number.max() < DIGITS else 2
+    base = int(np.sqrt(number.max())) + 1
+    text = np.zeros(width * len(kept) + 1, np.uint16 if base < 2 ** 16 - 1 else np.uint32)
+    if width == 1:
+        text[:-1] = number + 1
+    else:
+        text[:-1:2], text[1::2] = number // base + 1, number % base + 1
+    array = suffix_array(text)[1:]
+    order = kept[array[array % width == 0] // width]
+    ranks[order[repeated[order]]] = np.flatnonzero(np.repeat(counts > 1, counts))
+    return ranks
+
+
+def suffix_array(text: np.ndarray) -> np.ndarray:
     """The places of ``text``'s suffixes in sorted order.
 
-    ``text`` holds small numbers and ends in a 0 that stands nowhere else, or, if
-    only the first ``depth`` characters count, in any 0.  Suffixes are classified,
-    the leftmost smaller substrings sorted and named, and the rest is induced from
-    their order.  Where names repeat, the string of names is sorted by doubling
-    the number of names compared, until ``depth`` characters are covered.
+    ``text`` holds small numbers and ends in a 0 that stands nowhere else.  Suffixes
+    are classified, and the leftmost smaller substrings sorted and named.  The string
+    of their names is sorted in the same way, and all other suffixes are induced from
+    its order.
     """
+    if len(text) == 1:
+        return np.zeros(1, np.int32)
     smaller = _smaller_types(text)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    inducer = _Inducer(text, smaller)
-    if not len(leftmost):
-        return inducer.sort(leftmost)
-    array = inducer.sort(leftmost)
     is_leftmost = np.zeros(len(text), bool)
     is_leftmost[leftmost] = True
-    ranks = _rank_substrings(text, leftmost, array[is_leftmost[array]])
-    width = 1
-    while ranks.max() + 1 < len(ranks) and (depth is None or 2 * width < depth + 2):
-        following = np.append(ranks[width:], np.full(min(width, len(ranks)), -1))[:len(ranks)] + 1
-        pairs = ranks * (len(ranks) + 1) + following
-        order = np.argsort(pairs)
-        ranks = np.empty_like(ranks)
-        ranks[order] = np.cumsum(np.append(0, pairs[order][1:] != pairs[order][:-1]))
-        width *= 2
-    return inducer.sort(leftmost[np.argsort(ranks)])
-
-
-def repeats_previous(text: np.ndarray, array: np.ndarray, length: int) -> np.ndarray:
-    """By place in the text: whether the common prefix with the suffix sorted just
-    before has at least ``length`` characters."""
-    before = np.full(len(text), -1, array.dtype)
-    before[array[1:]] = array[:-1]
-    places = np.flatnonzero(before >= 0)
-    places = places[np.maximum(places, before[places]) + length <= len(text)]
-    step = 8 // text.itemsize if length * text.itemsize >= 8 else 1
+    array = _induce(text, leftmost)
+    ranks = _rank_names(_name_substrings(text, leftmost, array[is_leftmost[array]]))
+    order = np.empty_like(leftmost)
+    order[ranks] = leftmost
+    return _induce(text, order)
+
+
+def common_prefixes(text: np.ndarray, array: np.ndarray) -> np.ndarray:
+    """By place in the text: the length of the common prefix with the suffix sorted just
+    before; 0 for the first.
+
+    Where the characters before two neighbours are equal, the places before them are
+    neighbours too, with a prefix longer by one.  So only the other places are compared.
+    """
+    previous = np.full(len(text), len(text) - 1, array.dtype)
+    previous[array[1:]] = array[:-1]
+    place = np.arange(len(text))
+    compared = (previous == 0) | (text[place - 1] != text[previous - 1])
+    compared[[0, -1]] = True
+    at = np.flatnonzero(compared[:-1])
+    chars = 8 // text.itemsize
+    padded = np.append(text, np.zeros(chars, text.dtype))
     # Whole words of several characters, one starting at each place.
-    words = np.ndarray(len(text) - step + 1, np.uint64, text, strides=text.strides) if step > 1 else text
-    for offset in [*range(0, length - step, step), length - step]:
-        places = places[words[places + offset] == words[before[places] + offset]]
-    found = np.zeros(len(text), bool)
-    found[places] = True
-    return found
+    words = np.ndarray(len(text), np.uint64, padded, strides=padded.strides)
+    length = np.zeros(len(text), np.int64)
+    offset = 0
+    while len(at):
+        differs = words[at + offset] ^ words[previous[at] + offset]
+        ends = differs != 0
+        equal = sum((differs[ends] << np.uint64(64 - 8 * text.itemsize * n) == 0).astype(np.int64) for n in range(1, chars))
+        length[at[ends]] = offset + equal
+        offset += chars
+        at = at[~ends]
+    source = np.maximum.accumulate(np.where(compared, place, 0))
+    return length[source] + source - place if len(text) > 1 else length

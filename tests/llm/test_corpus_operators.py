@@ -16,7 +16,7 @@ import corpus_pipeline
 from firesight.llm import (decontamination, embedding_groups, language_id, line_dedup, passage_dedup, pii, simhash,
                            text_scoring, warc)
 from firesight.llm.components import component_ids
-from firesight.llm.suffix_array import suffix_array
+from firesight.llm import suffix_array as suffixes
 
 RNG = random.Random(7)
 VOCABULARY = ["alpha", "beta", "Gamma", "delta", "épsilon", "zeta,", "eta.", "theta", "iota", "kappa"]
@@ -141,10 +141,17 @@ def test_passages_of_items(spark, docs):
     assert {r.doc_id for r in cut if r.text and "shared" in r.text} == set()
 
 
-def test_suffixes_in_order():
-    for _ in range(200):
-        text = np.array([RNG.randrange(1, 4) for _ in range(RNG.randrange(40))] + [0], np.uint16)
-        assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
+@pytest.mark.parametrize("digits", [2, 2048])
+def test_suffixes_and_common_prefixes(monkeypatch, digits):
+    monkeypatch.setattr(suffixes, "DIGITS", digits)
+    for n in range(300):
+        text = [RNG.randrange(1, RNG.choice([2, 4, 30])) for _ in range(RNG.randrange(60))] * (1 + n % 4) + [0]
+        order = sorted(range(len(text)), key=lambda i: text[i:])
+        array = suffixes.suffix_array(np.array(text, np.uint16))
+        assert array.tolist() == order
+        common = suffixes.common_prefixes(np.array(text, np.uint16), array)
+        for a, b in zip(order, order[1:]):
+            assert text[a:][:common[b]] == text[b:][:common[b]] and text[a:][common[b]] != text[b:][common[b]]
 
 
 def test_repeated_passages(docs, monkeypatch):
