@@ -69,25 +69,37 @@ def _induce(text: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
     return array
 
 
-def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """A name for each leftmost smaller substring (in text order), equal for equal
-    ones and rising with them; ``order`` has their places sorted."""
-    length = np.diff(np.append(leftmost, len(text))) + 1
-    length[-1] = 1
-    number = np.zeros(len(text), np.int32)
-    number[leftmost] = np.arange(len(leftmost))
-    at = number[order]
-    size = length[at]
-    same = np.append(False, size[1:] == size[:-1])
-    left = np.flatnonzero(same)
-    offset = 0
+def _group_places(sorted_keys: np.ndarray) -> np.ndarray:
+    """The place of the first equal key, for each of the ``sorted_keys``."""
+    place = np.arange(len(sorted_keys))
+    return np.maximum.accumulate(np.where(np.append(True, sorted_keys[1:] != sorted_keys[:-1]), place, 0))
+
+
+def _name_substrings(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """The rank of each substring from one leftmost smaller suffix to the next; equal ones
+    share it.  Of equal characters, that of a larger suffix comes first.
+
+    As many characters as fit in a number are compared at once, then the next ones of
+    those still equal.  None is the beginning of another, as types show where one ends.
+    """
+    typed = text.astype(np.uint32) * 2 + smaller
+    bits = int(typed.max()).bit_length()
+    width = 64 // bits
+    size = np.diff(leftmost, append=len(text) - 1) + 1
+    names = np.zeros(len(leftmost), np.int64)
+    left, offset = np.arange(len(leftmost)), 0
     while len(left):
-        differs = text[order[left] + offset] != text[order[left - 1] + offset]
-        same[left[differs]] = False
-        offset += 1
-        left = left[~differs & (size[left] > offset)]
-    names = np.empty(len(order), np.int64)
-    names[at] = np.cumsum(~same) - 1
+        keys = np.zeros(len(left), np.uint64)
+        at, more = leftmost[left] + offset, size[left] - offset
+        for n in range(width):
+            keys <<= np.uint64(bits)
+            keys |= np.where(more > n, typed[np.minimum(at + n, len(text) - 1)], 0).astype(np.uint64)
+        order = np.lexsort((keys, names[left])) if offset else np.argsort(keys)
+        left, keys, known = left[order], keys[order], names[left[order]]
+        group = np.maximum(_group_places(keys), _group_places(known))
+        names[left] = known + group - _group_places(known)
+        offset += width
+        left = left[(np.bincount(group)[group] > 1) & (size[left] > offset)]
     return names
 
 
@@ -130,10 +142,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         return np.zeros(1, np.int32)
     smaller = _smaller_types(text)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    is_leftmost = np.zeros(len(text), bool)
-    is_leftmost[leftmost] = True
-    array = _induce(text, leftmost)
-    ranks = _rank_names(_name_substrings(text, leftmost, array[is_leftmost[array]]))
+    ranks = _rank_names(_name_substrings(text, smaller, leftmost))
     order = np.empty_like(leftmost)
     order[ranks] = leftmost
     return _induce(text, order)
@@ -166,4 +175,4 @@ def common_prefixes(text: np.ndarray, array: np.ndarray) -> np.ndarray:
         offset += chars
         at = at[~ends]
     source = np.maximum.accumulate(np.where(compared, place, 0))
-    return length[source] + source - place if len(text) > 1 else length
+    return length[source] + source - place
