@@ -19,6 +19,7 @@ from ..operators import assets as A
 from ..operators import pois as P
 from ..operators import risk as R
 from ..sources import footprints as FP
+from ..sources.geoparquet import write_geoparquet
 from ..sources.messages import parse_messages
 from ..sources.tables import read_table, table_path
 from ..operators import alerts as AL
@@ -26,7 +27,7 @@ from ..operators import feeds as FD
 from ..operators import followups
 from ..operators.incidents import incident_ids, incident_report
 from ..operators.nearest import nearest_shapes
-from ..operators.stream_progress import batch_lag
+from ..operators.stream_progress import batch_lag, hourly_backlog
 from ..sources.alert_store import AlertStore
 from ..functions import geometry as G
 from ..functions.text import read_iso_utc
@@ -93,6 +94,12 @@ def convert_footprints(spark: SparkSession, root: str) -> DataFrame:
     return stored_footprints(spark, root, rebuild=True).select("line_id", "shape", "xmin", "ymin", "xmax", "ymax")
 
 
+def export_geoparquet(spark: SparkSession, root: str) -> DataFrame:
+    """The footprints as GeoParquet files, for other map and data tools; read back."""
+    path = job_path(spark, "geoparquet", root)
+    return write_geoparquet(stored_footprints(spark, root), path).select("line_id", "geometry")
+
+
 # ---------------------------------------------------------------- POIs and assets
 
 def select_essential_elements(spark: SparkSession, root: str) -> DataFrame:
@@ -589,6 +596,13 @@ def stream_lag(spark: SparkSession, root: str, target_s: float = 30.0, record: s
     return batch_lag(batches, alerts.join(arrivals, "msg_id"), target_s)
 
 
+def stream_backlog(spark: SparkSession, root: str, record: str | None = None) -> DataFrame:
+    """Per hour, how many fire messages arrived, were processed and had to wait for the
+    risk stream.  ``record`` as for ``stream_lag``."""
+    batches = spark.read.parquet(record) if record else read_table(spark, root, "risk_batches")
+    return hourly_backlog(batches, read_table(spark, root, "fire_messages").select("msg_id", "arrival_ts"))
+
+
 def cone_hindcast(spark: SparkSession, root: str, hours: float = 24.0, now: str = DEFAULT_NOW) -> DataFrame:
     """Per satellite event, how many fires followed near it, and how many of them inside
     its wind cone."""
