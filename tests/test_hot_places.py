@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from firesight.functions import geometry as G
 from firesight.operators import risk as R
+from firesight.operators.shapes import zone_pairs
 from firesight.operators.spatial import grid_pairs
 
 random.seed(5)
@@ -39,3 +40,26 @@ def test_cones_meet_the_assets_that_all_edges_tell(spark):
     for strategy in ("broadcast", "shuffle"):
         got = R.cones_meet_assets(cones, assets, ["msg_id"], strategy=strategy).select("msg_id", "line_id")
         assert len(want) > 100 and sorted(map(tuple, got.collect())) == want
+
+
+def test_exposure_counts_an_event_in_several_messages_once(spark):
+    assets = _assets(spark, 1)
+    x, y = assets.select((F.col("xmin") + F.col("xmax")) / 2, F.col("ymin")).first()
+    ids = ["a", "a", "b", None, None, "c", "a"]
+    fires = spark.createDataFrame([(i, e, f"2026-07-0{i + 1}T00:00:00Z", y, x, True, 5.0, 180.0) for i, e in enumerate(ids)],
+                                  "msg_id long, event_id string, event_time string, latitude double, longitude double, "
+                                  "is_fire boolean, wind_speed_mph double, wind_direction_deg double")
+    row = R.exposure(fires, assets).first()
+    assert (row.alert_rows, row.events, str(row.last_event_time)) == (7, 3, "2026-07-07 00:00:00")
+
+
+def test_zones_meet_the_buildings_that_all_edges_tell(spark):
+    buildings, shape = _assets(spark), F.col("shape")
+    zones = spark.createDataFrame([(f"zone {i}", -120 + random.uniform(-.02, .02), 38 + random.uniform(-.02, .02)) for i in range(9)],
+                                  "ignition_id string, x double, y double")
+    zones = zones.select("ignition_id", G.circle_ring(F.col("x"), F.col("y"), 0.015).alias("ring"))
+    hit = G.ring_meets_shape(F.col("ring"), G.ring_edges(F.col("ring")), shape, G.shape_edges(shape), G.shape_polygon_edges(shape))
+    want = sorted(map(tuple, zones.crossJoin(buildings).filter(hit).select("ignition_id", "line_id").collect()))
+    for strategy in ("broadcast", "shuffle"):
+        got = zone_pairs(zones, buildings, width=0.03, strategy=strategy).select("ignition_id", "line_id")
+        assert len(want) > 50 and sorted(map(tuple, got.collect())) == want
