@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from .spatial import estimated_bytes, grid_pairs, level_for
+from .spatial import BOX, estimated_bytes, grid_pairs, level_for
 
 
 def _box_ring(x0: float, y0: float, x1: float, y1: float):
@@ -42,15 +42,19 @@ def zone_pairs(zones: DataFrame, shapes: DataFrame, width: float, strategy: str
     areas = zones.select("ignition_id", "ring", G.ring_edges(F.col("ring")).alias("ring_edges"),
                          F.array_min(xs).alias("xmin"), F.array_min(ys).alias("ymin"),
                          F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"))
-    buildings = shapes.select("line_id", "shape", "xmin", "ymin", "xmax", "ymax",
-                          G.shape_edges(F.col("shape")).alias("edges"),
-                          G.shape_polygon_edges(F.col("shape")).alias("poly_edges"))
-    probe, build, key = buildings, areas, "line_id"
+    areas = areas.withColumns({"mid_x": (F.col("xmin") + F.col("xmax")) / 2, "mid_y": (F.col("ymin") + F.col("ymax")) / 2})
+    areas = areas.withColumns(G.ring_discs(F.col("ring_edges"), F.col("mid_x"), F.col("mid_y")))
+    buildings = shapes.select("line_id", "shape", "xmin", "ymin", "xmax", "ymax")
+    probe, build, key, side = buildings, areas, "line_id", "p_"
     if estimated_bytes(shapes) < estimated_bytes(zones):
-        probe, build, key = areas, buildings, "ignition_id"
-    pairs = grid_pairs(probe, build, probe_key=[key], levels=[level_for(width)], strategy=strategy, **join_opts)
-    hit = G.ring_meets_shape(F.col("ring"), F.col("ring_edges"), F.col("shape"), F.col("edges"),
-                             F.col("poly_edges"))
+        probe, build, key, side = areas, buildings, "ignition_id", "b_"
+    # cells well below the zones' width: few of their buildings lie outside the zone
+    pairs = grid_pairs(probe, build, probe_key=[key], levels=[level_for(width / 4)], strategy=strategy, **join_opts)
+    # Most buildings lie wholly inside or outside: only those near the ring need all edges.
+    nearest, farthest = G.box_distances(*[F.col(side + c) for c in BOX], F.col("mid_x"), F.col("mid_y"))
+    shape = F.col("shape")
+    exact = G.ring_meets_shape(F.col("ring"), F.col("ring_edges"), shape, G.shape_edges(shape), G.shape_polygon_edges(shape))
+    hit = F.when(nearest > F.col("outer_radius"), False).when(farthest < F.col("inner_radius"), True).otherwise(exact)
     found = pairs.filter(hit).select("ignition_id", "line_id").checkpoint()
     total = found.count()
     return found.withColumn("pair_count", F.lit(total).cast("long"))
