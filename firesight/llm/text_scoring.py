@@ -21,10 +21,10 @@ from .recurrent_lm import END, UNKNOWN, RecurrentModel
 
 END_WORD = b"\n"        # no word holds white space
 HEAD_WORDS = 150_000    # words sent to every task
-MODEL_WORDS = 1000      # words the recurrent model knows
+MODEL_WORDS = 2000      # words the recurrent model knows
 REPLICA_TOKENS = 300_000
 PART_TOKENS = 50_000    # longer texts are split between replicas
-ROUNDS = 1
+ROUNDS = 3
 
 
 def words_of(text: bytes | None) -> list[bytes]:

@@ -286,3 +286,10 @@ def test_no_rows(spark):
                   text_scoring.score_texts(none, none),
                   embedding_groups.near_duplicates(spark.createDataFrame([], "vec_id long, vector array<float>"))):
         assert found.count() == 0
+
+
+def test_model_goes_on_learning_after_the_first_pass(spark):
+    train = spark.createDataFrame([(i, f"a{i % 5} b{i % 5} c{i % 5}") for i in range(300)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "a1 b1 c1")], "doc_id long, text string")
+    usual, once = (text_scoring.score_texts(asked, train, **options).first().score for options in ({}, {"rounds": 1}))
+    assert usual > once
