@@ -18,12 +18,12 @@ Physical strategy:
   side costs nothing extra.
 * otherwise a shuffle join on the cell key.  The probe side is stored first,
   so that the rows of each cell can be counted on both sides and the build
-  side is exploded at the levels that occur.  Cells with more than
-  ``hot_pairs`` pairs to compare, or more than ``hot_rows`` probe rows, are
-  split: their probe rows get a deterministic salt in ``[0, n)`` and their
-  build rows are copied once per salt, so no single task receives a whole hot
-  cell.  The number of tasks follows from the number of pairs: a few bytes of
-  input can make very many of them.
+  side is exploded at the levels that occur.  Busy cells are split on both
+  sides, into blocks of at most ``hot_rows`` probe rows, ``hot_build`` build rows
+  and about ``hot_pairs`` pairs to compare: each row gets a deterministic part of
+  its own side and is copied to every part of the other, so no single task
+  receives a whole hot cell.  The number of tasks follows from the numbers of pairs
+  and rows: a few bytes of input can make very many pairs.
 
 Unless the caller names the levels its probes can use (points: level 0
 only), a broadcast build side is exploded at every level up to ``max_level``.
@@ -45,7 +45,8 @@ DEFAULT_CELL = 0.01
 DEFAULT_MAX_LEVEL = 10
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 DEFAULT_HOT_ROWS = 200_000
-DEFAULT_HOT_PAIRS = 20_000_000
+DEFAULT_HOT_PAIRS = 2_000_000
+DEFAULT_HOT_BUILD = 50_000
 # Times its files' size that a table takes in memory: columns unpacked, edges listed.
 UNPACKED = 8
 # Cells end here on either side of 0, so boxes of any width have few; what lies
@@ -73,9 +74,12 @@ def _cell(x: Column, size: Column) -> Column:
 
 
 def _explode_cells(df: DataFrame, p: str, cell: float) -> DataFrame:
+    """One row per cell of the box; ``x0`` and ``y0`` are the first cell's numbers."""
     s = _cell_size(F.col(p + "level"), cell)
-    df = df.withColumn(p + "cx", F.explode(F.sequence(_cell(F.col(p + "xmin"), s), _cell(F.col(p + "xmax"), s))))
-    return df.withColumn(p + "cy", F.explode(F.sequence(_cell(F.col(p + "ymin"), s), _cell(F.col(p + "ymax"), s))))
+    for a in "xy":
+        first, last = (_cell(F.col(f"{p}{a}{end}"), s) for end in ("min", "max"))
+        df = df.withColumn(f"{p}{a}0", first).withColumn(f"{p}c{a}", F.explode(F.sequence(first, last)))
+    return df
 
 
 def level_for(width: float, cell: float = DEFAULT_CELL, max_level: int = DEFAULT_MAX_LEVEL) -> int:
@@ -91,7 +95,8 @@ def grid_pairs(probe: DataFrame, build: DataFrame, *, probe_key: list[str],
                cell: float = DEFAULT_CELL, max_level: int = DEFAULT_MAX_LEVEL,
                levels: list[int] | None = None, on: tuple[str, str] | None = None, strategy: str = "auto",
                broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-               hot_rows: int = DEFAULT_HOT_ROWS, hot_pairs: int = DEFAULT_HOT_PAIRS) -> DataFrame:
+               hot_rows: int = DEFAULT_HOT_ROWS, hot_pairs: int = DEFAULT_HOT_PAIRS,
+               hot_build: int = DEFAULT_HOT_BUILD) -> DataFrame:
     """Candidate pairs whose boxes overlap (touching counts), each once.
 
     ``probe`` and ``build`` must have the four box columns and otherwise
@@ -136,38 +141,44 @@ def grid_pairs(probe: DataFrame, build: DataFrame, *, probe_key: list[str],
     elif probe.isStreaming:
         joined = pr.join(bd, keys, "inner")
     else:
-        joined = _salted_join(pr, bd, keys, probe_key, on, hot_rows, hot_pairs)
+        joined = _salted_join(pr, bd, keys, probe_key, on, hot_rows, hot_pairs, hot_build)
 
-    s = _cell_size(F.col("p_level"), cell)
-    ref_x = F.greatest(F.col("p_xmin"), F.col("b_xmin"))
-    ref_y = F.greatest(F.col("p_ymin"), F.col("b_ymin"))
+    # the corner's cell is the later of the two boxes' first cells
     keep = ((F.col("p_xmin") <= F.col("b_xmax")) & (F.col("b_xmin") <= F.col("p_xmax"))
             & (F.col("p_ymin") <= F.col("b_ymax")) & (F.col("b_ymin") <= F.col("p_ymax"))
-            & (_cell(ref_x, s) == F.col("p_cx")) & (_cell(ref_y, s) == F.col("p_cy")))
-    drop = ["p_level", "p_cx", "p_cy", "b_level", "b_cx", "b_cy", "p_salt", "b_salt", "p_salts", "b_salts"]
+            & (F.greatest("p_x0", "b_x0") == F.col("p_cx")) & (F.greatest("p_y0", "b_y0") == F.col("p_cy")))
+    drop = [side + c for side in ("p_", "b_") for c in ("level", "cx", "cy", "x0", "y0", "row_part", "col_part")]
     return joined.filter(keep).drop(*[c for c in drop if c in joined.columns])
 
 
 def _salted_join(pr: DataFrame, bd: DataFrame, keys: list[Column], probe_key: list[str], on: tuple[str, str] | None,
-                 hot_rows: int, hot_pairs: int) -> DataFrame:
-    """Shuffle join on the cell key, splitting cells with many probe rows or pairs."""
+                 hot_rows: int, hot_pairs: int, hot_build: int) -> DataFrame:
+    """Shuffle join on the cell key, splitting cells with many rows or pairs into blocks."""
     cell_p, cell_b = ["p_level", "p_cx", "p_cy"], ["b_level", "b_cx", "b_cy"]
     cell_p, cell_b = (cell_p + [on[0]], cell_b + [on[1]]) if on else (cell_p, cell_b)
     counts = pr.groupBy(*cell_p).agg(F.count(F.lit(1)).alias("p_rows")).join(
         bd.groupBy(*cell_b).agg(F.count(F.lit(1)).alias("b_rows")), keys)
-    pairs = F.col("p_rows") * F.col("b_rows")
-    salts = F.greatest(F.ceil(F.col("p_rows") / hot_rows), F.least(F.ceil(pairs / hot_pairs), F.col("p_rows")))
-    counts = counts.select(*cell_p, *cell_b, salts.cast("int").alias("p_salts"), pairs.alias("pairs")).checkpoint()
-    total = counts.agg(F.sum("pairs")).first()[0] or 0
-    # at most one hot cell per hot_rows rows or hot_pairs pairs: a bounded broadcast
-    hot = counts.filter("p_salts > 1")
-    pr = pr.join(F.broadcast(hot.select(*cell_p, "p_salts")), cell_p, "left")
-    pr = pr.withColumn("p_salt", F.when(F.col("p_salts").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(k) for k in probe_key]), F.col("p_salts"))).cast("int"))
-    bd = bd.join(F.broadcast(hot.select(*cell_b, F.col("p_salts").alias("b_salts"))), cell_b, "left")
-    bd = bd.withColumn("b_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("b_salts"), F.lit(1)) - 1)))
-    spark = pr.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / hot_pairs))
-    if total > hot_pairs:
-        pr, bd = pr.repartition(tasks, *cell_p, "p_salt"), bd.repartition(tasks, *cell_b, "b_salt")
-    return pr.join(bd, [*keys, F.col("p_salt") == F.col("b_salt")], "inner")
+    pairs, b_parts = F.col("p_rows") * F.col("b_rows"), F.ceil(F.col("b_rows") / hot_build)
+    p_parts = F.greatest(F.ceil(F.col("p_rows") / hot_rows), F.least(F.ceil(pairs / b_parts / hot_pairs), F.col("p_rows")))
+    counts = counts.select(*cell_p, *cell_b, p_parts.cast("int").alias("p_parts"), b_parts.cast("int").alias("b_parts"),
+                           pairs.alias("pairs"), (F.col("b_rows") * p_parts).alias("b_copies")).checkpoint()
+    total, copies = (n or 0 for n in counts.agg(F.sum("pairs"), F.sum("b_copies")).first())
+    # at most one hot cell per hot_rows or hot_build rows or hot_pairs pairs: a bounded broadcast
+    hot = counts.filter("p_parts > 1 OR b_parts > 1")
+
+    def split(df: DataFrame, cell: list[str], side: str, own: str, other: str, row: list[str]) -> DataFrame:
+        """The row's part of its ``own`` side, and a copy for each part of the ``other``."""
+        parts = {s: F.coalesce(F.col(s + "_parts"), F.lit(1)) for s in "pb"}
+        df = df.join(F.broadcast(hot.select(*cell, "p_parts", "b_parts")), cell, "left")
+        part = F.when(parts[side] > 1, F.pmod(F.xxhash64(*row), parts[side])).otherwise(0).cast("int")
+        return df.withColumn(own, part).withColumn(other, F.explode(F.sequence(
+            F.lit(0), parts["b" if side == "p" else "p"] - 1))).drop("p_parts", "b_parts")
+
+    pr = split(pr, cell_p, "p", "p_row_part", "p_col_part", probe_key)
+    bd = split(bd, cell_b, "b", "b_col_part", "b_row_part", bd.columns)
+    least = int(pr.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if total > hot_pairs or copies > hot_build * least:
+        tasks = max(least, math.ceil(total / hot_pairs), math.ceil(copies / hot_build))
+        pr = pr.repartition(tasks, *cell_p, "p_row_part", "p_col_part")
+        bd = bd.repartition(tasks, *cell_b, "b_row_part", "b_col_part")
+    return pr.join(bd, [*keys, F.col("p_row_part") == F.col("b_row_part"), F.col("p_col_part") == F.col("b_col_part")], "inner")

@@ -29,6 +29,14 @@ def test_pairs_of_one_busy_cell_are_spread_over_tasks(spark):
     assert sum(tasks) == 20_000 and max(tasks) < 10_000
 
 
+def test_buildings_of_one_busy_cell_are_spread_over_tasks(spark):
+    box = lambda name, n: spark.range(n).select(F.col("id").alias(name), *[F.lit(0.005).alias(c) for c in ("xmin", "ymin", "xmax", "ymax")])
+    pairs = grid_pairs(box("fire", 3), box("building", 5000), probe_key=["fire"], strategy="shuffle", hot_build=100)
+    assert pairs.distinct().count() == pairs.count() == 15_000
+    most = pairs.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("building").alias("n")).agg(F.max("n")).first()[0]
+    assert most < 1000
+
+
 def test_cones_meet_the_assets_that_all_edges_tell(spark):
     assets = _assets(spark)
     fires = spark.createDataFrame([(i, 38 + random.uniform(-.02, .02), -120 + random.uniform(-.02, .02), random.uniform(0, 30), random.uniform(0, 360))
