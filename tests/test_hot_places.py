@@ -6,6 +6,8 @@ from firesight.functions import geometry as G
 from firesight.operators import risk as R
 from firesight.operators.shapes import zone_pairs
 from firesight.operators.spatial import grid_pairs
+from firesight.plans.jobs import store_alerts
+from firesight.sources.alert_store import AlertStore
 
 random.seed(5)
 
@@ -37,6 +39,20 @@ def test_buildings_of_one_busy_cell_are_spread_over_tasks(spark):
     assert most < 1000
 
 
+def test_store_keeps_the_last_alert_of_a_key_and_every_one_without(spark, tmp_path):
+    assets = _assets(spark, 3).withColumn("wkt", F.concat(F.lit("shape "), "line_id"))
+    weather = "fire_lat double, fire_lon double, temperature double, wind_speed_mph double, wind_direction_deg double, humidity_percent double"
+    rows = [(msg, line, "node", line, event, "2026-07-01T00:00:00Z", *[1.0] * 6, "School", name)
+            for msg, line, event, name in [(1, 2, "a", "S"), (2, 0, "a", "S"), (2, 1, "a", "S"), (3, 0, None, "S"), (4, 0, None, "S"), (5, 2, "a", None)]]
+    alerts = spark.createDataFrame(rows, "msg_id long, line_id long, element_type string, element_id long, event_id string, event_time string, "
+                                         f"{weather}, building_type string, building_name string")
+    store = AlertStore(spark, str(tmp_path))
+    kept = store_alerts(store, alerts, assets, "2026-10-01 00:00:00").select("event_id", "building_name", "building_geom").collect()
+    assert [tuple(r) for r in kept] == [("a", "S", "shape 1")]
+    rejected = store.read_rejects().select("event_id", "building_name", "building_geom").collect()
+    assert sorted(map(str, map(tuple, rejected))) == ["('a', None, 'shape 2')", "(None, 'S', 'shape 0')", "(None, 'S', 'shape 0')"]
+
+
 def test_cones_meet_the_assets_that_all_edges_tell(spark):
     assets = _assets(spark)
     fires = spark.createDataFrame([(i, 38 + random.uniform(-.02, .02), -120 + random.uniform(-.02, .02), random.uniform(0, 30), random.uniform(0, 360))
