@@ -1,3 +1,4 @@
+import json
 import random
 
 from pyspark.sql import functions as F
@@ -66,6 +67,23 @@ def test_cones_meet_the_assets_that_all_edges_tell(spark):
         assert len(want) > 100 and sorted(map(tuple, got.collect())) == want
 
 
+def test_messages_are_put_together_from_the_texts_of_fires_and_buildings(spark):
+    name = F.when(F.col("line_id") > 0, F.concat(F.lit('The "old" school, é\\ '), "line_id"))
+    assets = _assets(spark, 3).withColumn("wkt", F.concat(F.lit("shape "), "line_id")).withColumn("building_name", name)
+    x, y = assets.select((F.col("xmin") + F.col("xmax")) / 2, F.col("ymin")).first()
+    fires = spark.createDataFrame([(0, "a", None, y, x, True, 71.25, 5.0, 180.0, None), (1, None, "soon", y, x, True, None, 5.0, 180.0, 1e-7)],
+                                  "msg_id long, event_id string, event_time string, latitude double, longitude double, is_fire boolean, "
+                                  "temperature double, wind_speed_mph double, wind_direction_deg double, humidity_percent double")
+    fields = [*R.assets_at_risk(fires, assets).columns[4:], "building_geom"]
+    alerts = R.assets_at_risk(fires, assets, asset_extra=("wkt",))
+    want = {(r[0], r[1]): [(f, v) for f, v in zip(fields, r[4:]) if v is not None] for r in alerts.collect()}
+    messages = R.alert_messages(fires, assets)
+    assert len(want) >= 2 and {(r.msg_id, r.line_id): json.loads(r.value, object_pairs_hook=list) for r in messages.collect()} == want
+    assert sorted(messages.collect()) == sorted(R.encode_alerts(alerts).collect())
+    plan = messages._jdf.queryExecution().optimizedPlan().toString()
+    assert "to_json" not in plan[:plan.index("Join")].lower() and "structstojson" not in plan[:plan.index("Join")].lower()
+
+
 def test_exposure_counts_an_event_in_several_messages_once(spark):
     assets = _assets(spark, 1)
     x, y = assets.select((F.col("xmin") + F.col("xmax")) / 2, F.col("ymin")).first()
