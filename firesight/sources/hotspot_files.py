@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 # Columns the feed needs, chosen by header name in each file.
 HOTSPOT_FIELDS = ("latitude", "longitude", "acq_date", "acq_time", "confidence")
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# Endings of files that the text reader unpacks.
+COMPRESSED = "*.{gz,bz2,deflate,lz4,snappy,zst}"
 # One cell after a comma: quoted, with doubled quotes inside, or plain.
 _CELL = r',(?:"(?:[^"]|"")*+"|[^,]*+)'
 
@@ -32,8 +35,14 @@ def _cells(line):
 def read_hotspot_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
     """One row per data line over all files; header-only files give none;
     an empty field is null; source_file is the file's name."""
-    reader = spark.readStream if stream else spark.read
-    files = reader.format("text").option("wholetext", True).load(folder)
+    def whole(**options):
+        return (spark.readStream if stream else spark.read).options(wholetext=True, **options).format("text").load(folder)
+
+    # Opening a file costs far less as binary than as text, which only compressed polls need.
+    if stream or whole(pathGlobFilter=COMPRESSED).inputFiles():
+        files = whole()
+    else:
+        files = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(folder).withColumn("value", F.col("content").cast("string"))
     name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
     lines = F.filter(F.split(F.col("value"), r"\r?\n"), lambda x: x != "")
     staged = files.select(name.alias("source_file"), lines.alias("lines"))

@@ -1,5 +1,7 @@
 """Odd but valid inputs, made up for the tests, must neither stop a job nor be lost."""
 
+import gzip
+
 from pyspark.sql import functions as F
 
 from firesight.functions.text import fixed4, iso_utc
@@ -65,3 +67,16 @@ def test_empty_rings_have_no_centroid_and_stop_nothing(spark):
     rows = spark.createDataFrame([(1, [[[]]]), (2, [square]), (3, [square, [[]]])], kind)
     got = {r.line_id: (r.centroid_x, r.centroid_y) for r in with_centroid_cell(rows).collect()}
     assert got == {1: (None, None), 2: (1.0, 1.0), 3: (1.0, 1.0)}
+
+
+def test_polls_are_read_as_written_and_opened_as_binary(spark, tmp_path):
+    lines = ["latitude,acq_date,note,confidence", ' 38.50 ,"é, ""x""",n,', "", '1,\t,"",é']
+    (tmp_path / "poll.csv").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "empty.csv").write_text("")
+    found = read_hotspot_files(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([
+        ("poll.csv", " 38.50 ", None, 'é, "x"', None, None), ("poll.csv", "1", None, "\t", None, "é")], key=repr)
+    assert "binaryfile" in found._jdf.queryExecution().toString().lower()
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"longitude\n-121\n"))
+    both = read_hotspot_files(spark, str(tmp_path))
+    assert both.exceptAll(found).collect() == [("packed.csv.gz", None, "-121", None, None, None)]
