@@ -9,14 +9,15 @@ texts each, and their weights are averaged.
 from __future__ import annotations
 
 import pickle
-from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import map_batches, stored, utf8_values
+from .common import map_batches, stored
 from .recurrent_lm import END, UNKNOWN, RecurrentModel
 
 END_WORD = b"\n"        # no word holds white space
@@ -25,11 +26,31 @@ MODEL_WORDS = 2000      # words the recurrent model knows
 REPLICA_TOKENS = 300_000
 PART_TOKENS = 50_000    # longer texts are split between replicas
 ROUNDS = 3
+SPLIT_ROWS = 2000       # texts cut into words at once
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    """Words between white space, A-Z in lower case, then the end of the text."""
-    return [*(text or b"").lower().split(), END_WORD]
+def split_words(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """For some texts at a time, their words between white space, A-Z in lower
+    case, and how many words there are up to the end of each text."""
+    for start in range(0, len(texts), SPLIT_ROWS):
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.slice(start, SPLIT_ROWS).fill_null("")))
+        words = lists.flatten().cast(pa.binary())
+        # White space at either end of a text leaves an empty word there.
+        full = pc.greater(pc.binary_length(words), 0)
+        ends = np.append(0, np.cumsum(full.to_numpy(zero_copy_only=False)))[lists.offsets.to_numpy()[1:]]
+        yield words.filter(full), ends
+
+
+def number_words(texts: pa.Array, known: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """For some texts at a time, the place in ``known`` of each word and each end of
+    a text, -1 for none; where each text ends among them; and those with none."""
+    last = pc.index(known, pa.scalar(END_WORD, pa.binary())).as_py()
+    for words, ends in split_words(texts):
+        found = pc.index_in(words, value_set=known).fill_null(-1).to_numpy()
+        at = np.insert(found, ends, last)
+        missing = np.insert(np.arange(len(found)), ends, len(found))[at < 0]
+        words = pa.concat_arrays([words, pa.array([END_WORD], pa.binary())])
+        yield at, ends + np.arange(1, len(ends) + 1), words.take(pa.array(missing))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -37,10 +58,14 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def start():
         def run(batch):
-            counts = Counter()
-            for text in utf8_values(batch.column("text")):
-                counts.update(words_of(text))
-            return {"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())}
+            found = [pa.table({"word": [END_WORD], "n": [batch.num_rows]})] if batch.num_rows else []
+            for words, _ in split_words(batch.column("text")):
+                words, n = pc.value_counts(words).flatten()
+                found.append(pa.table({"word": words, "n": n}))
+            if not found:
+                return {"word": pa.array([], pa.binary()), "n": pa.array([], pa.int64())}
+            counts = pa.concat_tables(found).group_by("word", use_threads=False).aggregate([("n", "sum")])
+            return {"word": counts["word"].combine_chunks(), "n": counts["n_sum"].combine_chunks()}
         return run
 
     return map_batches(docs.select("text"), "word binary, n long", start).groupBy("word").agg(F.sum("n").alias("n"))
@@ -65,13 +90,14 @@ def training_parts(training: DataFrame, ids: dict[bytes, int], total: int) -> Da
     shared = training.sparkSession.sparkContext.broadcast(ids)
 
     def start():
-        known = shared.value
+        ids = shared.value
+        known, numbers = pa.array(ids.keys(), pa.binary()), np.array([*ids.values(), UNKNOWN], np.int32)
 
         def run(batch):
             parts = []
-            for text in utf8_values(batch.column("text")):
-                numbers = np.array([known.get(w, UNKNOWN) for w in words_of(text)], np.int32)
-                parts += [numbers[a:a + PART_TOKENS] for a in range(0, len(numbers), PART_TOKENS)]
+            for at, ends, _ in number_words(batch.column("text"), known):
+                for text in np.split(numbers[at], ends[:-1]):
+                    parts += [text[a:a + PART_TOKENS] for a in range(0, len(text), PART_TOKENS)]
             return {"tokens": pa.array(parts, pa.list_(pa.int32()))}
 
         return run
@@ -95,7 +121,7 @@ def _train(parts: DataFrame, counts: np.ndarray, rounds: int) -> RecurrentModel:
             def fitted():
                 own = pickle.loads(pickle.dumps(shared.value))
                 own.fit(texts)
-                return np.concatenate([w.ravel() for w in own.weights.values()]) * np.float64(waiting)
+                return own.values * np.float64(waiting)
 
             for batch in batches:
                 for part in batch.column("tokens"):
@@ -112,10 +138,7 @@ def _train(parts: DataFrame, counts: np.ndarray, rounds: int) -> RecurrentModel:
         trained = parts.mapInArrow(run, "size long, weights binary")
         size, flat = trained.rdd.map(lambda r: (r["size"], np.frombuffer(r["weights"]))).treeReduce(
             lambda a, b: (a[0] + b[0], a[1] + b[1]))
-        at = 0
-        for name, weights in model.weights.items():
-            model.weights[name] = (flat[at:at + weights.size] / size).astype(np.float32).reshape(weights.shape)
-            at += weights.size
+        model.values = (flat / size).astype(np.float32)
     return model
 
 
@@ -141,7 +164,7 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = ROUNDS) -> D
     unknown_kinds = max(0, kinds - len(ids)) + 1
 
     context = docs.sparkSession.sparkContext
-    places = {w: i for i, w in enumerate(head)}
+    places = pa.array(head.keys(), pa.binary())
     # The last entry of each stands for words that are not sent along.
     logs = np.log10(np.array([*head.values(), 0], np.float64) + 1)
     numbers = np.array([*(ids.get(w, UNKNOWN) for w in head), UNKNOWN], np.int32)
@@ -151,18 +174,17 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = ROUNDS) -> D
         model, places, logs, numbers = shared.value
 
         def run(batch):
-            size, known, base, unknown, unknown_base, tail, texts = [], [], [], [], [], [], []
-            for text in utf8_values(batch.column("text")):
-                words = words_of(text)
-                at = np.array([places.get(w, -1) for w in words], np.int32)
-                own, outside = numbers[at], numbers[at] == UNKNOWN
-                size.append(len(words))
-                known.append(np.count_nonzero(at >= 0))
-                base.append(logs[at].sum())
-                unknown.append(np.count_nonzero(outside))
-                unknown_base.append(logs[at[outside]].sum())
-                tail.append([words[i] for i in np.flatnonzero(at < 0).tolist()])
-                texts.append(own)
+            found, tail, texts = [], [], []
+            for at, ends, missing in number_words(batch.column("text"), places):
+                own, base, starts = numbers[at], logs[at], np.append(0, ends[:-1])
+                outside = own == UNKNOWN
+                found.append([np.add.reduceat(x, starts) for x in (
+                    np.ones_like(at), (at >= 0).astype(int), base, outside.astype(int), np.where(outside, base, 0.0))])
+                left = np.append(0, np.cumsum(at < 0))[np.append(0, ends)]
+                tail.append(pa.ListArray.from_arrays(pa.array(left, pa.int32()), missing))
+                texts += np.split(own, ends[:-1])
+            size, known, base, unknown, unknown_base = map(np.concatenate, zip(*found)) if found else [[]] * 5
+            tail = pa.concat_arrays(tail) if tail else []
             return {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(size, pa.int64()),
                     "n_head": pa.array(known, pa.int64()), "base": pa.array(base, pa.float64()),
                     "n_unknown": pa.array(unknown, pa.int64()), "unknown_base": pa.array(unknown_base, pa.float64()),
